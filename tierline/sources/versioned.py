@@ -139,9 +139,17 @@ class VersionedTable:
             for e in entries
             if base <= e["version"] <= v and e["rows_written"] > 0
         ]
+        return self._read_paths(paths, schema)
+
+    def _read_paths(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        """Union of version folders; each is its own root for partition discovery."""
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        parts = [self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def read_appended(self, after: int, upto: int | None = None) -> DataFrame | None:
         """Rows added by the versions after ``after`` up to ``upto``.
@@ -159,9 +167,7 @@ class VersionedTable:
             for e in entries
             if after < e["version"] <= target["version"] and e["rows_written"] > 0
         ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        return self._read_paths(paths, schema)
 
     def parameters(self, version: int | None = None) -> dict[str, str]:
         return dict(self._entry(version)["parameters"] or {})
