@@ -214,7 +214,9 @@ def line_amount_quantiles(
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports, computed from the raw lines.
 
-SILVER_FROM_RAW_SQL = r"""
+def silver_sql(source: str) -> str:
+    """CTEs ``silver`` and ``silver_t`` cleaning the raw lines of ``source``."""
+    return rf"""
 silver AS (
   SELECT *,
     CASE WHEN regexp_full_match(trim(quantity_ordered, ' '), '[+-]?[0-9]+')
@@ -222,13 +224,13 @@ silver AS (
     CASE WHEN regexp_full_match(trim(price_each, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
          THEN TRY_CAST(trim(price_each, ' ') AS DECIMAL(12,2)) END AS price,
     COALESCE(
-      CASE WHEN regexp_full_match(order_date, '[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}')
+      CASE WHEN regexp_full_match(order_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}')
            THEN try_strptime(order_date, '%m/%d/%y %H:%M') END,
-      CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
            THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S') END) AS order_ts,
     trim(string_split(purchase_address, ',')[2], ' ') AS city,
     string_split(trim(string_split(purchase_address, ',')[3], ' '), ' ')[1] AS state
-  FROM sales_raw
+  FROM {source}
   WHERE order_id IS NOT NULL AND product IS NOT NULL AND quantity_ordered IS NOT NULL
     AND price_each IS NOT NULL AND order_date IS NOT NULL AND purchase_address IS NOT NULL
     AND product <> 'Product'
@@ -238,6 +240,9 @@ silver AS (
   FROM silver
 )"""
 
+
+SILVER_FROM_RAW_SQL = silver_sql("sales_raw")
+
 MONTHLY_REVENUE_2019_SQL = (
     "WITH" + SILVER_FROM_RAW_SQL + """
 SELECT month, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
@@ -297,3 +302,76 @@ SELECT order_id, product, quantity_ordered, price_each, order_date, purchase_add
        count(*) AS copies
 FROM sales_raw
 GROUP BY ALL HAVING count(*) > 1"""
+
+
+# Raw lines after the late-sales correction: the first load plus the late rows
+# whose order id the first load does not hold (NULL ids always inserted), as text.
+CORRECTED_RAW_SQL = """
+late_rows AS (
+  SELECT order_id, product, CAST(quantity_ordered AS VARCHAR) AS quantity_ordered,
+         CAST(price_each AS VARCHAR) AS price_each, order_date, purchase_address,
+         CAST(NULL AS VARCHAR) AS source_file, 'libro oculto 2019' AS source_system
+  FROM late_sales l
+  WHERE l.order_id IS NULL
+     OR NOT EXISTS (SELECT 1 FROM sales_raw r WHERE r.order_id = l.order_id)),
+corrected AS (
+  SELECT *, 'carga inicial CSV' AS source_system FROM sales_raw
+  UNION ALL SELECT * FROM late_rows)"""
+
+_CORRECTED = "WITH" + CORRECTED_RAW_SQL + "," + silver_sql("corrected")
+
+MONTHLY_REVENUE_AFTER_CORRECTION_SQL = _CORRECTED + """
+SELECT month, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
+FROM silver_t WHERE year = 2019 GROUP BY month ORDER BY month"""
+
+REVENUE_CORRECTION_DIFF_SQL = _CORRECTED + """,
+after AS (SELECT month, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
+          FROM silver_t WHERE year = 2019 GROUP BY month),
+before AS (SELECT month, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
+           FROM silver_t WHERE year = 2019 AND source_system = 'carga inicial CSV' GROUP BY month)
+SELECT coalesce(b.month, a.month) AS month, b.revenue AS revenue_before, a.revenue AS revenue_after,
+       CAST(a.revenue - b.revenue AS DECIMAL(38,2)) AS change
+FROM before b FULL JOIN after a ON a.month = b.month"""
+
+TOP_CITIES_CORRECTION_DIFF_SQL = _CORRECTED + """,
+g_after AS (SELECT city, CAST(sum(quantity) AS BIGINT) AS units FROM silver_t GROUP BY city),
+g_before AS (SELECT city, CAST(sum(quantity) AS BIGINT) AS units FROM silver_t
+             WHERE source_system = 'carga inicial CSV' GROUP BY city),
+t_after AS (SELECT * FROM g_after ORDER BY units DESC NULLS LAST, city ASC NULLS LAST LIMIT 10),
+t_before AS (SELECT * FROM g_before ORDER BY units DESC NULLS LAST, city ASC NULLS LAST LIMIT 10)
+SELECT coalesce(b.city, a.city) AS city, b.units AS units_before, a.units AS units_after,
+       a.units - b.units AS change
+FROM t_before b FULL JOIN t_after a ON a.city IS NOT DISTINCT FROM b.city"""
+
+SILVER_BY_SOURCE_AFTER_CORRECTION_SQL = _CORRECTED + """
+SELECT source_system, count(*) AS rows,
+       CAST(sum(CASE WHEN year = 2019 THEN amount END) AS DECIMAL(38,2)) AS revenue
+FROM silver_t GROUP BY source_system"""
+
+STREAMED_MONTHLY_REVENUE_SQL = "WITH" + SILVER_FROM_RAW_SQL + """
+SELECT year, month, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, count(*) AS lines
+FROM silver_t WHERE year IS NOT NULL GROUP BY year, month"""
+
+REJECTED_LINES_SQL = "WITH" + silver_sql("sales_raw").replace(
+    "  WHERE order_id IS NOT NULL AND product IS NOT NULL AND quantity_ordered IS NOT NULL\n"
+    "    AND price_each IS NOT NULL AND order_date IS NOT NULL AND purchase_address IS NOT NULL\n"
+    "    AND product <> 'Product'\n",
+    "",
+) + """,
+tagged AS (
+  SELECT order_id, product, quantity_ordered, price_each, order_date, purchase_address, source_file,
+    (order_id IS NULL OR product IS NULL OR quantity_ordered IS NULL OR price_each IS NULL
+     OR order_date IS NULL OR purchase_address IS NULL) AS incomplete,
+    coalesce(product = 'Product', false) AS header,
+    quantity, price, order_ts, city, state
+  FROM silver_t),
+r AS (
+  SELECT *, CASE WHEN incomplete OR header THEN
+      list_filter([CASE WHEN incomplete THEN 'incomplete' END, CASE WHEN header THEN 'header' END],
+                  lambda x: x IS NOT NULL)
+    ELSE list_filter([CASE WHEN quantity IS NULL THEN 'quantity' END, CASE WHEN price IS NULL THEN 'price' END,
+                      CASE WHEN order_ts IS NULL THEN 'date' END, CASE WHEN city IS NULL THEN 'city' END,
+                      CASE WHEN state IS NULL THEN 'state' END], lambda x: x IS NOT NULL) END AS reasons
+  FROM tagged)
+SELECT order_id, product, quantity_ordered, price_each, order_date, purchase_address, source_file, reasons
+FROM r WHERE len(reasons) > 0"""
