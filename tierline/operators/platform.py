@@ -68,11 +68,18 @@ def top_movies_by_viewers(movies: DataFrame, views: DataFrame, k: int = 10) -> D
     )
 
 
-def approx_distinct_viewers(movies: DataFrame, views: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct viewers per viewed catalog movie."""
-    est = views.groupBy(
+def approx_distinct_viewers(movies: DataFrame, views: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct viewers per viewed catalog movie, from mergeable HLL sketches.
+
+    A sketch with 2**12 slots has a relative standard error of about 1.6%;
+    while a movie has few viewers the sketch still holds their hashes one by
+    one, so small counts are practically exact. Sketches are built per task and
+    merged, so no movie's views are gathered in one place.
+    """
+    sketch = F.hll_sketch_agg(F.col("user_nickname"), lg_config_k)
+    est = views.filter(F.col("user_nickname").isNotNull()).groupBy(
         F.col("movie_title").alias("title"), F.col("movie_director").alias("director")
-    ).agg(F.approx_count_distinct("user_nickname", rsd).cast("double").alias("est_viewers"))
+    ).agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_viewers"))
     return movies.select("title", "director").join(est, ["title", "director"], "inner")
 
 
