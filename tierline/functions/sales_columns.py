@@ -25,10 +25,15 @@ SALES_COLUMNS = [
 FIRST_LOAD_LABEL = "carga inicial CSV"
 LATE_BATCH_LABEL = "libro oculto 2019"
 
-# Accepted order date layouts: a regex for the exact shape and the parse pattern.
-ORDER_DATE_FORMATS = [
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$", "MM/dd/yy HH:mm"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
+# Accepted order date layouts: the exact shape as a regex, and where the fields sit
+# (1-based start, length) for year, month, day, hour, minute and second. A
+# two-digit year means 2000 + yy.
+ORDER_DATE_LAYOUTS = [
+    ("MM/dd/yy HH:mm", r"^[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$",
+     {"year": (7, 2), "month": (1, 2), "day": (4, 2), "hour": (10, 2), "minute": (13, 2)}),
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+     {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 2), "minute": (15, 2),
+      "second": (18, 2)}),
 ]
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -82,11 +87,33 @@ def parse_decimal(c: Column, data_type: str = "decimal(12,2)") -> Column:
     return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast(data_type))
 
 
-def parse_order_ts(c: Column, formats: list[tuple[str, str]] = ORDER_DATE_FORMATS) -> Column:
-    """The first accepted layout that matches exactly and parses; else NULL."""
-    return F.coalesce(
-        *[F.when(c.rlike(rx), F.try_to_timestamp(c, F.lit(fmt))) for rx, fmt in formats]
-    )
+def parse_order_ts(c: Column, layouts=ORDER_DATE_LAYOUTS) -> Column:
+    """The first accepted layout that matches exactly and names a real time; else NULL.
+
+    The fields of a matching text are fixed-width digits, so they are cut out
+    and assembled with ``try_make_timestamp`` (NULL for e.g. February 30 or hour
+    24) instead of going through a date-format parser for every row.
+    """
+    candidates = []
+    for _, regex, fields in layouts:
+        def part(name: str, default: int = 0) -> Column:
+            if name not in fields:
+                return F.lit(default)
+            start, length = fields[name]
+            return F.substring(c, start, length).cast("int")
+
+        year = part("year")
+        if fields["year"][1] == 2:
+            year = year + 2000
+        candidates.append(
+            F.when(
+                c.rlike(regex),
+                F.try_make_timestamp(
+                    year, part("month"), part("day"), part("hour"), part("minute"), part("second")
+                ),
+            )
+        )
+    return F.coalesce(*candidates)
 
 
 def address_city(address: Column) -> Column:

@@ -27,13 +27,13 @@ from tierline.plans.sales_pipeline import (
     run_first_load,
     utc_now,
 )
-from tierline.sources.tables import read_table
+from tierline.sources.tables import read_table, spread
 from tierline.sources.versioned import VersionedTable, replace_named_table
 from tierline.workspace import new_run_dir
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sales_raw")
+    return spread(read_table(spark, data_dir, "sales_raw"))
 
 
 def _late(spark: SparkSession, data_dir: str) -> DataFrame:

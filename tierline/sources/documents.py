@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Timestamps are written with microseconds and offset, so they read back exactly.
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_documents(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new JSON-lines collection (NULL fields omitted)."""
-    df.write.mode("errorifexists").option("ignoreNullFields", True).json(path)
+    (
+        df.write.mode("errorifexists")
+        .option("ignoreNullFields", True)
+        .option("timestampFormat", TIMESTAMP_TEXT)
+        .json(path)
+    )
 
 
 def _extended_date(raw: Column) -> Column:
@@ -23,6 +32,7 @@ def _extended_date(raw: Column) -> Column:
     inner = F.get_json_object(raw, "$.$date")
     millis = F.coalesce(
         F.get_json_object(raw, "$.$date.$numberLong"),
+        F.get_json_object(inner, "$.$numberLong"),
         F.when(inner.rlike(r"^-?[0-9]+$"), inner),
     ).try_cast("bigint")
     as_text = F.coalesce(inner, raw)
@@ -37,7 +47,7 @@ def _is_date_struct(dt: T.DataType) -> bool:
 
 
 def read_documents(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None
 ) -> DataFrame:
     """Read a JSON-lines collection with a declared schema, or an inferred one.
 
@@ -54,6 +64,8 @@ def read_documents(
             else:
                 cols.append(F.col(f"`{f.name}`"))
         return df.select(*cols)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     date_fields = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
     read_schema = T.StructType(
         [
@@ -61,7 +73,7 @@ def read_documents(
             for f in schema.fields
         ]
     )
-    df = spark.read.schema(read_schema).json(path)
+    df = spark.read.schema(read_schema).option("timestampFormat", TIMESTAMP_TEXT).json(path)
     return df.select(
         *[
             _extended_date(F.col(f"`{f.name}`")).alias(f.name)
