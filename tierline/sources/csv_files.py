@@ -30,6 +30,8 @@ def csv_reader(spark: SparkSession, header: Sequence[str] = SALES_HEADER):
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 

@@ -79,6 +79,8 @@ def stream_sales_files_to_bronze(
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(source_dir)
     )
