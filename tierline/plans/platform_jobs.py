@@ -263,9 +263,7 @@ def cascade_delete_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows(table: VersionedTable, version: int) -> int:
-    return sum(
-        e["rows_written"] for e in table._entries() if e["version"] == version
-    )
+    return table.rows_written(version)
 
 
 def cascade_rename_users_job(spark: SparkSession, data_dir: str, max_length: int = 50) -> DataFrame:

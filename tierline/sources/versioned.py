@@ -4,11 +4,13 @@ A table lives in one folder::
 
     <table>/data/v<N>-<token>/   rows written by version N (with any partition
                                  sub-folders below it); never changed again
-    <table>/history/             one small Parquet file per committed version
+    <table>/history/<N>.json     one small JSON entry per committed version
 
-The history row of a version is appended only after its data folder was
+The history entry of a version is created only after its data folder was
 committed, so a write that stops half way is never visible: readers only read
-folders named by history rows, and a restarted write picks a fresh folder.
+folders named by history entries, and a restarted write picks a fresh folder.
+An entry is created with "fail if it exists", so two writers that race for the
+same version cannot both commit it.
 
 An overwrite or update stores all rows and is its own base; an append (a
 merge that inserts rows) stores only the new rows and inherits the base of the
@@ -44,14 +46,48 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _read_text(spark: SparkSession, fs, hpath) -> str:
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create ``path`` holding ``text``; fails if the file already exists."""
+    fs, hpath = _file_system(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _entry_to_json(entry: dict) -> str:
+    e = dict(entry)
+    e["committed_at"] = e["committed_at"].astimezone(_dt.timezone.utc).isoformat()
+    return json.dumps(e, sort_keys=True)
+
+
+def _entry_from_json(text: str) -> dict:
+    e = json.loads(text)
+    e["committed_at"] = _dt.datetime.fromisoformat(e["committed_at"])
+    return e
+
+
 class VersionNotFound(ValueError):
     """Raised when a version that was never committed is requested."""
 
@@ -68,20 +104,19 @@ class VersionedTable:
         self._cache: list[dict] | None = None
 
     # ------------------------------------------------------------------ history
-    def _has_history(self) -> bool:
-        return path_exists(self.spark, self.history_path)
-
     def _entries(self) -> list[dict]:
-        """Committed versions, oldest first (metadata only, one row per version)."""
+        """Committed versions, oldest first (metadata only, one entry per version)."""
         if self._cache is not None:
             return list(self._cache)
-        if not self._has_history():
+        fs, hpath = _file_system(self.spark, self.history_path)
+        if not fs.exists(hpath):
             return []
-        rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).collect()
-        seen: dict[int, dict] = {}
-        for r in sorted(rows, key=lambda r: (r["version"], r["committed_at"])):
-            seen.setdefault(r["version"], r.asDict())
-        self._cache = [seen[v] for v in sorted(seen)]
+        entries = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.endswith(".json") and not name.startswith("."):
+                entries.append(_entry_from_json(_read_text(self.spark, fs, status.getPath())))
+        self._cache = sorted(entries, key=lambda e: e["version"])
         return list(self._cache)
 
     def refresh(self) -> None:
@@ -90,11 +125,8 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per version, newest first."""
-        if self._has_history():
-            df = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
-        else:
-            df = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return df.orderBy(F.desc("version"))
+        rows = [tuple(e[f] for f in HISTORY_SCHEMA.fieldNames()) for e in self._entries()]
+        return self.spark.createDataFrame(rows, HISTORY_SCHEMA).orderBy(F.desc("version"))
 
     def latest_version(self) -> int | None:
         entries = self._entries()
@@ -139,12 +171,19 @@ class VersionedTable:
             for e in entries
             if base <= e["version"] <= v and e["rows_written"] > 0
         ]
-        return self._read_paths(paths, schema)
+        return self._read_paths(paths, schema, bool(target["partition_by"]))
+
+    def _read_paths(self, paths: list[str], schema: T.StructType, partitioned: bool) -> DataFrame:
+        """Rows of the given version folders.
 
-    def _read_paths(self, paths: list[str], schema: T.StructType) -> DataFrame:
-        """Union of version folders; each is its own root for partition discovery."""
+        Unpartitioned folders are read in one scan. Partitioned folders are
+        each their own root for partition discovery, so they are read one by
+        one and unioned; filters on partition columns still prune each scan.
+        """
         if not paths:
             return self.spark.createDataFrame([], schema)
+        if not partitioned:
+            return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
         parts = [self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in paths]
         out = parts[0]
         for part in parts[1:]:
@@ -167,7 +206,11 @@ class VersionedTable:
             for e in entries
             if after < e["version"] <= target["version"] and e["rows_written"] > 0
         ]
-        return self._read_paths(paths, schema)
+        return self._read_paths(paths, schema, bool(target["partition_by"]))
+
+    def rows_written(self, version: int | None = None) -> int:
+        """Rows stored by one version (all rows for an overwrite, new rows for an append)."""
+        return int(self._entry(version)["rows_written"])
 
     def parameters(self, version: int | None = None) -> dict[str, str]:
         return dict(self._entry(version)["parameters"] or {})
@@ -207,29 +250,21 @@ class VersionedTable:
         rows = int(obs.get.get("rows", 0) or 0)
 
         now = _dt.datetime.now(_dt.timezone.utc)
-        if prev is not None and prev["committed_at"] is not None:
-            last = prev["committed_at"]
-            if last.tzinfo is None:
-                last = last.astimezone(_dt.timezone.utc)
-            now = max(now, last)
-        entry = (
-            version,
-            base,
-            now,
-            operation,
-            {str(k): str(v) for k, v in (parameters or {}).items()},
-            rows,
-            df.schema.json(),
-            partition_by,
-            data_path,
-        )
-        (
-            self.spark.createDataFrame([entry], HISTORY_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.history_path)
-        )
-        self._cache = entries + [dict(zip(HISTORY_SCHEMA.fieldNames(), entry))]
+        if prev is not None:
+            now = max(now, prev["committed_at"])
+        entry = {
+            "version": version,
+            "base_version": base,
+            "committed_at": now,
+            "operation": operation,
+            "parameters": {str(k): str(v) for k, v in (parameters or {}).items()},
+            "rows_written": rows,
+            "schema_json": df.schema.json(),
+            "partition_by": partition_by,
+            "data_path": data_path,
+        }
+        _create_text(self.spark, f"{self.history_path}/{version:020d}.json", _entry_to_json(entry))
+        self._cache = entries + [entry]
         for name in self._names:
             self.read(version).createOrReplaceTempView(name)
         return version
