@@ -7,7 +7,6 @@ import os
 from pyspark.sql import functions as F
 
 from tierline.operators import platform
-from tierline.operators import sales as ops
 from tierline.plans.sales_jobs import silver_plan
 from tierline.plans.sales_pipeline import SalesLake, ingest_bronze, late_bronze_rows
 from tierline.operators.changes import cast_to_target, rows_missing_from
@@ -125,4 +124,3 @@ def test_replayed_batch_writes_nothing(spark, scratch_dir):
     write(batch, 0)
     write(batch, 1)
     assert table.read().count() == 2
-    assert ops is not None

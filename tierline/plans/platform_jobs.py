@@ -49,30 +49,36 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def movie_view_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views (distinct user and day) and distinct viewers of every catalog movie."""
     return platform.movie_view_counts(_t(spark, data_dir, "movies"), _t(spark, data_dir, "movie_views"))
 
 
 def top_movies_by_viewers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten catalog movies with the most distinct viewers, ranked."""
     return platform.top_movies_by_viewers(
         _t(spark, data_dir, "movies"), _t(spark, data_dir, "movie_views")
     ).orderBy("rank")
 
 
 def approx_distinct_viewers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based estimate of distinct viewers per viewed catalog movie."""
     return platform.approx_distinct_viewers(
         _t(spark, data_dir, "movies"), _t(spark, data_dir, "movie_views")
     )
 
 
 def monthly_active_viewers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct viewers and distinct view rows per calendar month."""
     return platform.monthly_active_viewers(_t(spark, data_dir, "movie_views"))
 
 
 def user_last_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest viewing day, movies watched that day and total views."""
     return platform.user_last_view(_t(spark, data_dir, "users"), _t(spark, data_dir, "movie_views"))
 
 
 def views_before_registration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views dated before the viewing user registered, with the gap in days."""
     return platform.views_before_registration(
         _t(spark, data_dir, "users"), _t(spark, data_dir, "movie_views")
     )
@@ -90,6 +96,7 @@ def latest_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, minimum and maximum of the current ratings per movie id."""
     return platform.movie_rating_summary(platform.latest_ratings(_t(spark, data_dir, "ratings")))
 
 
@@ -109,32 +116,27 @@ def rating_model_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = model.predict(test)
     predictions.write.mode("errorifexists").parquet(f"{root}/test_predictions")
     stored = spark.read.parquet(f"{root}/test_predictions")
-    quality = stored.agg(
+    train_rows = train.count()
+    return stored.agg(
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
         rmse(stored, "rating", F.col("prediction")).alias("rmse_model"),
         rmse(stored, "rating", F.lit(model.mu)).alias("rmse_baseline"),
     )
-    train_rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    return _one_row(train_rows, quality)
-
-
-def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side (joined on a constant key)."""
-    a = left.withColumn("_k", F.lit(1))
-    b = right.withColumn("_k", F.lit(1))
-    return a.join(b, "_k").select("train_rows", "test_rows", "rmse_model", "rmse_baseline")
 
 
 # --------------------------------------------------------------- contracts
 
 
 def active_contracts_by_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with a contract active on 2025-01-01, per plan."""
     return platform.active_contracts_by_plan(
         _t(spark, data_dir, "contracts"), _t(spark, data_dir, "contract_types")
     )
 
 
 def overlapping_contracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of one user's contracts whose date ranges share a day."""
     return platform.overlapping_contracts(_t(spark, data_dir, "contracts"))
 
 
@@ -175,22 +177,27 @@ def shared_account_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def primary_key_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the platform tables held by several rows or with a NULL part."""
     return integrity.primary_key_violations(_tables(spark, data_dir, PLATFORM_TABLES))
 
 
 def foreign_key_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child keys of the platform tables that name no parent row."""
     return integrity.foreign_key_orphans(_tables(spark, data_dir, PLATFORM_TABLES))
 
 
 def not_null_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of users and profiles with NULL in a required column."""
     return integrity.not_null_violations(_tables(spark, data_dir, ["users", "profiles"]))
 
 
 def unique_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values repeated in users.email or profiles.dni."""
     return integrity.unique_violations(_tables(spark, data_dir, ["users", "profiles"]))
 
 
 def case_insensitive_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nicknames and emails that collide once case and accents are ignored."""
     return integrity.case_insensitive_conflicts(_t(spark, data_dir, "users"))
 
 
@@ -204,11 +211,13 @@ def _typed_load(spark: SparkSession, df: DataFrame, rules, name: str):
 
 
 def users_typed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load users into the typed table; returns the rejected rows with reasons."""
     rejected = _typed_load(spark, _t(spark, data_dir, "users"), integrity.USERS_TARGET, "users")
     return rejected.select("nickname", "reasons")
 
 
 def ratings_typed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ratings into the typed table; returns the rejected rows with reasons."""
     rejected = _typed_load(spark, _t(spark, data_dir, "ratings"), integrity.RATINGS_TARGET, "ratings")
     return rejected.select("imdb_id", "user_nickname", "rating", "reasons")
 
@@ -304,18 +313,22 @@ def cascade_rename_users_job(spark: SparkSession, data_dir: str, max_length: int
 
 
 def order_product_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product listed in an order, with the product's name and price."""
     return shop.order_product_lines(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_products"))
 
 
 def order_total_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored total disagrees with the prices of the listed products."""
     return shop.order_total_mismatches(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_products"))
 
 
 def customer_order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count, spend and first and last order time per shop customer."""
     return shop.customer_order_summary(_t(spark, data_dir, "shop_customers"), _t(spark, data_dir, "shop_orders"))
 
 
 def orders_missing_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose customer reference names no customer."""
     return shop.orders_missing_customer(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_customers"))
 
 
@@ -332,15 +345,18 @@ def customer_documents_nested_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def collection_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every input table."""
     return profiling.row_counts(_tables(spark, data_dir, ALL_TABLES))
 
 
 def table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column's position, name and type with its table's row count."""
     return profiling.table_profile(spark, _tables(spark, data_dir, ALL_TABLES))
 
 
 def preview_rows_job(spark: SparkSession, data_dir: str, table: str = "shop_customers",
                      n: int = 20, key: str = "_id") -> DataFrame:
+    """The first rows of a table by its key."""
     return profiling.preview(_t(spark, data_dir, table), key, n)
 
 

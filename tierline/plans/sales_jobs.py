@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.sales_columns import FIRST_LOAD_LABEL
 from tierline.operators import sales as ops
 from tierline.operators.changes import compare_reports
 from tierline.plans.sales_pipeline import (
@@ -21,7 +20,6 @@ from tierline.plans.sales_pipeline import (
     inserted_rows,
     merge_late,
     propagate_late,
-    publish_gold,
     refresh_silver_incrementally,
     run_correction,
     run_first_load,
@@ -217,31 +215,37 @@ def rejected_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that occur more than once, with their number of copies."""
     return ops.repeated_lines(_raw(spark, data_dir))
 
 
 def units_by_city_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and lines per city and state over all years."""
     return ops.units_by_city_state(silver_plan(spark, data_dir))
 
 
 def product_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per product and year."""
     return ops.product_revenue(silver_plan(spark, data_dir))
 
 
 def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per calendar day of sale."""
     return ops.daily_revenue(silver_plan(spark, data_dir))
 
 
 def order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units, amount, first and last time and products per order."""
     return ops.order_summary(silver_plan(spark, data_dir))
 
 
 def late_file_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales file, lines dated before the month the file covers."""
     return ops.late_file_lines(silver_plan(spark, data_dir))
 
 
 def line_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of line amounts per year."""
     return ops.line_amount_quantiles(silver_plan(spark, data_dir))
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["silver_plan", "FIRST_LOAD_LABEL"]

@@ -176,9 +176,6 @@ def current_daily_view_counts(table: VersionedTable) -> DataFrame:
     return table.read().groupBy(*VIEW_KEYS).agg(F.max("views").alias("views"))
 
 
-_CURRENT_KEY = ["imdb_id", "user_nickname"]
-
-
 def stream_current_ratings(
     spark: SparkSession, ratings: DataFrame, root: str, checkpoint: str
 ) -> VersionedTable:
@@ -222,6 +219,7 @@ def late_sales_stream_merge_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def views_stream_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream view rows and keep distinct viewers per day and movie up to date."""
     root = new_run_dir(spark, "stream_daily_views")
     table = stream_daily_view_counts(
         spark, read_stream_table(spark, data_dir, "movie_views"), root, f"{root}/checkpoints/daily_views"
@@ -230,6 +228,7 @@ def views_stream_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def ratings_stream_movie_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ratings, keep the current one per user and movie, summarise per movie."""
     root = new_run_dir(spark, "stream_ratings")
     table = stream_current_ratings(
         spark, read_stream_table(spark, data_dir, "ratings"), root, f"{root}/checkpoints/current_ratings"
