@@ -103,11 +103,14 @@ def movie_rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_model_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the bias model on 90% of current ratings; RMSE on the rest vs the mean."""
     root = new_run_dir(spark, "rating_model")
+    # Computed once and checkpointed to the shared folder: training and
+    # evaluation read the examples several times.
     examples = (
         platform.latest_ratings(_t(spark, data_dir, "ratings"))
         .filter(F.col("rating").isNotNull())
         .select("imdb_id", "user_nickname", "rating")
         .withColumn("test", holdout_flag(["imdb_id", "user_nickname"]))
+        .checkpoint()
     )
     train = examples.filter(~F.col("test"))
     test = examples.filter(F.col("test"))

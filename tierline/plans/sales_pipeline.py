@@ -201,8 +201,10 @@ def propagate_late(
     """Replace silver's rows of the late batch with the cleaned bronze rows of it.
 
     When silver holds none of the batch yet, the cleaned rows are appended as a
-    new version; otherwise silver is rewritten without the earlier copy. Both
-    give the same contents, so the step can be repeated.
+    new version. When it already holds exactly these rows (a repeated run), an
+    empty version is recorded and nothing is rewritten. Only a changed batch
+    rewrites silver without the earlier copy. All three give the same
+    contents, so the step can be repeated.
     """
     done = _step(lake.silver, run_id, "propagate")
     if done is not None:
@@ -213,9 +215,11 @@ def propagate_late(
     late_clean = clean_sales(lake.bronze.read(bv).filter(F.col("source_system") == label))
     late_clean = late_clean.select(*silver.columns)
     params = _params(run_id, "propagate", bronze_version=bv, read_version=sv, label=label)
-    already = silver.filter(F.col("source_system") == label).limit(1).count() > 0
-    if not already:
+    present = silver.filter(F.col("source_system") == label)
+    if present.limit(1).count() == 0:
         return lake.silver.append(late_clean, operation="APPEND", parameters=params)
+    if present.exceptAll(late_clean).isEmpty() and late_clean.exceptAll(present).isEmpty():
+        return lake.silver.append(late_clean.limit(0), operation="APPEND", parameters=params)
     keep = silver.filter(~F.col("source_system").eqNullSafe(label))
     return lake.silver.overwrite(keep.unionByName(late_clean), operation="WRITE", parameters=params)
 
