@@ -203,41 +203,55 @@ _FAR_FUTURE = "9999-12-31"
 def overlapping_contracts(contracts: DataFrame) -> DataFrame:
     """Pairs of one user's contracts whose closed date ranges overlap.
 
-    Output-sensitive: ranges are numbered by start within each user, and for
-    each range the number of ranges starting on or before its end is found
-    with one running count over start and end events. Range i then overlaps
-    exactly ranges i+1 .. last(i), which are generated directly; pairs that do
-    not overlap are never formed.
+    Output-sensitive and split by day, so one very active user never lands in
+    a single task:
+
+    * starts are counted per (user, day) and summed cumulatively over the
+      user's distinct days (a window over days, not over rows);
+    * ranges are numbered in (start, type, end) order: the starts before the
+      range's start day plus its rank among the ranges starting that day;
+    * the reach of a range is the cumulative start count up to its end day.
+
+    Range i then overlaps exactly ranges i+1 .. reach(i), which are generated
+    directly; pairs that do not overlap are never formed.
     """
+    end_key = F.coalesce(F.col("end_date"), F.lit(_FAR_FUTURE).cast("date"))
     tuples = (
         contracts.select("user_nickname", "contract_type", "start_date", "end_date")
         .filter(F.col("start_date").isNotNull())
         .filter(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
         .distinct()
+        .withColumn("end_key", end_key)
     )
-    by_start = Window.partitionBy("user_nickname").orderBy(
-        "start_date", "contract_type", F.col("end_date").asc_nulls_last()
-    )
-    numbered = tuples.withColumn("pos", F.row_number().over(by_start))
-    end_key = F.coalesce(F.col("end_date"), F.lit(_FAR_FUTURE).cast("date"))
-    # Events: each start counts 1; each end asks how many starts are <= it.
-    # At equal dates starts sort first (kind 0) so a start on the end day counts.
-    events = numbered.select(
-        "user_nickname", F.col("start_date").alias("at"), F.lit(0).alias("kind"),
-        F.lit(None).cast("int").alias("pos"),
-    ).unionByName(
-        numbered.select("user_nickname", end_key.alias("at"), F.lit(1).alias("kind"), "pos")
+    per_day = (
+        tuples.select("user_nickname", F.col("start_date").alias("day"), F.lit(1).alias("starts"))
+        .unionByName(tuples.select("user_nickname", F.col("end_key").alias("day"), F.lit(0).alias("starts")))
+        .groupBy("user_nickname", "day")
+        .agg(F.sum("starts").alias("starts"))
     )
-    running = Window.partitionBy("user_nickname").orderBy("at", "kind").rowsBetween(
+    upto = Window.partitionBy("user_nickname").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    reach = (
-        events.withColumn("starts_before", F.sum(1 - F.col("kind")).over(running))
-        .filter(F.col("kind") == 1)
-        .select("user_nickname", "pos", F.col("starts_before").alias("last"))
+    cumulative = per_day.withColumn("upto", F.sum("starts").over(upto))
+    same_day = Window.partitionBy("user_nickname", "start_date").orderBy(
+        "contract_type", F.col("end_date").asc_nulls_last()
+    )
+    numbered = (
+        tuples.withColumn("rank_in_day", F.row_number().over(same_day))
+        .join(
+            cumulative.select(
+                "user_nickname", F.col("day").alias("start_date"), "starts", F.col("upto").alias("upto_start")
+            ),
+            ["user_nickname", "start_date"],
+        )
+        .withColumn("pos", F.col("upto_start") - F.col("starts") + F.col("rank_in_day"))
+        .join(
+            cumulative.select("user_nickname", F.col("day").alias("end_key"), F.col("upto").alias("last")),
+            ["user_nickname", "end_key"],
+        )
+        .select("user_nickname", "contract_type", "start_date", "end_date", "pos", "last")
     )
-    a = numbered.join(reach, ["user_nickname", "pos"]).filter(F.col("last") > F.col("pos"))
-    partners = a.select(
+    partners = numbered.filter(F.col("last") > F.col("pos")).select(
         "user_nickname",
         F.col("contract_type").alias("t1"),
         F.col("start_date").alias("s1"),
