@@ -215,14 +215,14 @@ def test_typed_load_splits_rows(spark):
 
 def _brute_force_overlaps(rows):
     far = D(9999, 12, 31)
-    tuples = sorted({r for r in rows if r[3] is None or r[3] >= r[2]})
+    tuples = sorted({r for r in rows if r[3] is None or r[3] >= r[2]}, key=repr)
     out = []
     for a, b in itertools.combinations(tuples, 2):
         if a[0] == b[0] and a[2] <= (b[3] or far) and b[2] <= (a[3] or far):
             ka, kb = (a[1], a[2], a[3] is None, a[3] or far), (b[1], b[2], b[3] is None, b[3] or far)
             x, y = (a, b) if ka < kb else (b, a)
             out.append((x[0], x[1], x[2], x[3], y[1], y[2], y[3]))
-    return sorted(out)
+    return sorted(out, key=repr)
 
 
 def test_overlaps_of_one_very_active_user(spark):
@@ -236,5 +236,5 @@ def test_overlaps_of_one_very_active_user(spark):
         rows.append(("hot", rng.choice(["PLAN-A", "PLAN-B", "plan-b"]), start, end))
     rows += [("calm", "PLAN-A", D(2021, 1, 1), D(2021, 1, 1)), ("calm", "PLAN-B", D(2021, 1, 1), None)]
     df = spark.createDataFrame(rows, "user_nickname string, contract_type string, start_date date, end_date date")
-    got = sorted(map(tuple, platform.overlapping_contracts(df).collect()))
+    got = sorted(map(tuple, platform.overlapping_contracts(df).collect()), key=repr)
     assert got == _brute_force_overlaps(rows)
