@@ -153,3 +153,13 @@ def test_compare_reports_matches_null_keys(spark):
     a = spark.createDataFrame([(None, 7), ("y", 2)], "city string, units bigint")
     got = sorted(map(tuple, compare_reports(b, a, ["city"], "units", "ub", "ua").collect()), key=repr)
     assert got == sorted([(None, 5, 7, 2), ("x", 1, None, None), ("y", None, 2, None)], key=repr)
+
+
+def test_gold_history_lists_both_reports(spark, sf_small):
+    from tierline.plans.sales_jobs import gold_history_job
+
+    rows = gold_history_job(spark, sf_small).collect()
+    assert [r.version for r in rows] == [1, 0]
+    assert [r.operation for r in rows] == ["WRITE", "WRITE"]
+    assert all(r.rows_written <= 12 for r in rows)
+    assert rows[0].committed_at >= rows[1].committed_at

@@ -166,6 +166,15 @@ def top_cities_correction_diff_job(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def gold_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of the monthly revenue gold table after the first load and the
+    correction, newest first, with the operation and rows of each."""
+    lake, _, _ = _corrected_lake(spark, data_dir, "gold_history")
+    return lake.gold_monthly.history().select(
+        "version", "operation", "rows_written", "committed_at"
+    ).orderBy(F.desc("version"))
+
+
 def silver_summary_by_source(silver: DataFrame, year: int = 2019) -> DataFrame:
     """Rows and revenue of ``year`` per source label of a silver table."""
     amount = F.when(F.col("year") == year, F.col("quantity") * F.col("price"))
