@@ -42,7 +42,7 @@ def sql_update(
             cols.append(f"`{field.name}`")
     new_rows = spark.sql(f"SELECT {', '.join(cols)} FROM {name}")
     params = {"predicate": where, **{f"set.{k}": v for k, v in assignments.items()}}
-    return table._commit(new_rows, "UPDATE", False, None, params)
+    return table.overwrite(new_rows, operation="UPDATE", parameters=params)
 
 
 def store_and_update_users(spark: SparkSession, users: DataFrame, root: str) -> tuple[VersionedTable, str]:

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tierline.sources.filesystem import is_file
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -39,19 +41,12 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str, files_per_b
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if _is_file(spark, path):
+    if is_file(spark, path):
         parent, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(parent)
     return reader.parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.isFile(hpath))
-
-
 def from_records(
     spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
 ) -> DataFrame:

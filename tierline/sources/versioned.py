@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierline.sources.filesystem import create_text, list_files, read_text
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -46,36 +48,6 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def _file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
-    fs, hpath = _file_system(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _read_text(spark: SparkSession, fs, hpath) -> str:
-    stream = fs.open(hpath)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def _create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; fails if the file already exists."""
-    fs, hpath = _file_system(spark, path)
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def _entry_to_json(entry: dict) -> str:
     e = dict(entry)
     e["committed_at"] = e["committed_at"].astimezone(_dt.timezone.utc).isoformat()
@@ -108,14 +80,10 @@ class VersionedTable:
         """Committed versions, oldest first (metadata only, one entry per version)."""
         if self._cache is not None:
             return list(self._cache)
-        fs, hpath = _file_system(self.spark, self.history_path)
-        if not fs.exists(hpath):
-            return []
-        entries = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.endswith(".json") and not name.startswith("."):
-                entries.append(_entry_from_json(_read_text(self.spark, fs, status.getPath())))
+        entries = [
+            _entry_from_json(read_text(self.spark, p))
+            for p in list_files(self.spark, self.history_path, ".json")
+        ]
         self._cache = sorted(entries, key=lambda e: e["version"])
         return list(self._cache)
 
@@ -263,7 +231,7 @@ class VersionedTable:
             "partition_by": partition_by,
             "data_path": data_path,
         }
-        _create_text(self.spark, f"{self.history_path}/{version:020d}.json", _entry_to_json(entry))
+        create_text(self.spark, f"{self.history_path}/{version:020d}.json", _entry_to_json(entry))
         self._cache = entries + [entry]
         for name in self._names:
             self.read(version).createOrReplaceTempView(name)
