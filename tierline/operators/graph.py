@@ -31,23 +31,25 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
     for _ in range(max_rounds):
         # Smallest label among each node and its neighbours.
         neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("label").alias("nlabel"))
         stepped = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
         )
         # Pointer jumping: take the label of the node named by the label.
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("jump")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        lookup = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        jumped = (
+            stepped.join(lookup, "label", "left")
+            .select("node", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
+            .withColumn("changed", F.col("label") != F.col("old"))
+            .checkpoint()
+        )
+        labels = jumped.select("node", "label")
+        if jumped.filter(F.col("changed")).isEmpty():
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

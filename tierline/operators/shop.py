@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 ORDER_FIELDS = ["_id", "productos", "total", "fecha"]
 
+# Money is summed as exact decimals and turned into a double once, so a sum
+# does not depend on how rows were split over tasks.
+EXACT = "decimal(38,10)"
+
+
+def _exact_sum(c: str):
+    return F.sum(F.col(c).cast(EXACT)).cast("double")
+
 
 def order_product_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per listed product of each order, with the product's name and price."""
@@ -32,7 +40,7 @@ def order_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
     """
     lines = order_product_lines(orders, products)
     per_order = lines.groupBy("order_id").agg(
-        F.sum("precio").alias("listed_sum"),
+        _exact_sum("precio").alias("listed_sum"),
         F.count(F.when(F.col("precio").isNull(), 1)).alias("unpriced"),
     )
     joined = orders.select("_id", "total", "productos").join(
@@ -58,7 +66,7 @@ def order_total_mismatches(orders: DataFrame, products: DataFrame, tolerance: fl
 def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     per_customer = orders.filter(F.col("cliente_id").isNotNull()).groupBy("cliente_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("total").alias("spend"),
+        _exact_sum("total").alias("spend"),
         F.min("fecha").alias("first_order"),
         F.max("fecha").alias("last_order"),
     )
@@ -124,7 +132,7 @@ SELECT l.order_id, l.position, l.product_id, p.nombre, p.precio
 FROM l LEFT JOIN shop_products p ON p._id = l.product_id"""
 
 ORDER_TOTAL_CHECK_SQL = "WITH" + _LINES_SQL + """,
-agg AS (SELECT l.order_id, sum(p.precio) AS s, count(*) FILTER (WHERE p.precio IS NULL) AS unpriced
+agg AS (SELECT l.order_id, CAST(sum(CAST(p.precio AS DECIMAL(38,10))) AS DOUBLE) AS s, count(*) FILTER (WHERE p.precio IS NULL) AS unpriced
         FROM l LEFT JOIN shop_products p ON p._id = l.product_id GROUP BY l.order_id),
 c AS (SELECT o._id, o.total,
              CASE WHEN o.productos IS NULL THEN NULL
@@ -136,7 +144,7 @@ SELECT _id, total, computed_total, total - computed_total AS diff FROM c
 WHERE total IS NULL OR computed_total IS NULL OR abs(total - computed_total) > 0.005"""
 
 CUSTOMER_ORDER_SUMMARY_SQL = """
-WITH a AS (SELECT cliente_id, count(*) AS n, sum(total) AS s, min(fecha) AS f, max(fecha) AS l
+WITH a AS (SELECT cliente_id, count(*) AS n, CAST(sum(CAST(total AS DECIMAL(38,10))) AS DOUBLE) AS s, min(fecha) AS f, max(fecha) AS l
            FROM shop_orders WHERE cliente_id IS NOT NULL GROUP BY 1)
 SELECT c._id, c.nombre, coalesce(a.n, 0) AS orders, a.s AS spend, a.f AS first_order, a.l AS last_order
 FROM shop_customers c LEFT JOIN a ON a.cliente_id = c._id"""
