@@ -44,5 +44,5 @@ def normalised(rows) -> list:
 def assert_same_rows(spark_df, con, sql: str) -> None:
     got = normalised(spark_df.collect())
     want = normalised(con.execute(sql).fetchall())
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference SQL"
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the expected-results SQL"
     assert got == want, [r for r in got if r not in want][:5]

@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows as DuckDB over the tables.
+"""Every job with expected-results SQL gives the same rows as DuckDB over the tables.
 
 Runs over the medium tables and over the small copy with NULLs, repeated rows
 and repeated keys.
@@ -64,6 +64,6 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_expected_sql(spark, tables, job, sql):
     folder, con = tables
     assert_same_rows(job(spark, folder), con, sql)

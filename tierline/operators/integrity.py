@@ -298,7 +298,7 @@ def case_insensitive_conflicts(users: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the given tables, for testing the checks.
+# Expected results as DuckDB SQL over the given tables; the tests compare the checks with them.
 
 
 def _pk_sql(table: str, cols: list[str]) -> str:

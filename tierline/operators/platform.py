@@ -286,7 +286,7 @@ def overlapping_contracts(contracts: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the given tables, for testing the reports.
+# Expected results as DuckDB SQL over the given tables; the tests compare the reports with them.
 
 MOVIE_VIEW_COUNTS_SQL = """
 WITH v AS (

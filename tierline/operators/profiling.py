@@ -56,7 +56,7 @@ def preview(df: DataFrame, key: Sequence[str] | str, n: int = 20) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the given tables, for testing the jobs.
+# Expected results as DuckDB SQL over the given tables; the tests compare the jobs with them.
 
 # Tables counted by the row-count report, in listing order.
 COUNTED_TABLES = [

@@ -212,7 +212,7 @@ def line_amount_quantiles(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports, computed from the raw lines.
+# Expected results as DuckDB SQL, computed from the raw lines; the tests compare the reports with them.
 
 def silver_sql(source: str) -> str:
     """CTEs ``silver`` and ``silver_t`` cleaning the raw lines of ``source``."""

@@ -120,7 +120,7 @@ def flatten_customer_orders(documents: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the given collections, for testing the jobs.
+# Expected results as DuckDB SQL over the given collections; the tests compare the jobs with them.
 
 _LINES_SQL = """
 l AS (SELECT _id AS order_id, CAST(generate_subscripts(productos, 1) - 1 AS INTEGER) AS position,
