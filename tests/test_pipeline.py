@@ -79,6 +79,7 @@ def test_merge_inserts_only_unknown_orders(spark, scratch_dir, raw, late):
 
 
 def test_late_numbers_become_text(spark, scratch_dir):
+    # Made-up sales lines for the test.
     lake = SalesLake(spark, scratch_dir)
     raw = spark.createDataFrame(
         [("1", "Lamp", "1", "2.00", "01/05/19 09:00", "1 A St, Reno, NV 1", "f.csv")],

@@ -48,6 +48,7 @@ def test_overlapping_contracts_against_brute_force(spark):
 
 
 def test_latest_ratings_ordering_with_nulls(spark):
+    # Made-up ratings and comments for the test.
     rows = [
         ("tx1", "u", "T", "D", Dec("5.0"), "b", D(2024, 1, 1)),
         ("tx1", "u", "T", "D", Dec("7.0"), "a", D(2024, 1, 1)),
@@ -169,6 +170,7 @@ def test_star_edges_link_a_group_without_pairs(spark):
 
 
 def test_case_insensitive_conflicts_on_built_rows(spark):
+    # Made-up nicknames and emails for the test.
     users = spark.createDataFrame(
         [("José", "a@x.org"), ("jose", " A@x.org"), ("JOSE", "a@x.org"), ("ana", "b@x.org"),
          ("Ana2", "b@x.org"), ("solo", None)],
@@ -203,6 +205,7 @@ def test_rename_cascade_rewrites_children(spark):
 
 
 def test_typed_load_splits_rows(spark):
+    # Made-up accounts and passwords for the test.
     df = spark.createDataFrame(
         [("ok", "p", "e", D(2020, 1, 1)), ("n" * 51, None, "e", None), ("fine", "p", "e" * 101, D(2020, 1, 1))],
         "nickname string, password string, email string, registration_date date",

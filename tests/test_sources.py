@@ -21,6 +21,7 @@ HEADER = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Addre
 
 
 def test_csv_folder_keeps_repeated_headers_as_data(spark, scratch_dir):
+    # Made-up sales files for the test, with a repeated header and a blank line.
     (open(os.path.join(scratch_dir, "Sales_2019_01_1.csv"), "w")).write(
         HEADER + '1,Lamp,2,10.50,01/05/19 09:00,"1 Oak St, Reno, NV 89501"\n' + HEADER + ",,,,,\n"
     )
@@ -37,6 +38,7 @@ def test_csv_folder_keeps_repeated_headers_as_data(spark, scratch_dir):
 
 
 def test_csv_with_another_header_fails(spark, scratch_dir):
+    # A made-up file whose header has two columns swapped.
     (open(os.path.join(scratch_dir, "Sales_2019_03_1.csv"), "w")).write(
         "Product,Order ID,Quantity Ordered,Price Each,Order Date,Purchase Address\nLamp,1,2,1,x,y\n"
     )

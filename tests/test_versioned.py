@@ -13,6 +13,7 @@ from tierline.sources.versioned import VersionedTable, VersionNotFound, update_r
 
 @pytest.fixture()
 def people(spark):
+    # Made-up people and emails for the test.
     return spark.createDataFrame(
         [("ana", " Ana@X.org", None), ("bo", "bo@x.org", 2020), ("cy", None, 2021)],
         "name string, email string, year int",
