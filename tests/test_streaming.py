@@ -124,3 +124,33 @@ def test_replayed_batch_writes_nothing(spark, scratch_dir):
     write(batch, 0)
     write(batch, 1)
     assert table.read().count() == 2
+
+
+CSV_HEADER = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address\n"
+
+
+def test_csv_stream_lands_each_line_once_across_restarts(spark, scratch_dir):
+    # Made-up monthly sales files for the test.
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+
+    def drop_file(name, lines):
+        tmp = os.path.join(scratch_dir, name)
+        with open(tmp, "w") as f:
+            f.write(CSV_HEADER + "".join(lines))
+        os.rename(tmp, os.path.join(incoming, name))
+
+    drop_file("Sales_2019_01_1.csv", ['1,Lamp,2,10.50,01/05/19 09:00,"1 Oak St, Reno, NV 89501"\n', ",,,,,\n"])
+    drop_file("Sales_2019_01_2.csv", ['2,Desk,1,200,01/10/19 13:30,"2 Elm St, Salem, OR 97301"\n'])
+    lake = SalesLake(spark, os.path.join(scratch_dir, "lake"))
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    st.stream_sales_files_to_bronze(spark, incoming, lake, ckpt, files_per_batch=1)
+    drop_file("Sales_2019_02_1.csv", [CSV_HEADER, '3,Lamp,1,10.50,02/01/19 08:00,"3 Ash St, Boise, ID 83702"\n'])
+    st.stream_sales_files_to_bronze(spark, incoming, lake, ckpt, files_per_batch=1)
+    st.stream_sales_files_to_bronze(spark, incoming, lake, ckpt, files_per_batch=1)
+    rows = sorted(((r.source_file, r.order_id) for r in lake.bronze.read().collect()), key=repr)
+    assert rows == sorted([
+        ("Sales_2019_01_1.csv", "1"), ("Sales_2019_01_1.csv", None), ("Sales_2019_01_2.csv", "2"),
+        ("Sales_2019_02_1.csv", "Order ID"), ("Sales_2019_02_1.csv", "3"),
+    ], key=repr)
+    assert {r.source_system for r in lake.bronze.read().collect()} == {"carga inicial CSV"}

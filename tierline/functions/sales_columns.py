@@ -105,9 +105,11 @@ def parse_order_ts(c: Column, layouts=ORDER_DATE_LAYOUTS) -> Column:
         year = part("year")
         if fields["year"][1] == 2:
             year = year + 2000
+        # make_timestamp reads second 60 as the next minute; a time of day does not.
+        valid = c.rlike(regex) & (part("second") < 60)
         candidates.append(
             F.when(
-                c.rlike(regex),
+                valid,
                 F.try_make_timestamp(
                     year, part("month"), part("day"), part("hour"), part("minute"), part("second")
                 ),
