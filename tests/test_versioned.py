@@ -111,3 +111,15 @@ def test_register_follows_later_versions_and_is_a_no_op_when_taken(spark, scratc
     other.overwrite(people.limit(1))
     assert other.register("people_named_test") is False
     assert spark.table("people_named_test").count() == 6
+
+
+def test_compact_keeps_rows_and_old_versions(spark, scratch_dir, people):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "people"))
+    t.overwrite(people, partition_by=["year"])
+    for _ in range(3):
+        t.append(people)
+    before = sorted(map(tuple, t.read().collect()), key=repr)
+    v = t.compact()
+    assert sorted(map(tuple, t.read().collect()), key=repr) == before
+    assert t.history().filter(F.col("version") == v).first().base_version == v
+    assert t.read(1).count() == 6

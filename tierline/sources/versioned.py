@@ -276,6 +276,15 @@ class VersionedTable:
         params.update(parameters or {})
         return self._commit(new_rows, "UPDATE", False, None, params)
 
+    def compact(self, parameters: Mapping[str, object] | None = None) -> int:
+        """Rewrite the current rows as one new base version.
+
+        Many small appends (for example one per streaming batch) make reads
+        union many folders; after compaction a read touches one folder set.
+        Earlier versions stay readable.
+        """
+        return self._commit(self.read(), "COMPACT", False, None, parameters)
+
     # -------------------------------------------------------------------- names
     def register(self, name: str) -> bool:
         """Give the table a SQL name without copying it; a no-op if the name exists.
