@@ -241,3 +241,21 @@ def test_overlaps_of_one_very_active_user(spark):
     df = spark.createDataFrame(rows, "user_nickname string, contract_type string, start_date date, end_date date")
     got = sorted(map(tuple, platform.overlapping_contracts(df).collect()), key=repr)
     assert got == _brute_force_overlaps(rows)
+
+
+def test_cascade_rename_job_applies_only_free_mappings(spark, scratch_dir):
+    # Made-up platform tables for the test.
+    a, b, c = "a" * 55, "b" * 60, "c" * 51
+    tables = {
+        "users": ([(a, D(2020, 1, 1)), (b, D(2020, 1, 1)), (c, D(2020, 1, 1)), ("c" * 50, D(2020, 1, 1))],
+                  "nickname string, registration_date date"),
+        "profiles": ([(a, "1"), (b, "2")], "user_nickname string, dni string"),
+        "contracts": ([(b, "PLAN-A"), (b, "PLAN-B"), ("other", "PLAN-A")], "user_nickname string, contract_type string"),
+        "movie_views": ([(a, "M", "D", D(2024, 1, 1))],
+                        "user_nickname string, movie_title string, movie_director string, view_date date"),
+        "ratings": ([], "imdb_id string, user_nickname string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    got = sorted(map(tuple, pj.cascade_rename_users_job(spark, scratch_dir).collect()))
+    assert got == [("contracts", b, b[:50], 2), ("profiles", b, b[:50], 1), ("users", b, b[:50], 1)]
