@@ -123,3 +123,23 @@ def test_compact_keeps_rows_and_old_versions(spark, scratch_dir, people):
     assert sorted(map(tuple, t.read().collect()), key=repr) == before
     assert t.history().filter(F.col("version") == v).first().base_version == v
     assert t.read(1).count() == 6
+
+
+def test_long_history_reads_back_in_one_scan(spark, scratch_dir, people):
+    import tierline.sources.versioned as versioned
+
+    path = os.path.join(scratch_dir, "people")
+    t = VersionedTable(spark, path)
+    t.overwrite(people)
+    t.append(people, parameters={"batch": "1"})
+    t.update("name = 'bo'", {"year": "2030"})
+    small = versioned._SMALL_HISTORY
+    versioned._SMALL_HISTORY = 1
+    try:
+        fresh = VersionedTable(spark, path)
+        assert [e["version"] for e in fresh._entries()] == [0, 1, 2]
+        assert fresh.parameters(1)["batch"] == "1"
+        assert fresh.read().count() == 6
+        assert fresh.read(0).count() == 3
+    finally:
+        versioned._SMALL_HISTORY = small

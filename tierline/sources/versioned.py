@@ -48,6 +48,32 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
+# Above this many entries the history is read with one Spark scan.
+_SMALL_HISTORY = 200
+
+_HISTORY_JSON_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("base_version", T.LongType()),
+        T.StructField("committed_at", T.StringType()),
+        T.StructField("operation", T.StringType()),
+        T.StructField("parameters", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("rows_written", T.LongType()),
+        T.StructField("schema_json", T.StringType()),
+        T.StructField("partition_by", T.ArrayType(T.StringType())),
+        T.StructField("data_path", T.StringType()),
+    ]
+)
+
+
+def _entry_from_row(row) -> dict:
+    e = row.asDict()
+    e["committed_at"] = _dt.datetime.fromisoformat(e["committed_at"])
+    e["parameters"] = dict(e["parameters"] or {})
+    e["partition_by"] = list(e["partition_by"] or [])
+    return e
+
+
 def _entry_to_json(entry: dict) -> str:
     e = dict(entry)
     e["committed_at"] = e["committed_at"].astimezone(_dt.timezone.utc).isoformat()
@@ -80,10 +106,13 @@ class VersionedTable:
         """Committed versions, oldest first (metadata only, one entry per version)."""
         if self._cache is not None:
             return list(self._cache)
-        entries = [
-            _entry_from_json(read_text(self.spark, p))
-            for p in list_files(self.spark, self.history_path, ".json")
-        ]
+        paths = list_files(self.spark, self.history_path, ".json")
+        if len(paths) > _SMALL_HISTORY:
+            # Long histories (e.g. one entry per streaming batch) in one scan.
+            rows = self.spark.read.schema(_HISTORY_JSON_SCHEMA).json(self.history_path).collect()
+            entries = [_entry_from_row(r) for r in rows]
+        else:
+            entries = [_entry_from_json(read_text(self.spark, p)) for p in paths]
         self._cache = sorted(entries, key=lambda e: e["version"])
         return list(self._cache)
 

@@ -28,7 +28,6 @@ from tierline.workspace import new_run_dir
 
 def _idempotent_append(table: VersionedTable, stream_id: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.refresh()
         if table.find_version(stream=stream_id, batch=str(batch_id)) is not None:
             return
         table.append(batch, operation="STREAMING UPDATE", parameters={"stream": stream_id, "batch": batch_id})
@@ -38,7 +37,6 @@ def _idempotent_append(table: VersionedTable, stream_id: str) -> Callable[[DataF
 
 def _idempotent_overwrite(table: VersionedTable, stream_id: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.refresh()
         if table.find_version(stream=stream_id, batch=str(batch_id)) is not None:
             return
         table.overwrite(batch, operation="STREAMING UPDATE", parameters={"stream": stream_id, "batch": batch_id})
@@ -132,7 +130,6 @@ def stream_late_sales_merge(
     stream_id = checkpoint
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lake.bronze.refresh()
         if lake.bronze.find_version(stream=stream_id, batch=str(batch_id)) is not None:
             return
         source = cast_to_target(late_bronze_rows(batch, load_time), target_schema)
