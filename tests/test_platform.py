@@ -259,3 +259,15 @@ def test_cascade_rename_job_applies_only_free_mappings(spark, scratch_dir):
         spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
     got = sorted(map(tuple, pj.cascade_rename_users_job(spark, scratch_dir).collect()))
     assert got == [("contracts", b, b[:50], 2), ("profiles", b, b[:50], 1), ("users", b, b[:50], 1)]
+
+
+def test_delete_cascade_leaves_no_orphans(spark):
+    # Made-up users and child rows for the test.
+    users = spark.createDataFrame([("a",), ("b",), ("c",)], "nickname string")
+    profiles = spark.createDataFrame([("a", "1"), ("b", "2"), ("zz", "3")], "user_nickname string, dni string")
+    contracts = spark.createDataFrame([("a", "P"), ("a", "P"), ("c", "Q")], "user_nickname string, contract_type string")
+    deleted = spark.createDataFrame([("a",), ("x",)], "nickname string")
+    out = integrity.delete_cascade(deleted, users, {"profiles": profiles, "contracts": contracts})
+    assert sorted(r.nickname for r in out["__parent__"].collect()) == ["b", "c"]
+    assert sorted(r.user_nickname for r in out["profiles"].collect()) == ["b", "zz"]
+    assert sorted(r.user_nickname for r in out["contracts"].collect()) == ["c"]

@@ -110,3 +110,19 @@ def test_named_table_shows_the_copied_rows(spark, sf_small, scratch_dir):
     got = spark.sql("SELECT * FROM movies_named_src_test")
     assert got.dtypes == movies.dtypes
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, movies.collect()), key=repr)
+
+
+def test_jdbc_filters_reach_the_database(spark, sf_small):
+    from tests.plans import plan_text
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    users = read_table(spark, sf_small, "users")
+    write_jdbc(users, url, "users", props)
+    recent = read_jdbc(spark, url, "users", props).filter(F.col("registration_date") >= "2023-01-01")
+    assert "PushedFilters: [*IsNotNull(registration_date), *GreaterThanOrEqual(registration_date" in plan_text(recent)
+    assert recent.count() == users.filter(F.col("registration_date") >= "2023-01-01").count()
+    # Text is stored as CLOB, which the database cannot compare: keep that filter in Spark.
+    name = users.first().nickname
+    kept = read_jdbc(spark, url, "users", props, push_down_predicate=False).filter(F.col("nickname") == name)
+    assert kept.count() == 1
