@@ -54,6 +54,8 @@ CASES = [
     (pj.orders_missing_customer_job, shop.ORDERS_MISSING_CUSTOMER_SQL),
     (pj.collection_row_counts_job, profiling.COLLECTION_ROW_COUNTS_SQL),
     (pj.preview_rows_job, profiling.PREVIEW_CUSTOMERS_SQL),
+    (pj.column_null_counts_job, profiling.COLUMN_NULL_COUNTS_SQL),
+    (pj.ratings_without_views_job, platform.RATINGS_WITHOUT_VIEWS_SQL),
 ]
 
 

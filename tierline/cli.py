@@ -71,6 +71,8 @@ JOBS = {
     "orders_missing_customer": pj.orders_missing_customer_job,
     "row_counts": pj.collection_row_counts_job,
     "table_profile": pj.table_profile_job,
+    "column_null_counts": pj.column_null_counts_job,
+    "ratings_without_views": pj.ratings_without_views_job,
     "movies_import_named": pj.movies_import_named_job,
     "stream_monthly_revenue": st.sales_stream_monthly_revenue_job,
     "stream_late_sales_merge": st.late_sales_stream_merge_job,

@@ -167,6 +167,23 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def ratings_without_views(current: DataFrame, views: DataFrame) -> DataFrame:
+    """Current ratings of a movie the rating user never viewed (exact text match).
+
+    Views are reduced to distinct (user, title, director) first, so a very
+    active viewer costs one row per movie before the anti join.
+    """
+    watched = views.select(
+        "user_nickname", "movie_title", "movie_director"
+    ).dropna().distinct()
+    keys = ["user_nickname", "movie_title", "movie_director"]
+    return (
+        current.filter(F.col("movie_title").isNotNull() & F.col("movie_director").isNotNull())
+        .join(watched, keys, "left_anti")
+        .select("imdb_id", "user_nickname", "movie_title", "movie_director", "rating", "rating_date")
+    )
+
+
 def movie_rating_summary(current: DataFrame) -> DataFrame:
     """Count, mean, minimum and maximum of the non-NULL current ratings per movie id."""
     return current.groupBy("imdb_id").agg(
@@ -342,6 +359,14 @@ SELECT imdb_id, count(rating) AS ratings, avg(CAST(rating AS DOUBLE)) AS mean_ra
        min(rating) AS min_rating, max(rating) AS max_rating
 FROM cur GROUP BY imdb_id"""
 
+RATINGS_WITHOUT_VIEWS_SQL = """
+WITH cur AS (""" + LATEST_RATINGS_SQL + """)
+SELECT imdb_id, user_nickname, movie_title, movie_director, rating, rating_date FROM cur c
+WHERE movie_title IS NOT NULL AND movie_director IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM movie_views v
+                  WHERE v.user_nickname = c.user_nickname AND v.movie_title = c.movie_title
+                    AND v.movie_director = c.movie_director)"""
+
 ACTIVE_CONTRACTS_BY_PLAN_SQL = """
 WITH a AS (
   SELECT contract_type, count(DISTINCT user_nickname) AS n FROM contracts

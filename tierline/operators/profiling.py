@@ -49,6 +49,46 @@ def table_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     )
 
 
+def column_null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """NULLs per column of every table, with its position and the table's row count.
+
+    One aggregation per table counts the NULLs of all its columns in a single
+    scan; the counts are then turned into one row per column.
+    """
+    parts = []
+    for name, df in tables.items():
+        cols = df.columns
+        counts = df.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(cols)],
+        )
+        per_column = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i + 1).alias("position"),
+                        F.lit(c).alias("column_name"),
+                        F.col(f"_n{i}").alias("nulls"),
+                    )
+                    for i, c in enumerate(cols)
+                ]
+            )
+        )
+        parts.append(
+            counts.select(F.col("_rows").alias("row_count"), per_column.alias("c")).select(
+                F.lit(name).alias("table_name"),
+                "c.position",
+                "c.column_name",
+                "c.nulls",
+                "row_count",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def preview(df: DataFrame, key: Sequence[str] | str, n: int = 20) -> DataFrame:
     """The ``n`` rows with the smallest keys (a distributed top-k)."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -69,3 +109,30 @@ COLLECTION_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 )
 
 PREVIEW_CUSTOMERS_SQL = "SELECT _id, nombre, email, direccion FROM shop_customers ORDER BY _id LIMIT 20"
+
+
+def _null_count_sql(table: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, {i + 1} AS position, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, count(*) AS row_count FROM {table}"
+        for i, c in enumerate(columns)
+    )
+
+
+# Columns of the platform and shop tables, in stored order.
+PROFILED_COLUMNS = {
+    "users": ["nickname", "password", "email", "registration_date"],
+    "profiles": ["user_nickname", "dni", "first_name", "last_name", "age", "mobile_number", "birth_date"],
+    "contract_types": ["code", "description"],
+    "contracts": ["user_nickname", "dni", "contract_type", "address", "city", "postal_code", "country",
+                  "start_date", "end_date"],
+    "movies": ["title", "director", "duration", "color", "aspect_ratio", "release_year", "age_rating", "country",
+               "language", "budget", "gross_income", "imdb_link", "imdb_rating"],
+    "movie_views": ["user_nickname", "movie_title", "movie_director", "view_date"],
+    "ratings": ["imdb_id", "user_nickname", "movie_title", "movie_director", "rating", "comment", "rating_date"],
+    "shop_customers": ["_id", "nombre", "email", "direccion"],
+    "shop_products": ["_id", "nombre", "precio", "vendedor_id"],
+    "shop_orders": ["_id", "cliente_id", "productos", "total", "fecha"],
+}
+
+COLUMN_NULL_COUNTS_SQL = "\nUNION ALL\n".join(_null_count_sql(t, c) for t, c in PROFILED_COLUMNS.items())

@@ -100,6 +100,13 @@ def movie_rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform.movie_rating_summary(platform.latest_ratings(_t(spark, data_dir, "ratings")))
 
 
+def ratings_without_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings of movies the rating user never viewed."""
+    return platform.ratings_without_views(
+        platform.latest_ratings(_t(spark, data_dir, "ratings")), _t(spark, data_dir, "movie_views")
+    )
+
+
 def rating_model_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the bias model on 90% of current ratings; RMSE on the rest vs the mean."""
     root = new_run_dir(spark, "rating_model")
@@ -357,6 +364,11 @@ def table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_profile(spark, _tables(spark, data_dir, ALL_TABLES))
 
 
+def column_null_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs per column of the platform and shop tables."""
+    return profiling.column_null_counts(_tables(spark, data_dir, list(profiling.PROFILED_COLUMNS)))
+
+
 def preview_rows_job(spark: SparkSession, data_dir: str, table: str = "shop_customers",
                      n: int = 20, key: str = "_id") -> DataFrame:
     """The first rows of a table by its key."""
