@@ -17,9 +17,8 @@ TABLES = [
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+        con.read_parquet(f"{os.path.join(data_dir, t)}.parquet").create_view(t)
     return con
 
 
