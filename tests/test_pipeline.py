@@ -164,3 +164,37 @@ def test_gold_history_lists_both_reports(spark, sf_small):
     assert [r.operation for r in rows] == ["WRITE", "WRITE"]
     assert all(r.rows_written <= 12 for r in rows)
     assert rows[0].committed_at >= rows[1].committed_at
+
+
+@pytest.mark.parametrize("stop_after", ["bronze", "silver", "monthly_gold"])
+def test_restart_after_any_step_equals_one_run(spark, scratch_dir, raw, stop_after):
+    from tierline.operators.sales import monthly_revenue
+
+    whole = SalesLake(spark, os.path.join(scratch_dir, "whole"))
+    run_first_load(whole, raw, T0, run_id="w")
+    stopped = SalesLake(spark, os.path.join(scratch_dir, "stopped"))
+    bv = ingest_bronze(stopped, raw, T0, run_id="s")
+    if stop_after in ("silver", "monthly_gold"):
+        sv = build_silver(stopped, bv, run_id="s")
+    if stop_after == "monthly_gold":
+        stopped.gold_monthly.overwrite(
+            monthly_revenue(stopped.silver.read(sv)), parameters={"run": "s", "step": "gold"}
+        )
+    run_first_load(stopped, raw, T1, run_id="s")
+    for layer in ("bronze", "silver", "gold_monthly", "gold_cities"):
+        assert rows(getattr(stopped, layer).read()) == rows(getattr(whole, layer).read()), layer
+        assert getattr(stopped, layer).latest_version() == 0, layer
+
+
+def test_merge_matches_plain_python_on_random_keys(spark):
+    import random
+
+    rng = random.Random(3)
+    keys = ["a", "b", "c", "d", None]
+    target = [(rng.choice(keys),) for _ in range(30)]
+    source = [(rng.choice(keys), i) for i in range(40)]
+    present = {k for (k,) in target if k is not None}
+    expected = sorted(i for k, i in source if k is None or k not in present)
+    src = spark.createDataFrame(source, "k string, i int")
+    tgt = spark.createDataFrame(target, "k string")
+    assert sorted(r.i for r in rows_missing_from(src, tgt, ["k"]).collect()) == expected
