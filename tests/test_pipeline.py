@@ -20,7 +20,7 @@ from tierline.plans.sales_pipeline import (
     run_correction,
     run_first_load,
 )
-from tierline.sources.tables import read_table
+from tierline.sources.tables import from_records, read_table
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 T1 = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
@@ -86,7 +86,8 @@ def test_late_numbers_become_text(spark, scratch_dir):
         ", ".join(f"{c} string" for c in ops.RAW_COLUMNS),
     )
     ingest_bronze(lake, raw, T0)
-    late = spark.createDataFrame(
+    late = from_records(
+        spark,
         [("9", "Desk", 2, 12.49, "2019-07-15 12:00:00", "5 B Ave, Reno, NV 2"),
          ("9", "Lamp", 1, 532.0, "2019-07-15 12:00:00", "5 B Ave, Reno, NV 2"),
          ("1", "Desk", 3, 1.0, "2019-07-15 12:00:00", "5 B Ave, Reno, NV 2")],

@@ -12,16 +12,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RATING_COLUMNS = [
-    "imdb_id",
-    "user_nickname",
-    "movie_title",
-    "movie_director",
-    "rating",
-    "comment",
-    "rating_date",
-]
-
 
 def _nulls_lowest(c: str) -> list[Column]:
     """Sort-key fields under which NULL is lower than every value."""

@@ -16,11 +16,6 @@ def file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = file_system(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = file_system(spark, path)
     return bool(fs.isFile(hpath))
