@@ -67,3 +67,9 @@ def test_no_plan_pairs_every_row_of_a_group(spark, sf_small):
     contracts = read_table(spark, sf_small, "contracts")
     plan = plan_text(platform.overlapping_contracts(contracts))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_view_reports_do_not_double_the_view_rows(spark, sf_small):
+    views = read_table(spark, sf_small, "movie_views")
+    for df in (platform.views_per_movie(views), platform.monthly_active_viewers(views)):
+        assert "Expand" not in plan_text(df)

@@ -22,12 +22,23 @@ def _nulls_lowest(c: str) -> list[Column]:
 
 
 def views_per_movie(views: DataFrame) -> DataFrame:
-    """Distinct (user, day) views and distinct viewers per viewed (title, director)."""
-    return views.groupBy(
-        F.col("movie_title").alias("title"), F.col("movie_director").alias("director")
-    ).agg(
-        F.count_distinct(F.struct("user_nickname", "view_date")).alias("views"),
-        F.count_distinct("user_nickname").alias("viewers"),
+    """Distinct (user, day) views and distinct viewers per viewed (title, director).
+
+    Staged instead of two distinct counts (which Spark plans by doubling every
+    view row): exact repeats are removed, then days are counted per
+    (movie, user), then summed per movie. The view rows are shuffled once and
+    a hot movie is spread over its users in the second step.
+    """
+    movie = [F.col("movie_title").alias("title"), F.col("movie_director").alias("director")]
+    per_user = (
+        views.select(*movie, "user_nickname", "view_date")
+        .distinct()
+        .groupBy("title", "director", "user_nickname")
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    return per_user.groupBy("title", "director").agg(
+        F.sum("days").alias("views"),
+        F.count("user_nickname").alias("viewers"),
     )
 
 
@@ -74,12 +85,18 @@ def approx_distinct_viewers(movies: DataFrame, views: DataFrame, lg_config_k: in
 
 
 def monthly_active_viewers(views: DataFrame) -> DataFrame:
-    dated = views.filter(F.col("view_date").isNotNull())
-    return dated.groupBy(F.trunc("view_date", "month").alias("month_start")).agg(
-        F.count_distinct("user_nickname").alias("viewers"),
-        F.count_distinct(
-            F.struct("user_nickname", "movie_title", "movie_director", "view_date")
-        ).alias("views"),
+    """Distinct viewers and distinct view rows per calendar month, staged like
+    ``views_per_movie`` so the view rows are shuffled once."""
+    per_user = (
+        views.filter(F.col("view_date").isNotNull())
+        .select("user_nickname", "movie_title", "movie_director", "view_date")
+        .distinct()
+        .groupBy(F.trunc("view_date", "month").alias("month_start"), "user_nickname")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return per_user.groupBy("month_start").agg(
+        F.count("user_nickname").alias("viewers"),
+        F.sum("rows").alias("views"),
     )
 
 
