@@ -14,6 +14,7 @@ Subpackages:
 * ``plans``     - whole jobs that read given tables, write layers and return
                   a result DataFrame; each takes ``(spark, data_dir)``.
 * ``streaming`` - Structured Streaming versions of the ingest and report jobs.
+* ``cli``       - runs one job from the command line (``spark-submit``).
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
