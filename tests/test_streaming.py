@@ -154,3 +154,26 @@ def test_csv_stream_lands_each_line_once_across_restarts(spark, scratch_dir):
         ("Sales_2019_02_1.csv", "Order ID"), ("Sales_2019_02_1.csv", "3"),
     ], key=repr)
     assert {r.source_system for r in lake.bronze.read().collect()} == {"carga inicial CSV"}
+
+
+def test_view_repeat_after_restart_is_still_ignored(spark, scratch_dir):
+    # Made-up view rows for the test.
+    schema = "user_nickname string, movie_title string, movie_director string, view_date date"
+    import datetime as dt
+
+    day = dt.date(2024, 3, 1)
+    source = os.path.join(scratch_dir, "incoming")
+    os.makedirs(source)
+    root, ckpt = os.path.join(scratch_dir, "lake"), os.path.join(scratch_dir, "ckpt")
+
+    def arrive(name, rows):
+        folder = os.path.join(scratch_dir, "staged", name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+        _feed(spark, source, folder)
+
+    arrive("first", [("u1", "M", "D", day), ("u2", "M", "D", day), ("u3", "M", None, day)])
+    st.stream_daily_view_counts(spark, _stream_of(spark, source, schema), root, ckpt)
+    arrive("second", [("u1", "M", "D", day), ("u3", "M", None, day), ("u4", "M", "D", day)])
+    table = st.stream_daily_view_counts(spark, _stream_of(spark, source, schema), root, ckpt)
+    got = sorted(map(tuple, st.current_daily_view_counts(table).collect()), key=repr)
+    assert got == sorted([(day, "M", "D", 3), (day, "M", None, 1)], key=repr)
