@@ -1,16 +1,23 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Labels start as each node's own id and repeatedly take the smallest label
-among a node's neighbours (one join and one ``min`` aggregation per round),
-then jump to the label of their label. Every round ends with a checkpoint, so
-lineage stays short and a lost executor only costs the current round.
+The graph is contracted in rounds. In each round every node picks the neighbour
+(or itself) that comes first in an order drawn anew for the round, and all
+nodes that picked the same one become one node. A constant share of the nodes
+goes in each round whatever the shape of the graph and the order of its ids, so
+the rounds grow with the logarithm of its size. The picks are then followed
+back from the last round to the first.
+
+Each round is written as Parquet and read back: plans stay short, size
+estimates stay those of the files, and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.workspace import new_run_dir
+
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges linking each member of a group to the group's smallest member.
@@ -25,31 +32,48 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node touching an edge; component = smallest node id."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        # Smallest label among each node and its neighbours.
-        neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("nlabel"))
-        stepped = labels.join(neighbour, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node with an edge to another; component = smallest node id."""
+    spark = edges.sparkSession
+    folder = new_run_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    def linked(src: Column, dst: Column) -> Column:
+        """Both directions of an edge, as rows."""
+        return F.explode(F.array(F.struct(src.alias("src"), dst.alias("dst")), F.struct(dst.alias("src"), src.alias("dst"))))
+
+    def drawn(node: str, number: int) -> Column:
+        return F.struct(F.xxhash64(F.lit(number), node).alias("draw"), F.col(node).alias("pick"))
+
+    links = stored(
+        edges.filter(F.col("src") != F.col("dst")).select(linked(F.col("src"), F.col("dst")).alias("e")).select("e.*").distinct(),
+        "links-0",
+    )
+    picks: list[DataFrame] = []
+    while not links.isEmpty():
+        number = len(picks)
+        first = F.least(F.min(drawn("dst", number)), F.min(drawn("src", number)))
+        picks.append(stored(links.groupBy(F.col("src").alias("node")).agg(first["pick"].alias("pick")), f"picks-{number}"))
+        chosen = picks[-1]
+        links = stored(
+            links.join(chosen.select(F.col("node").alias("src"), F.col("pick").alias("a")), "src")
+            .join(chosen.select(F.col("node").alias("dst"), F.col("pick").alias("b")), "dst")
+            .filter(F.col("a") != F.col("b"))
+            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+            .distinct(),
+            f"links-{number + 1}",
         )
-        # Pointer jumping: take the label of the node named by the label.
-        lookup = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = (
-            stepped.join(lookup, "label", "left")
-            .select("node", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
-            .withColumn("changed", F.col("label") != F.col("old"))
-            .checkpoint()
+    if not picks:
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    last = picks.pop()
+    for number in reversed(range(len(picks))):
+        later = last.select(F.col("node").alias("pick"), F.col("pick").alias("end"))
+        last = stored(
+            picks[number].join(later, "pick", "left").select("node", F.coalesce("end", "pick").alias("pick")),
+            f"ends-{number}",
         )
-        labels = jumped.select("node", "label")
-        if jumped.filter(F.col("changed")).isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    smallest = last.groupBy("pick").agg(F.min("node").alias("component"))
+    return last.join(smallest, "pick").select("node", "component")
