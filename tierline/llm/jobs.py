@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import language_id, language_model, packing, simhash, token_counts, toxicity
+from tierline.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    packing,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from tierline.llm.tables import id_remainder
 from tierline.sources.tables import read_table
 
@@ -63,3 +73,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 3) == 1
     found = language_id.predict(docs, language_id.fit(docs.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the item and the place."""
+    return decontamination.leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality verdict on every document."""
+    return quality.quality_verdicts(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))

@@ -28,6 +28,9 @@ MOST_GRAMS = 40_000
 #: How quickly the score rises with the lead in cosine over the next language.
 SHARPNESS = 20.0
 
+#: Characters under which a text is too short to be told from an unknown language.
+SHORT = 200
+
 _LETTER = np.zeros(0x110000, dtype=np.uint16)
 
 
@@ -154,3 +157,25 @@ def predict(docs: DataFrame, prototypes: Prototypes, id_col: str = "doc_id", tex
     rows = id_and_text(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double, similarity double").withColumnRenamed("id", id_col)
+
+
+def keep_known(docs: DataFrame, prototypes: Prototypes, least_similarity: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with their columns, whose text resembles a learned language.
+
+    Texts without a letter go, and those whose cosine with every prototype is
+    under ``least_similarity``, unless they have fewer than ``SHORT`` letters:
+    a short text may be far from the profile of its own language.
+    """
+    shared, at = docs.sparkSession.sparkContext.broadcast(prototypes), docs.columns.index(text_col)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = shared.value.vectors
+        encoder = Encoder(vectors.shape[1])
+        for batch in slices(batches, 200):
+            texts = [t or "" for t in batch.column(at).to_pylist()]
+            found, lettered = encoder.encode(texts)
+            near = (found @ vectors.T).max(axis=1, initial=-1.0) >= least_similarity
+            short = np.array([len(t) < SHORT for t in texts])
+            yield batch.filter(pa.array(lettered & (near | short)))
+
+    return docs.mapInArrow(run, docs.schema)

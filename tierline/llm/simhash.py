@@ -119,3 +119,18 @@ def near_duplicate_groups(
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """The rows of ``docs`` that have the smallest id of their group, one row per id.
+
+    Rows with a NULL id can't be named as the one to keep or drop, and stay.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_bits)
+    # An id on several rows stays only if none of them belongs to a group with a smaller one.
+    first = groups.groupBy(id_col).agg(F.min("component_id").alias("component_id"))
+    named = first.filter(F.col(id_col) == F.col("component_id")).select(id_col)
+    kept = docs.join(named, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.unionByName(docs.filter(F.col(id_col).isNull())).select(*docs.columns)

@@ -31,16 +31,20 @@ MISSPELLED_FROM = 5
 WINDOW = 60
 OPENING, CLOSING = "\"“”„«»‹›", "\"”“«»‹›"
 MOST_WORDS = 200_000
-#: A term is at least so many times likelier in toxic texts, and is seen there after so many different words.
-LEAST_RATIO, LEAST_CONTEXTS = 20.0, 3
+#: A term is at least so many times likelier in toxic texts, and follows so many different words there:
+#: a number, and a share of the toxic texts.
+LEAST_RATIO, LEAST_CONTEXTS, CONTEXT_SHARE = 20.0, 3, 0.01
 #: What the weights are drawn to: said, misspelled, quoted, quoted and misspelled.
 PRIOR = np.array([4.0, 2.0, 0.8, 0.2])
 
 
 class Lexicon:
-    """Terms as a trie; ``terms`` maps each to whether it is a stem."""
+    """Terms as a trie; ``terms`` maps each to whether it is a stem.
 
-    def __init__(self, terms: dict[str, bool]):
+    ``ordinary`` words are no misspellings, however near to a term they are.
+    """
+
+    def __init__(self, terms: dict[str, bool], ordinary: Iterable[str] = ()):
         self.terms = terms
         self.following: dict[str, set[str]] = {}
         for term in terms:
@@ -48,7 +52,9 @@ class Lexicon:
                 self.following.setdefault(term[:k], set()).add(letter)
         self.states: dict[tuple, Matcher] = {}
         self.start = self.state({("", 0), *self.skipped("")}, None)
-        self.words = WordMatches(self)
+        self.words = WordMatches()
+        self.words.lexicon = self
+        self.words.update(dict.fromkeys(ordinary))
 
     def skipped(self, node: str) -> Iterator[tuple[str, int]]:
         """Nodes reached by leaving out one letter of a term."""
@@ -93,9 +99,6 @@ class WordMatches(dict):
 
     __slots__ = ("lexicon",)
 
-    def __init__(self, lexicon: Lexicon):
-        self.lexicon = lexicon
-
     def __missing__(self, word: str) -> int | None:
         state = self.lexicon.start
         for char in word:
@@ -130,12 +133,22 @@ def match_counts(lexicon: Lexicon, text: str) -> list[int]:
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: dict[str, bool]
+    ordinary: frozenset[str]
     weights: np.ndarray
     bias: float
 
 
 def _logistic(counts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias by Newton steps, drawn to ``PRIOR`` where the sample says little."""
+    """Weights and bias by Newton steps, drawn to ``PRIOR`` where the sample says little.
+
+    Misspelled and quoted terms are rare in labelled texts. So the toxic texts
+    also count as if their terms were all misspelled, which stays toxic, and as
+    if they were all quoted, which doesn't.
+    """
+    abuse, none = counts[toxic == 1], np.zeros((toxic == 1).sum())
+    said, misspelled = abuse[:, 0] + abuse[:, 2], abuse[:, 1] + abuse[:, 3]
+    counts = np.vstack([counts, np.column_stack([none, said + misspelled, none, none]), np.column_stack([none, none, said, misspelled])])
+    toxic = np.concatenate([toxic, none + 1, none])
     x = np.column_stack([np.log1p(counts), np.ones(len(counts))])
     rest = np.append(PRIOR, -3.0)
     w, pull = rest.copy(), np.array([1.0, 1.0, 1.0, 1.0, 0.1])
@@ -203,20 +216,29 @@ def fit(labelled: DataFrame, toxic_col: str = "toxic", text_col: str = "text") -
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(before, pa.string())], ["term", "before"])
 
     after = rows.filter("toxic = 1").mapInArrow(contexts, "term string, before string").distinct()
-    found = after.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_CONTEXTS).collect()
+    least = max(LEAST_CONTEXTS, CONTEXT_SHARE * toxic_rows)
+    found = after.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least).collect()
     terms = _terms({r["term"]: r["n"] for r in found})
-    counted = _counted(rows.select(F.col("toxic").alias("id"), "text"), terms).collect()
+
+    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Lexicon(terms).words
+        for batch in slices(batches):
+            found = {w for text in batch.column(1).to_pylist() for w in set(WORD.findall(text.lower())) if words[w] == 1}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+
+    ordinary = frozenset(r["word"] for r in rows.filter("toxic = 0").mapInArrow(near, "word string").distinct().collect())
+    counted = _counted(rows.select(F.col("toxic").alias("id"), "text"), terms, ordinary).collect()
     counts = np.array([r["counts"] for r in counted], dtype=float).reshape(-1, 4)
     weights, bias = _logistic(counts, np.array([r["id"] for r in counted], dtype=float))
-    return ToxicityModel(terms, np.maximum(weights, 0), bias)
+    return ToxicityModel(terms, ordinary, np.maximum(weights, 0), bias)
 
 
-def _counted(rows: DataFrame, terms: dict[str, bool]) -> DataFrame:
+def _counted(rows: DataFrame, terms: dict[str, bool], ordinary: frozenset[str]) -> DataFrame:
     """(id, counts of matches by kind) of rows with ``id`` and ``text``."""
-    shared = rows.sparkSession.sparkContext.broadcast(terms)
+    shared = rows.sparkSession.sparkContext.broadcast((terms, ordinary))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(shared.value)
+        lexicon = Lexicon(*shared.value)
         for batch in slices(batches):
             counts = [match_counts(lexicon, text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.list_(pa.int64()))], ["id", "counts"])
@@ -237,7 +259,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     for k, weight in enumerate(model.weights):
         total = total + F.log1p(F.col("counts")[k]) * float(weight)
     return (
-        _counted(id_and_text(docs, id_col, text_col), model.terms)
+        _counted(id_and_text(docs, id_col, text_col), model.terms, model.ordinary)
         .withColumn("score", 1 / (1 + F.exp(-total)))
         .select(
             F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
