@@ -26,10 +26,20 @@ UNITS = (
 MOST_SENT = 1_000_000
 
 
+#: Capital letters of the Latin, Greek, Cyrillic and Armenian scripts, and their small ones.
+CAPITALS = "".join(c for c in map(chr, range(0x590)) if len(c.lower()) == 1 and c.lower() != c)
+SMALL = "".join(c.lower() for c in CAPITALS)
+
+
+def lowered(text: Column) -> Column:
+    """``text`` with small letters; cheaper to start than ``lower``, which loads full case tables."""
+    return F.translate(text, CAPITALS, SMALL)
+
+
 def plain_words(text: Column) -> Column:
     """Words in lower case without punctuation, one for each template word."""
     kept = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{NAME}\x20\x09-\x0D]+", "")
-    return F.array_remove(F.split(F.lower(kept), BLANKS), "")
+    return F.array_remove(F.split(lowered(kept), BLANKS), "")
 
 
 def template_words(text: Column) -> Column:
@@ -39,7 +49,7 @@ def template_words(text: Column) -> Column:
     """
     named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{L}*", NAME)
     kept = F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}{NAME}\x20\x09-\x0D]+", "")
-    numbered = F.regexp_replace(F.lower(kept), r"\p{N}+", NUMBER)
+    numbered = F.regexp_replace(lowered(kept), r"\p{N}+", NUMBER)
     units = F.regexp_replace(numbered, rf"(?<={NUMBER} ?)(?:{'|'.join(UNITS)})(?!\p{{L}})", UNIT)
     return F.array_remove(F.split(units, BLANKS), "")
 

@@ -209,7 +209,6 @@ def quality_verdicts(
 
 def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` would keep, with their columns."""
-    columns = [F.col(f"row.{c}").alias(c) for c in docs.columns]
     named = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), group_keys(lang_col, source_col).alias("families"))
-    estimates = fit(written(with_statistics(named.select("text", "families")).select("families", "stats"), "quality-statistics"))
-    return judged(with_statistics(named).drop("text"), estimates).filter("kept").select(*columns)
+    rows = written(with_statistics(named).select("row", "families", "stats"), "quality-statistics")
+    return judged(rows, fit(rows)).filter("kept").select("row.*")
