@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators import sales as ops
-from tierline.operators.changes import compare_reports, rows_missing_from
+from tierline.operators.changes import cast_to_target, compare_reports, rows_missing_from
 from tierline.plans.sales_pipeline import (
     SalesLake,
+    bronze_rows,
     build_silver,
     ingest_bronze,
+    late_bronze_rows,
     merge_late,
     propagate_late,
     refresh_silver_incrementally,
@@ -199,3 +201,51 @@ def test_merge_matches_plain_python_on_random_keys(spark):
     src = spark.createDataFrame(source, "k string, i int")
     tgt = spark.createDataFrame(target, "k string")
     assert sorted(r.i for r in rows_missing_from(src, tgt, ["k"]).collect()) == expected
+
+
+def sale(order_id, date="01/17/19 09:01", price="2.00"):
+    """A made-up raw line of one order."""
+    return (order_id, "Pen", "1", price, date, "1 Oak St, Eastmere, LR 30230", "Sales_January_2019.csv")
+
+
+@pytest.mark.parametrize("steps", ["aclr", "acr", "aacr", "carcl", "larac"])
+def test_silver_equals_cleaned_bronze_after_any_order_of_runs(spark, scratch_dir, raw, late, steps):
+    """a: append raw lines, c: correction, l: the same correction again, r: incremental refresh."""
+    lake = SalesLake(spark, scratch_dir)
+    run_first_load(lake, from_records(spark, [sale("1"), sale("2")], raw.schema), T0)
+    batch = from_records(spark, [("900", "Pen", 1, 2.0, "2019-03-01 10:00:00", "1 Oak Ave, Eastmere, LR 30230")], late.schema)
+    for n, step in enumerate(steps):
+        if step == "a":
+            lake.bronze.append(bronze_rows(from_records(spark, [sale(f"a{n}")], raw.schema), T1))
+        elif step == "r":
+            refresh_silver_incrementally(lake)
+        else:
+            run_correction(lake, batch, T1)
+    refresh_silver_incrementally(lake)
+    want = ops.clean_sales(lake.bronze.read()).select(*lake.silver.read().columns)
+    assert rows(lake.silver.read()) == rows(want)
+
+
+def test_repeated_first_load_keeps_the_newest_report_under_the_name(spark, scratch_dir, raw, late):
+    lake = SalesLake(spark, scratch_dir)
+    run_first_load(lake, raw, T0, run_id="first")
+    run_correction(lake, late, T1)
+    run_first_load(lake, raw, T0, run_id="first")
+    assert rows(spark.table(lake.monthly_table_name)) == rows(lake.gold_monthly.read())
+
+
+def test_large_late_prices_keep_their_digits(spark, raw, late):
+    batch = from_records(
+        spark,
+        [(str(p), "Pen", 1, p, "2019-03-01 10:00:00", "1 Oak Ave, Eastmere, LR 30230") for p in (12345678.5, 20000000.0, 532.0)],
+        late.schema,
+    )
+    bronze = cast_to_target(late_bronze_rows(batch, T0), bronze_rows(raw, T0).schema)
+    assert {r.price_each for r in bronze.collect()} == {"12345678.5", "20000000.0", "532.0"}
+    assert ops.clean_sales(bronze).filter("price IS NULL").count() == 0
+
+
+def test_values_with_a_line_break_at_the_end_are_not_numbers_or_dates(spark, raw):
+    lines = from_records(spark, [sale("1", price="2.00\n"), sale("2", date="01/17/19 09:01\n"), sale("3")], raw.schema)
+    found = {r.order_id: r for r in ops.clean_sales(bronze_rows(lines, T0)).collect()}
+    assert found["1"].price is None and found["2"].year is None and found["3"].year == 2019

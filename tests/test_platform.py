@@ -164,6 +164,14 @@ def test_connected_components_on_a_chain(spark):
     assert set(comps.values()) == {"n00"} and len(comps) == 31
 
 
+def test_connected_components_on_a_long_chain_whose_smallest_id_is_at_the_end(spark):
+    n = 300
+    edges = spark.createDataFrame([(0, n)] + [(k + 1, k) for k in range(1, n)], "src long, dst long")
+    found = connected_components(edges)
+    assert {r.component for r in found.collect()} == {0} and found.count() == n + 1
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 10**12
+
+
 def test_star_edges_link_a_group_without_pairs(spark):
     members = spark.createDataFrame([("g", f"m{i}") for i in range(50)], "group string, node string")
     assert star_edges(members, "group", "node").count() == 49

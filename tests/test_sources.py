@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators import shop
-from tierline.sources.csv_files import read_sales_csv
+from tierline.sources.csv_files import SALES_HEADER, read_sales_csv
 from tierline.sources.documents import read_documents, write_documents
-from tierline.sources.jdbc import read_jdbc, write_jdbc
+from tierline.sources.jdbc import quoted_name, read_jdbc, write_jdbc
 from tierline.sources.tables import read_table
 from tierline.sources.versioned import VersionedTable
 
@@ -126,3 +126,20 @@ def test_jdbc_filters_reach_the_database(spark, sf_small):
     name = users.first().nickname
     kept = read_jdbc(spark, url, "users", props, push_down_predicate=False).filter(F.col("nickname") == name)
     assert kept.count() == 1
+
+
+def test_a_wrong_header_fails_whatever_is_read(spark, scratch_dir):
+    names = [*SALES_HEADER[:4], SALES_HEADER[5], SALES_HEADER[4]]
+    with open(os.path.join(scratch_dir, "Sales_May_2019.csv"), "w") as file:
+        file.write(",".join(names) + "\n1,Pen,1,2.0,Oak St,01/17/19 09:01\n")
+    found = read_sales_csv(spark, scratch_dir)
+    for read in (found, found.select("product")):
+        with pytest.raises(Exception):
+            read.collect()
+    with pytest.raises(Exception):
+        found.count()
+
+
+def test_names_are_quoted_as_the_database_wants(spark):
+    assert quoted_name(spark, "jdbc:mysql://host/db", "start_date") == "`start_date`"
+    assert quoted_name(spark, "jdbc:derby:memory:db", "start_date") == '"start_date"'

@@ -125,21 +125,55 @@ def test_compact_keeps_rows_and_old_versions(spark, scratch_dir, people):
     assert t.read(1).count() == 6
 
 
-def test_long_history_reads_back_in_one_scan(spark, scratch_dir, people):
-    import tierline.sources.versioned as versioned
-
+def test_history_reads_back_in_a_fresh_session_object(spark, scratch_dir, people):
     path = os.path.join(scratch_dir, "people")
     t = VersionedTable(spark, path)
     t.overwrite(people)
     t.append(people, parameters={"batch": "1"})
     t.update("name = 'bo'", {"year": "2030"})
-    small = versioned._SMALL_HISTORY
-    versioned._SMALL_HISTORY = 1
-    try:
-        fresh = VersionedTable(spark, path)
-        assert [e["version"] for e in fresh._entries()] == [0, 1, 2]
-        assert fresh.parameters(1)["batch"] == "1"
-        assert fresh.read().count() == 6
-        assert fresh.read(0).count() == 3
-    finally:
-        versioned._SMALL_HISTORY = small
+    fresh = VersionedTable(spark, path)
+    assert [e["version"] for e in fresh._entries()] == [0, 1, 2]
+    assert fresh.parameters(1)["batch"] == "1"
+    assert fresh.read().count() == 6
+    assert fresh.read(0).count() == 3
+
+
+def test_a_stop_while_history_is_written_leaves_the_last_version(spark, scratch_dir, people):
+    path = os.path.join(scratch_dir, "people")
+    VersionedTable(spark, path).overwrite(people)
+    # Made up for the test: what a stopped write leaves, an unfinished hidden file.
+    open(os.path.join(path, "history", ".0a1b-00000000000000000001.json"), "w").close()
+    t = VersionedTable(spark, path)
+    assert t.latest_version() == 0 and t.read().count() == 3
+    assert t.append(people) == 1
+
+
+def test_two_writers_cannot_commit_the_same_version(spark, scratch_dir, people):
+    path = os.path.join(scratch_dir, "people")
+    first, second = VersionedTable(spark, path), VersionedTable(spark, path)
+    assert not first.exists() and not second.exists()
+    first.overwrite(people)
+    with pytest.raises(Exception):
+        second.overwrite(people)
+    assert VersionedTable(spark, path).latest_version() == 0
+
+
+def test_a_taken_name_survives_later_writes(spark, scratch_dir, people):
+    spark.range(1).createOrReplaceTempView("taken_name")
+    t = VersionedTable(spark, os.path.join(scratch_dir, "people"))
+    t.overwrite(people)
+    assert not t.register("taken_name")
+    t.append(people)
+    assert spark.table("taken_name").columns == ["id"]
+
+
+def test_many_partitioned_appends_are_one_scan_that_prunes(spark, scratch_dir, people):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "people"))
+    t.overwrite(people, partition_by=["year"])
+    for _ in range(5):
+        t.append(people)
+    year = 2020
+    found = t.read().filter(F.col("year") == year)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "PartitionFilters: [isnotnull(year" in plan
+    assert found.count() == 6 * people.filter(F.col("year") == year).count()

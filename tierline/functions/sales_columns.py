@@ -29,15 +29,15 @@ LATE_BATCH_LABEL = "libro oculto 2019"
 # (1-based start, length) for year, month, day, hour, minute and second. A
 # two-digit year means 2000 + yy.
 ORDER_DATE_LAYOUTS = [
-    ("MM/dd/yy HH:mm", r"^[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$",
+    ("MM/dd/yy HH:mm", r"^[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z",
      {"year": (7, 2), "month": (1, 2), "day": (4, 2), "hour": (10, 2), "minute": (13, 2)}),
-    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
      {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 2), "minute": (15, 2),
       "second": (18, 2)}),
 ]
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def normalized_names(names: Iterable[str], lower: bool = False) -> list[str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,18 @@ def cast_to_target(source: DataFrame, target_schema: T.StructType) -> DataFrame:
     extra = [c for c in source.columns if c not in target_schema.fieldNames()]
     if missing or extra:
         raise ValueError(f"source does not fit the target: missing {missing}, extra {extra}")
-    return source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target_schema])
+    return source.select(
+        *[_cast(F.col(f.name), source.schema[f.name].dataType, f.dataType).alias(f.name) for f in target_schema]
+    )
+
+
+def _cast(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
+    """``value`` as ``wanted``; large numbers become plain digits, not exponents."""
+    if not (isinstance(given, (T.DoubleType, T.FloatType)) and isinstance(wanted, T.StringType)):
+        return value.cast(wanted)
+    text = value.cast("string")
+    plain = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def rows_missing_from(

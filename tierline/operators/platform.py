@@ -110,12 +110,11 @@ def user_last_view(users: DataFrame, views: DataFrame) -> DataFrame:
         "user_nickname", "movie_title", "movie_director", "view_date"
     ).distinct()
     per_day = distinct_views.groupBy("user_nickname", "view_date").agg(
-        F.count_distinct(F.struct("movie_title", "movie_director")).alias("movies"),
-        F.count(F.lit(1)).alias("rows"),
+        F.count(F.lit(1)).alias("movies"),
     )
     per_user = per_day.groupBy("user_nickname").agg(
         F.max(F.struct("view_date", "movies")).alias("last"),
-        F.sum("rows").alias("total_views"),
+        F.sum("movies").alias("total_views"),
     )
     return users.select("nickname").join(
         per_user, users["nickname"] == per_user["user_nickname"], "left"

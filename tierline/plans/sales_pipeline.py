@@ -117,7 +117,7 @@ def publish_gold(
     lake: SalesLake, silver_version: int | None = None, run_id: str | None = None,
     step: str = "gold",
 ) -> tuple[int, int]:
-    """Write both gold reports by path and replace both named tables."""
+    """Write both gold reports by path and point both named tables at the newest reports."""
     sv = lake.silver.latest_version() if silver_version is None else silver_version
     silver = lake.silver.read(sv)
     mv = _step(lake.gold_monthly, run_id, step)
@@ -132,8 +132,8 @@ def publish_gold(
         cv = lake.gold_cities.overwrite(
             report, parameters=_params(run_id, step, silver_version=sv, k=lake.top_k)
         )
-    replace_named_table(lake.gold_monthly.read(mv), lake.monthly_table_name, lake.named_location)
-    replace_named_table(lake.gold_cities.read(cv), lake.cities_table_name, lake.named_location)
+    replace_named_table(lake.gold_monthly.read(), lake.monthly_table_name, lake.named_location)
+    replace_named_table(lake.gold_cities.read(), lake.cities_table_name, lake.named_location)
     return mv, cv
 
 
@@ -205,6 +205,9 @@ def propagate_late(
     empty version is recorded and nothing is rewritten. Only a changed batch
     rewrites silver without the earlier copy. All three give the same
     contents, so the step can be repeated.
+
+    Bronze rows of other origin that silver has not processed yet are cleaned
+    along with the batch, for the write records the bronze version as processed.
     """
     done = _step(lake.silver, run_id, "propagate")
     if done is not None:
@@ -212,16 +215,22 @@ def propagate_late(
     bv = lake.bronze.latest_version() if bronze_version is None else bronze_version
     sv = lake.silver.latest_version()
     silver = lake.silver.read(sv)
-    late_clean = clean_sales(lake.bronze.read(bv).filter(F.col("source_system") == label))
-    late_clean = late_clean.select(*silver.columns)
-    params = _params(run_id, "propagate", bronze_version=bv, read_version=sv, label=label)
-    present = silver.filter(F.col("source_system") == label)
-    if present.limit(1).count() == 0:
-        return lake.silver.append(late_clean, operation="APPEND", parameters=params)
+    processed = int(lake.silver.parameters(sv).get("bronze_version", "-1"))
+    params = _params(run_id, "propagate", bronze_version=max(bv, processed), read_version=sv, label=label)
+    added = lake.bronze.read_appended(min(processed, bv), bv)
+    if added is None:
+        # Bronze was rewritten since silver last read it.
+        return lake.silver.overwrite(clean_sales(lake.bronze.read(bv)).select(*silver.columns), parameters=params)
+    is_late = F.col("source_system").eqNullSafe(label)
+    others = clean_sales(added.filter(~is_late)).select(*silver.columns)
+    late_clean = clean_sales(lake.bronze.read(bv).filter(is_late)).select(*silver.columns)
+    present = silver.filter(is_late)
+    if present.isEmpty():
+        return lake.silver.append(others.unionByName(late_clean), operation="APPEND", parameters=params)
     if present.exceptAll(late_clean).isEmpty() and late_clean.exceptAll(present).isEmpty():
-        return lake.silver.append(late_clean.limit(0), operation="APPEND", parameters=params)
-    keep = silver.filter(~F.col("source_system").eqNullSafe(label))
-    return lake.silver.overwrite(keep.unionByName(late_clean), operation="WRITE", parameters=params)
+        return lake.silver.append(others, operation="APPEND", parameters=params)
+    kept = silver.filter(~is_late).unionByName(others)
+    return lake.silver.overwrite(kept.unionByName(late_clean), operation="WRITE", parameters=params)
 
 
 def refresh_gold(lake: SalesLake, run_id: str | None = None) -> tuple[int, int]:

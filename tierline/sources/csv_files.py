@@ -29,6 +29,7 @@ def csv_reader(spark: SparkSession, header: Sequence[str] = SALES_HEADER):
         spark.read.schema(text_schema(header))
         .option("header", True)
         .option("enforceSchema", False)
+        .option("columnPruning", False)  # the header is checked only where all columns are read
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

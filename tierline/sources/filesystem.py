@@ -6,6 +6,8 @@ versioned tables. Row data always goes through Spark's readers and writers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,10 +46,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; fails if the file already exists."""
+    """Create ``path`` holding ``text``; fails if the file already exists.
+
+    The text is written under a hidden name first, so a stop in between leaves
+    no file, or a whole one, under the final name.
+    """
     fs, hpath = file_system(spark, path)
-    out = fs.create(hpath, False)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hidden = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{uuid.uuid4().hex}-{hpath.getName()}")
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    # No option to overwrite is given, so an existing file makes the rename fail.
+    context.rename(hidden, hpath, gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0))

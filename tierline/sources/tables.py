@@ -19,28 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A table stored as one large file with one row group scans in a single task;
-    CPU-heavy parsing after such a scan would leave the other cores idle.
-    Inputs that already split into enough partitions are returned unchanged,
-    so on large inputs this adds no shuffle.
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
-    return df
-
-
-def read_stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Table ``name`` read as a stream of its files (a folder or a single file).
 
-    New files that land in a table folder are picked up as new input.
+    New files that land in a table folder are picked up as new input, all at
+    once unless ``files_per_batch`` limits them.
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         parent, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(parent)

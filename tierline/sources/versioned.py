@@ -2,7 +2,7 @@
 
 A table lives in one folder::
 
-    <table>/data/v<N>-<token>/   rows written by version N (with any partition
+    <table>/data/write=v<N>-<token>/   rows written by version N (with any partition
                                  sub-folders below it); never changed again
     <table>/history/<N>.json     one small JSON entry per committed version
 
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.sources.filesystem import create_text, list_files, read_text
+from tierline.sources.filesystem import create_text, list_files
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -48,9 +48,6 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-# Above this many entries the history is read with one Spark scan.
-_SMALL_HISTORY = 200
-
 _HISTORY_JSON_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -80,12 +77,6 @@ def _entry_to_json(entry: dict) -> str:
     return json.dumps(e, sort_keys=True)
 
 
-def _entry_from_json(text: str) -> dict:
-    e = json.loads(text)
-    e["committed_at"] = _dt.datetime.fromisoformat(e["committed_at"])
-    return e
-
-
 class VersionNotFound(ValueError):
     """Raised when a version that was never committed is requested."""
 
@@ -106,13 +97,10 @@ class VersionedTable:
         """Committed versions, oldest first (metadata only, one entry per version)."""
         if self._cache is not None:
             return list(self._cache)
-        paths = list_files(self.spark, self.history_path, ".json")
-        if len(paths) > _SMALL_HISTORY:
-            # Long histories (e.g. one entry per streaming batch) in one scan.
+        entries = []
+        if list_files(self.spark, self.history_path, ".json"):
             rows = self.spark.read.schema(_HISTORY_JSON_SCHEMA).json(self.history_path).collect()
             entries = [_entry_from_row(r) for r in rows]
-        else:
-            entries = [_entry_from_json(read_text(self.spark, p)) for p in paths]
         self._cache = sorted(entries, key=lambda e: e["version"])
         return list(self._cache)
 
@@ -173,19 +161,16 @@ class VersionedTable:
     def _read_paths(self, paths: list[str], schema: T.StructType, partitioned: bool) -> DataFrame:
         """Rows of the given version folders.
 
-        Unpartitioned folders are read in one scan. Partitioned folders are
-        each their own root for partition discovery, so they are read one by
-        one and unioned; filters on partition columns still prune each scan.
+        All folders are read in one scan. Below the common root a folder's own
+        name counts as one more partition column, which is left out; filters on
+        the table's partition columns prune the scan.
         """
         if not paths:
             return self.spark.createDataFrame([], schema)
-        if not partitioned:
-            return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
-        parts = [self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in paths]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        reader = self.spark.read.schema(schema)
+        if partitioned:
+            reader = reader.option("basePath", self.data_root)
+        return reader.parquet(*paths).select(*schema.fieldNames())
 
     def read_appended(self, after: int, upto: int | None = None) -> DataFrame | None:
         """Rows added by the versions after ``after`` up to ``upto``.
@@ -237,7 +222,7 @@ class VersionedTable:
         partition_by = list(partition_by or [])
         version = prev["version"] + 1 if prev else 0
         base = prev["base_version"] if (append and prev) else version
-        data_path = f"{self.data_root}/v{version}-{uuid.uuid4().hex[:12]}"
+        data_path = f"{self.data_root}/write=v{version}-{uuid.uuid4().hex[:12]}"
 
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -321,10 +306,9 @@ class VersionedTable:
         The name follows later versions written through this object.
         Returns True when the name was created.
         """
-        if name not in self._names:
-            self._names.append(name)
         if self.spark.catalog.tableExists(name):
             return False
+        self._names.append(name)
         self.read().createOrReplaceTempView(name)
         return True
 

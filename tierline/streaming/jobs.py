@@ -66,7 +66,7 @@ def stream_sales_files_to_bronze(
     source_dir: str,
     lake: SalesLake,
     checkpoint: str,
-    files_per_batch: int = 64,
+    files_per_batch: int | None = None,
 ) -> None:
     """Append each line of each new CSV file in ``source_dir`` to bronze, once.
 
@@ -76,12 +76,14 @@ def stream_sales_files_to_bronze(
         spark.readStream.schema(text_schema(SALES_HEADER))
         .option("header", True)
         .option("enforceSchema", False)
+        .option("columnPruning", False)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(source_dir)
     )
+    if files_per_batch:
+        lines = lines.option("maxFilesPerTrigger", files_per_batch)
+    lines = lines.csv(source_dir)
     rows = stamp_lineage(with_file_name(lines), F.current_timestamp(), FIRST_LOAD_LABEL).select(
         *BRONZE_COLUMNS
     )
