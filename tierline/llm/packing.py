@@ -47,12 +47,23 @@ class WordEncoder:
         coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; those that may follow each other are encoded as one text."""
+        joined = [w for w in words if w[0].isspace() and not w[-1].isspace()]
+        alone = [w for w in words if not w[0].isspace() or w[-1].isspace()]
+        self.words.update(zip(alone, self._ids(alone)))
+        coded = self.tokenizer.encode("".join(joined), add_special_tokens=False)
+        ids = np.array(coded.ids, dtype="<u4")
+        starts = np.array([start for start, _ in coded.offsets], dtype=np.int64)
+        cuts = np.searchsorted(starts, np.cumsum([0, *map(len, joined)])).tolist()
+        self.words.update((w, ids[a:b].tobytes()) for w, a, b in zip(joined, cuts, cuts[1:]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED:
             self.words.clear()
         split = [None if any(s in t for s in SEPARATORS) else WORD.findall(t) for t in texts]
         new = list({w for words in split if words for w in words if w not in self.words})
-        self.words.update(zip(new, self._ids(new)))
+        self._learn(new)
         known = self.words.__getitem__
         return [self._ids([t])[0] if w is None else b"".join(map(known, w)) for t, w in zip(texts, split)]
 
