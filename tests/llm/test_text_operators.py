@@ -120,6 +120,20 @@ def test_packing_keeps_every_token_and_leaves_no_gap(odd):
     assert (found.offset == sequences.cumsum() - found.length).all() and sequences.sum().max() <= 128
 
 
+def test_packing_uses_the_ids_of_the_tokenizers_library(spark):
+    from tokenizers import Tokenizer
+
+    definition = tokenizer("byte_bpe_50k.json").decode()
+    library = Tokenizer.from_str(definition)
+    parts = ["a", "the", "T", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\u3000", "'s", "'S", "12", "é", "ß", "漢", "😀", "e\u0301", "--", "<|endoftext|>", "<|"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(500)]
+    found = {r.id: r for r in packing.pieces(docs(spark, texts), definition, capacity=4096).collect()}
+    for k, text in enumerate(texts):
+        ids = [*library.encode(text, add_special_tokens=False).ids, 0]
+        assert (found[k].length, found[k].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
+
+
 def test_packing_plan_is_close_to_the_lower_bound():
     chosen = random.Random(0)
     histogram = Counter(min(2048, int(chosen.lognormvariate(6, 1)) + 1) for _ in range(20_000))

@@ -9,7 +9,7 @@ within its length.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
@@ -25,47 +25,22 @@ from tierline.llm.tables import id_and_text, slices, written
 RANK_BLOCKS = 256
 #: Slots of one planned pattern made by one row.
 SLOT_RUN = 4096
-#: Encoded words remembered by a worker.
-REMEMBERED = 300_000
-#: A word with the white space before it. The tokenizer never joins text across
-#: such a boundary, so words can be encoded once and reused.
-WORD = re.compile(r"\s*\S+|\s+")
-#: White space to Python, ordinary characters to the tokenizer.
-SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-
-
-class WordEncoder:
-    """Token ids of texts by a byte-level BPE tokenizer, as little-endian 32-bit numbers."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; those that may follow each other are encoded as one text."""
-        joined = [w for w in words if w[0].isspace() and not w[-1].isspace()]
-        alone = [w for w in words if not w[0].isspace() or w[-1].isspace()]
-        self.words.update(zip(alone, self._ids(alone)))
-        coded = self.tokenizer.encode("".join(joined), add_special_tokens=False)
-        ids = np.array(coded.ids, dtype="<u4")
-        starts = np.array([start for start, _ in coded.offsets], dtype=np.int64)
-        cuts = np.searchsorted(starts, np.cumsum([0, *map(len, joined)])).tolist()
-        self.words.update((w, ids[a:b].tobytes()) for w, a, b in zip(joined, cuts, cuts[1:]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        split = [None if any(s in t for s in SEPARATORS) else WORD.findall(t) for t in texts]
-        new = list({w for words in split if words for w in words if w not in self.words})
-        self._learn(new)
-        known = self.words.__getitem__
-        return [self._ids([t])[0] if w is None else b"".join(map(known, w)) for t, w in zip(texts, split)]
+#: The tokenizer's split of texts into words, with possessive runs, which never turn back on long texts.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+def byte_ranks(definition: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Tokens as bytes with their ids, and special tokens with theirs, of a byte-level BPE tokenizer.
+
+    Its vocabulary writes printable Latin-1 characters as they are and the other
+    bytes, in order, as the characters from U+0100.
+    """
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(0x100) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+    vocabulary = definition["model"]["vocab"].items()
+    return {bytes(byte[c] for c in token): id_ for token, id_ in vocabulary if token not in special}, special
 
 
 def pieces(
@@ -73,20 +48,25 @@ def pieces(
 ) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens: id, piece, start, length, ids_crc32.
 
-    ``tokenizer_json`` is the tokenizer's definition. Each document ends with
+    ``tokenizer_json`` is the definition of a byte-level BPE tokenizer whose ids
+    follow the order of its merges. For such a tokenizer tiktoken gives the ids
+    that the tokenizers library gives, but much faster. Each document ends with
     ``end_id``. A document that fits stays whole; a longer one is cut so that
     only its first piece may be shorter than ``capacity``.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(byte_ranks(json.loads(tokenizer_json)))
     end = np.array([end_id], dtype="<u4").tobytes()
     names = ["id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        from tiktoken import Encoding
+
+        ranks, special = vocabulary.value
+        encoder = Encoding("packing", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
         for batch in slices(batches, 200):
             rows: list[tuple[int, int, int, int, int]] = []
-            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
-                ids += end
+            for row, text in enumerate(batch.column(1).to_pylist()):
+                ids = encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 stop, start, piece = (total - 1) % capacity + 1, 0, 0
                 while start < total:
