@@ -153,7 +153,8 @@ def fit(stats: DataFrame) -> DataFrame:
     )
     for _ in range(STEPS):
         near = rows.join(estimate, "family").select("family", *x, _distance(x).alias("distance"))
-        cut = near.groupBy("family").agg(F.percentile_approx("distance", BULK).alias("cut"))
+        # Written, so that its small size is known and the rows stay where they are in the join.
+        cut = written(near.groupBy("family").agg(F.percentile_approx("distance", BULK).alias("cut")), "quality-cut")
         bulk = near.join(cut, "family").filter(F.col("distance") <= F.col("cut"))
         moments = bulk.groupBy("family").agg(
             *(F.avg(c).alias(f"mean_{i}") for i, c in enumerate(x)),
