@@ -279,3 +279,29 @@ def test_delete_cascade_leaves_no_orphans(spark):
     assert sorted(r.nickname for r in out["__parent__"].collect()) == ["b", "c"]
     assert sorted(r.user_nickname for r in out["profiles"].collect()) == ["b", "zz"]
     assert sorted(r.user_nickname for r in out["contracts"].collect()) == ["c"]
+
+
+def test_accepted_ratings_have_the_target_type(spark):
+    rows = spark.sql("SELECT 'tx1' imdb_id, 'ann' user_nickname, 't' movie_title, 'd' movie_director, "
+                     "CAST(r AS decimal(3,1)) rating, '' comment, DATE'2024-01-01' rating_date FROM VALUES (9.5), (10.0), (NULL) v(r)")
+    accepted, rejected = integrity.split_by_type(rows, integrity.RATINGS_TARGET)
+    assert accepted.schema["rating"].dataType.simpleString() == "decimal(2,1)"
+    assert sorted(str(r.rating) for r in accepted.collect()) == ["9.5", "None"]
+    assert [(str(r.rating), r.reasons) for r in rejected.collect()] == [("10.0", ["rating:precision"])]
+
+
+def test_codes_are_renamed_only_to_free_ones(spark):
+    plans = spark.createDataFrame([(c,) for c in ("A", "B", "C", "D", "E")], "code string")
+    renames = {"A": "B", "C": "X", "D": "X", "E": "Y", "missing": "Z"}
+    deleted, applied, refused = integrity.code_changes(plans, "code", ["B", "gone"], renames)
+    assert (deleted, applied, refused) == (["B"], {"E": "Y"}, {"A": "B", "C": "X", "D": "X"})
+    after = integrity.change_codes(plans, "code", deleted, applied)
+    assert sorted(r.code for r in after.collect()) == ["A", "C", "D", "Y"]
+    assert integrity.change_codes(plans, "code", [], {}).count() == 5
+
+
+def test_reference_counts_ignore_partly_null_references(spark):
+    movies = spark.createDataFrame([("t", "d"), ("t", "other")], "title string, director string")
+    views = spark.createDataFrame([("t", "d"), ("t", "d"), ("t", None)], "movie_title string, movie_director string")
+    counted = integrity.reference_counts(movies, ["title", "director"], {"views": (views, ["movie_title", "movie_director"])})
+    assert {(r.director, r.views) for r in counted.collect()} == {("d", 2), ("other", 0)}

@@ -55,6 +55,12 @@ CASES = [
     (pj.collection_row_counts_job, profiling.COLLECTION_ROW_COUNTS_SQL),
     (pj.preview_rows_job, profiling.PREVIEW_CUSTOMERS_SQL),
     (pj.column_null_counts_job, profiling.COLUMN_NULL_COUNTS_SQL),
+    (sj.correction_audit_job, sales.CORRECTION_AUDIT_SQL),
+    (pj.platform_typed_load_job, integrity.PLATFORM_TYPED_LOAD_REJECTS_SQL),
+    (pj.restrict_delete_movies_job, integrity.RESTRICT_DELETE_MOVIES_SQL),
+    (pj.cascade_change_plans_job, integrity.CASCADE_CHANGE_PLANS_SQL),
+    (pj.contract_plan_changes_job, platform.CONTRACT_PLAN_CHANGES_SQL),
+    (pj.viewer_retention_job, platform.VIEWER_RETENTION_SQL),
     (pj.ratings_without_views_job, platform.RATINGS_WITHOUT_VIEWS_SQL),
 ]
 

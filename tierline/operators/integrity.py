@@ -142,12 +142,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """Target type of one column: NOT NULL, maximum characters, decimal digits."""
+    """Target of one column: NOT NULL, maximum characters, digits before the decimal point, type."""
 
     name: str
     not_null: bool = False
     max_length: int | None = None
     integer_digits: int | None = None
+    type_name: str | None = None
 
 
 # Target types of the users and ratings tables.
@@ -162,10 +163,46 @@ RATINGS_TARGET = [
     ColumnRule("user_nickname", not_null=True, max_length=50),
     ColumnRule("movie_title", max_length=100),
     ColumnRule("movie_director", max_length=100),
-    ColumnRule("rating", integer_digits=1),
+    ColumnRule("rating", integer_digits=1, type_name="decimal(2,1)"),
     ColumnRule("comment"),
     ColumnRule("rating_date"),
 ]
+# Limits of the other platform tables; columns without a rule always fit.
+PLATFORM_TARGETS: dict[str, list[ColumnRule]] = {
+    "profiles": [
+        ColumnRule("user_nickname", not_null=True, max_length=50),
+        ColumnRule("dni", not_null=True, max_length=20),
+        ColumnRule("first_name", max_length=50),
+        ColumnRule("last_name", max_length=50),
+        ColumnRule("mobile_number", max_length=20),
+    ],
+    "contract_types": [ColumnRule("code", not_null=True, max_length=20), ColumnRule("description", max_length=100)],
+    "contracts": [
+        ColumnRule("user_nickname", not_null=True, max_length=50),
+        ColumnRule("dni", max_length=20),
+        ColumnRule("contract_type", not_null=True, max_length=20),
+        ColumnRule("address", max_length=100),
+        ColumnRule("city", max_length=50),
+        ColumnRule("postal_code", max_length=20),
+        ColumnRule("country", max_length=50),
+        ColumnRule("start_date", not_null=True),
+    ],
+    "movies": [
+        ColumnRule("title", not_null=True, max_length=100),
+        ColumnRule("director", not_null=True, max_length=100),
+        ColumnRule("aspect_ratio", max_length=10),
+        ColumnRule("age_rating", max_length=10),
+        ColumnRule("country", max_length=50),
+        ColumnRule("language", max_length=20),
+        ColumnRule("imdb_link", max_length=255),
+    ],
+    "movie_views": [
+        ColumnRule("user_nickname", not_null=True, max_length=50),
+        ColumnRule("movie_title", not_null=True, max_length=100),
+        ColumnRule("movie_director", not_null=True, max_length=100),
+        ColumnRule("view_date", not_null=True),
+    ],
+}
 
 
 def type_violations(df: DataFrame, rules: Sequence[ColumnRule]) -> Column:
@@ -185,13 +222,21 @@ def type_violations(df: DataFrame, rules: Sequence[ColumnRule]) -> Column:
 
 
 def split_by_type(df: DataFrame, rules: Sequence[ColumnRule]) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with ``reasons``)."""
+    """(accepted rows in their target types, rejected rows as given with ``reasons``)."""
     tagged = df.withColumn("reasons", type_violations(df, rules))
-    accepted = tagged.filter(F.size("reasons") == 0).drop("reasons")
+    typed = {r.name: F.col(r.name).cast(r.type_name) for r in rules if r.type_name}
+    accepted = tagged.filter(F.size("reasons") == 0).drop("reasons").withColumns(typed)
     rejected = tagged.filter(F.size("reasons") > 0)
     return accepted, rejected
 
 
+def rejected_keys(rejected: Mapping[str, DataFrame], keys=PRIMARY_KEYS) -> DataFrame:
+    """Table, primary key and reasons of every rejected row."""
+    return _union(
+        [df.select(F.lit(t).alias("table_name"), _key_text(keys[t]).alias("key"), "reasons") for t, df in rejected.items()]
+    )
+
+
 # ------------------------------------------------------------ parent changes
 
 
@@ -212,6 +257,44 @@ def referencing_rows(
     return _union(parts)
 
 
+def reference_counts(
+    parents: DataFrame, keys: Sequence[str], children: Mapping[str, tuple[DataFrame, Sequence[str]]]
+) -> DataFrame:
+    """``parents`` with a count per child table: its rows that reference the parent's key.
+
+    ``children`` maps the new column to a child table and its referencing
+    columns, in the order of ``keys``. A reference with a NULL part points nowhere.
+    """
+    for name, (child, columns) in children.items():
+        held = child.select(*[F.col(c).alias(k) for c, k in zip(columns, keys)]).dropna()
+        counted = held.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+        parents = parents.join(counted, list(keys), "left").fillna(0, [name])
+    return parents
+
+
+def code_changes(
+    parent: DataFrame, column: str, deleted: Sequence[str], renames: Mapping[str, str]
+) -> tuple[list[str], dict[str, str], dict[str, str]]:
+    """(codes to delete, renames to apply, renames refused) for the codes that ``parent`` holds.
+
+    A rename is refused if its new code is taken, by a row of ``parent`` or by
+    another rename. A code that is deleted is not renamed.
+    """
+    asked = [*deleted, *renames, *renames.values()]
+    held = {r[0] for r in parent.filter(F.col(column).isin(asked)).select(column).distinct().collect()}
+    wanted = {old: new for old, new in renames.items() if old in held and old not in deleted}
+    new_codes = list(renames.values())
+    refused = {old: new for old, new in wanted.items() if new in held or new_codes.count(new) > 1}
+    return [c for c in deleted if c in held], {o: n for o, n in wanted.items() if o not in refused}, refused
+
+
+def change_codes(df: DataFrame, column: str, deleted: Sequence[str], renames: Mapping[str, str]) -> DataFrame:
+    """``df`` without rows that hold a deleted code, and with renamed codes rewritten."""
+    code = F.col(column)
+    kept = df.filter(code.isNull() | ~code.isin(list(deleted)))
+    return kept.replace(dict(renames), subset=[column]) if renames else kept
+
+
 def unreferenced(changed: DataFrame, blockers: DataFrame) -> DataFrame:
     """Keys of ``changed`` that no blocking row references."""
     blocked = blockers.select(F.col("user_nickname").alias("nickname"))
@@ -369,3 +452,25 @@ WHERE user_nickname IN (SELECT nickname FROM d) GROUP BY user_nickname
 UNION ALL
 SELECT 'ratings' AS table_name, user_nickname, count(*) AS rows FROM ratings
 WHERE user_nickname IN (SELECT nickname FROM d) GROUP BY user_nickname"""
+
+PLATFORM_TYPED_LOAD_REJECTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, [{', '.join(f'CAST({c} AS VARCHAR)' for c in PRIMARY_KEYS[t])}] AS key, "
+    f"{_reasons_sql(rules)} AS reasons FROM {t} WHERE len({_reasons_sql(rules)}) > 0"
+    for t, rules in PLATFORM_TARGETS.items()
+)
+
+RESTRICT_DELETE_MOVIES_SQL = """
+SELECT *, view_rows = 0 AND rating_rows = 0 AS deleted FROM (
+  SELECT title, director,
+    (SELECT count(*) FROM movie_views v WHERE v.movie_title = m.title AND v.movie_director = m.director) AS view_rows,
+    (SELECT count(*) FROM ratings r WHERE r.movie_title = m.title AND r.movie_director = m.director) AS rating_rows
+  FROM movies m WHERE release_year < 1960)"""
+
+CASCADE_CHANGE_PLANS_SQL = """
+SELECT user_nickname, dni,
+  CASE WHEN contract_type = 'PLAN-B' AND EXISTS (SELECT 1 FROM contract_types WHERE code = 'PLAN-B')
+        AND NOT EXISTS (SELECT 1 FROM contract_types WHERE code = 'PLAN-BASIC')
+       THEN 'PLAN-BASIC' ELSE contract_type END AS contract_type,
+  address, city, postal_code, country, start_date, end_date
+FROM contracts
+WHERE contract_type <> 'PLAN-S' OR NOT EXISTS (SELECT 1 FROM contract_types WHERE code = 'PLAN-S')"""

@@ -308,6 +308,49 @@ def overlapping_contracts(contracts: DataFrame) -> DataFrame:
     )
 
 
+def contract_plan_changes(contracts: DataFrame) -> DataFrame:
+    """A user's distinct contracts in order of time, each with the plan before it and the days between.
+
+    Contracts that end before they start are left out; one without an end is
+    open, and nothing after it leaves a gap.
+    """
+    terms = (
+        contracts.select("user_nickname", "contract_type", "start_date", "end_date")
+        .filter(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+        .distinct()
+    )
+    ordered = Window.partitionBy("user_nickname").orderBy("start_date", F.col("end_date").asc_nulls_last(), "contract_type")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    until = F.max(F.coalesce("end_date", F.lit("9999-12-31").cast("date"))).over(earlier)
+    return (
+        terms.withColumn("seq", F.row_number().over(ordered))
+        .withColumn("previous_type", F.lag("contract_type").over(ordered))
+        .withColumn("gap_days", F.when(F.col("seq") > 1, F.greatest(F.lit(0), F.date_diff("start_date", until) - 1)))
+        .withColumn("switched", F.col("contract_type") != F.col("previous_type"))
+        .select("user_nickname", "seq", "contract_type", "start_date", "end_date", "previous_type", "switched", "gap_days")
+    )
+
+
+def viewer_retention(users: DataFrame, views: DataFrame) -> DataFrame:
+    """Viewers among the users who registered in a month, for that month and each later one.
+
+    Views are reduced to one row per user and month before they meet the users.
+    """
+    cohorts = users.select(F.col("nickname").alias("user_nickname"), F.trunc("registration_date", "month").alias("cohort_month")).dropna()
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = views.select("user_nickname", F.trunc("view_date", "month").alias("month")).dropna().distinct()
+    months_after = F.months_between("month", "cohort_month").cast("int")
+    return (
+        active.join(cohorts, "user_nickname")
+        .filter(F.col("month") >= F.col("cohort_month"))
+        .groupBy("cohort_month", months_after.alias("months_after"))
+        .agg(F.count(F.lit(1)).alias("viewers"))
+        .join(sizes, "cohort_month")
+        .select("cohort_month", "months_after", "cohort_users", "viewers", (F.col("viewers") / F.col("cohort_users")).alias("retention"))
+    )
+
+
+
 # --------------------------------------------------------------------------
 # Expected results as DuckDB SQL over the given tables; the tests compare the reports with them.
 
@@ -413,3 +456,28 @@ SELECT nickname, password,
        CASE WHEN email <> lower(trim(email, ' ')) THEN lower(trim(email, ' ')) ELSE email END AS email,
        coalesce(registration_date, DATE '2022-01-01') AS registration_date
 FROM users"""
+
+CONTRACT_PLAN_CHANGES_SQL = """
+WITH terms AS (
+  SELECT DISTINCT user_nickname, contract_type, start_date, end_date FROM contracts
+  WHERE end_date IS NULL OR end_date >= start_date),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_nickname ORDER BY start_date, end_date NULLS LAST, contract_type)::INT AS seq
+  FROM terms)
+SELECT n.user_nickname, n.seq, n.contract_type, n.start_date, n.end_date, p.contract_type AS previous_type,
+  n.contract_type <> p.contract_type AS switched,
+  CASE WHEN n.seq = 1 THEN NULL
+       WHEN EXISTS (SELECT 1 FROM numbered e WHERE e.user_nickname = n.user_nickname AND e.seq < n.seq AND e.end_date IS NULL) THEN 0
+       ELSE greatest(0, n.start_date - 1 - (SELECT max(e.end_date) FROM numbered e WHERE e.user_nickname = n.user_nickname AND e.seq < n.seq))
+  END::INT AS gap_days
+FROM numbered n LEFT JOIN numbered p ON p.user_nickname = n.user_nickname AND p.seq = n.seq - 1"""
+
+VIEWER_RETENTION_SQL = """
+WITH cohorts AS (SELECT nickname, date_trunc('month', registration_date)::DATE AS cohort_month FROM users WHERE registration_date IS NOT NULL)
+SELECT *, viewers / cohort_users AS retention FROM (
+  SELECT cohort_month, date_diff('month', cohort_month, view_date)::INT AS months_after,
+    (SELECT count(*) FROM cohorts s WHERE s.cohort_month = c.cohort_month) AS cohort_users,
+    count(DISTINCT nickname) AS viewers
+  FROM cohorts c JOIN movie_views ON user_nickname = nickname
+  WHERE view_date >= cohort_month
+  GROUP BY cohort_month, months_after)"""

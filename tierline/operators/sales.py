@@ -56,6 +56,28 @@ def clean_sales(bronze: DataFrame) -> DataFrame:
     return derive_sales_columns(kept).select(*bronze.columns, *DERIVED_COLUMNS)
 
 
+def correction_audit(late: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every late line with what the correction does to it, and why.
+
+    Lines of orders that ``raw`` knows are skipped; of the others, silver drops
+    incomplete and header lines.
+    """
+    asked = late.select("order_id").dropna().distinct()
+    known = raw.select("order_id").join(asked, "order_id", "left_semi").distinct().withColumn("known", F.lit(True))
+    incomplete = F.greatest(*[F.col(c).isNull() for c in SALES_COLUMNS])
+    reason = (
+        F.when(F.col("known"), F.lit("known order"))
+        .when(incomplete, F.lit("incomplete"))
+        .when(F.col("product") == "Product", F.lit("header"))
+    )
+    status = F.when(F.col("known"), F.lit("skipped")).when(F.col("reason").isNotNull(), F.lit("dropped"))
+    return (
+        late.join(known, "order_id", "left")
+        .withColumn("reason", reason)
+        .select(*late.columns, F.coalesce(status, F.lit("inserted")).alias("status"), "reason")
+    )
+
+
 def rejected_lines(bronze: DataFrame) -> DataFrame:
     """Bronze lines that silver drops or cannot fully parse, with the reasons."""
     incomplete = F.greatest(*[F.col(c).isNull() for c in SALES_COLUMNS])
@@ -375,3 +397,14 @@ r AS (
   FROM tagged)
 SELECT order_id, product, quantity_ordered, price_each, order_date, purchase_address, source_file, reasons
 FROM r WHERE len(reasons) > 0"""
+
+CORRECTION_AUDIT_SQL = """
+SELECT order_id, product, quantity_ordered, price_each, order_date, purchase_address,
+  CASE WHEN reason IS NULL THEN 'inserted' WHEN reason = 'known order' THEN 'skipped' ELSE 'dropped' END AS status, reason
+FROM (
+  SELECT *, CASE
+    WHEN EXISTS (SELECT 1 FROM sales_raw r WHERE r.order_id = l.order_id) THEN 'known order'
+    WHEN order_id IS NULL OR product IS NULL OR quantity_ordered IS NULL OR price_each IS NULL
+      OR order_date IS NULL OR purchase_address IS NULL THEN 'incomplete'
+    WHEN product = 'Product' THEN 'header' END AS reason
+  FROM late_sales l)"""

@@ -232,6 +232,53 @@ def ratings_typed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("imdb_id", "user_nickname", "rating", "reasons")
 
 
+def platform_typed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load profiles, plans, contracts, movies and views into typed tables; returns the rejected rows' keys."""
+    return integrity.rejected_keys(
+        {n: _typed_load(spark, _t(spark, data_dir, n), rules, n) for n, rules in integrity.PLATFORM_TARGETS.items()}
+    )
+
+
+def restrict_delete_movies_job(spark: SparkSession, data_dir: str, before_year: int = 1960) -> DataFrame:
+    """Delete old movies that no view or rating references; tells for each whether and why not."""
+    root = new_run_dir(spark, "restrict_delete_movies")
+    stored = VersionedTable(spark, f"{root}/movies")
+    stored.overwrite(_t(spark, data_dir, "movies"), operation="WRITE")
+    movies, keys, reference = stored.read(), ["title", "director"], ["movie_title", "movie_director"]
+    children = {"view_rows": "movie_views", "rating_rows": "ratings"}
+    old = movies.filter(F.col("release_year") < before_year).select(*keys)
+    counted = integrity.reference_counts(old, keys, {c: (_t(spark, data_dir, n), reference) for c, n in children.items()})
+    free = (F.col("view_rows") == 0) & (F.col("rating_rows") == 0)
+    counted.withColumn("deleted", free).write.parquet(f"{root}/report")
+    report = spark.read.parquet(f"{root}/report")
+    stored.overwrite(movies.join(report.filter("deleted"), keys, "left_anti").select(*movies.columns), operation="DELETE")
+    return report
+
+
+def cascade_change_plans_job(
+    spark: SparkSession, data_dir: str, deleted: tuple[str, ...] = ("PLAN-S",), renames: tuple[tuple[str, str], ...] = (("PLAN-B", "PLAN-BASIC"),)
+) -> DataFrame:
+    """Withdraw and rename plans, in their contracts too; returns the contracts afterwards."""
+    root = new_run_dir(spark, "cascade_change_plans")
+    gone, applied, refused = integrity.code_changes(_t(spark, data_dir, "contract_types"), "code", deleted, dict(renames))
+    spark.createDataFrame(list(refused.items()), "old string, new string").write.parquet(f"{root}/refused_renames")
+    for name, column in (("contract_types", "code"), ("contracts", "contract_type")):
+        stored = VersionedTable(spark, f"{root}/{name}")
+        stored.overwrite(_t(spark, data_dir, name), operation="WRITE")
+        stored.overwrite(integrity.change_codes(stored.read(), column, gone, applied), operation="UPDATE")
+    return stored.read()
+
+
+def contract_plan_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's plans in order of time, with gaps and switches."""
+    return platform.contract_plan_changes(_t(spark, data_dir, "contracts"))
+
+
+def viewer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new users who still watch movies in later months."""
+    return platform.viewer_retention(_t(spark, data_dir, "users"), _t(spark, data_dir, "movie_views"))
+
+
 def _users_without_registration(users: DataFrame) -> DataFrame:
     return users.filter(F.col("registration_date").isNull()).select("nickname")
 

@@ -223,6 +223,11 @@ def rejected_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(v)
 
 
+def correction_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the late-sales correction does to each late line, and why."""
+    return ops.correction_audit(read_table(spark, data_dir, "late_sales"), read_table(spark, data_dir, "sales_raw"))
+
+
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines that occur more than once, with their number of copies."""
     return ops.repeated_lines(_raw(spark, data_dir))
