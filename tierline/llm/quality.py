@@ -31,6 +31,8 @@ BULK, STEPS, LEAST_GROUP = 0.75, 3, 50
 CHI2_MEDIAN, MOST_DISTANCE = 4.351, 50.0
 #: Words at which a text's distance counts half; short texts have noisy statistics.
 HALF_WEIGHT = 50
+#: Groups whose values (some 200 bytes each) are sent to every task; more are joined by a shuffle.
+MOST_SENT = 100_000
 
 
 def _let(value: Column, body) -> Column:
@@ -133,6 +135,11 @@ def _factored(moments: DataFrame, keep: list[str]) -> DataFrame:
     return moments.select(*keep, *(f"l_{i}_{j}" for i in range(len(VECTOR)) for j in range(i + 1)))
 
 
+def _sent(groups: DataFrame) -> DataFrame:
+    """Written values per group, to be sent to the rows, so that a large group's rows stay spread."""
+    return F.broadcast(groups) if groups.count() <= MOST_SENT else groups
+
+
 def fit(stats: DataFrame) -> DataFrame:
     """Estimates per ``family`` from rows of ``families`` and ``stats``: mean, covariance factor, scale."""
     size = len(VECTOR)
@@ -152,17 +159,16 @@ def fit(stats: DataFrame) -> DataFrame:
         "quality-estimate",
     )
     for _ in range(STEPS):
-        near = rows.join(estimate, "family").select("family", *x, _distance(x).alias("distance"))
-        # Written, so that its small size is known and the rows stay where they are in the join.
+        near = rows.join(_sent(estimate), "family").select("family", *x, _distance(x).alias("distance"))
         cut = written(near.groupBy("family").agg(F.percentile_approx("distance", BULK).alias("cut")), "quality-cut")
-        bulk = near.join(cut, "family").filter(F.col("distance") <= F.col("cut"))
+        bulk = near.join(_sent(cut), "family").filter(F.col("distance") <= F.col("cut"))
         moments = bulk.groupBy("family").agg(
             *(F.avg(c).alias(f"mean_{i}") for i, c in enumerate(x)),
             *(F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i in range(size) for j in range(i + 1)),
         )
         estimate = written(_factored(moments, ["family", *(f"mean_{i}" for i in range(size))]), "quality-estimate")
     # The bulk's covariance is too small for the whole group; medians tell by how much.
-    scale = rows.join(estimate, "family").groupBy("family").agg(
+    scale = rows.join(_sent(estimate), "family").groupBy("family").agg(
         F.greatest(F.lit(1.0), F.percentile_approx(_distance(x), 0.5) / CHI2_MEDIAN).alias("scale")
     )
     return written(estimate.join(scale, "family"), "quality-estimate")
@@ -174,7 +180,8 @@ def judged(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     A text is held against its language and source, or against its language if
     the two together have too few texts for an estimate.
     """
-    own, wider = (estimates.select(*(F.col(c).alias(f"{c}_{k}") for c in estimates.columns)) for k in ("own", "wider"))
+    sent = _sent(estimates)
+    own, wider = (sent.select(*(F.col(c).alias(f"{c}_{k}") for c in estimates.columns)) for k in ("own", "wider"))
     both = rows.join(own, F.col("families")[0] == F.col("family_own"), "left").join(
         wider, F.col("families")[1] == F.col("family_wider"), "left"
     )
