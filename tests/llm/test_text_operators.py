@@ -243,6 +243,15 @@ def test_leaks_with_exchanged_slots(spark):
     assert decontamination.leaks(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_within_sentences(spark):
+    items = ["What is the capital of the country north of Spain?", "What is 12 + 15 + 7 + 3 + 48 + 9 + 2 + 30?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{before}{item} {prose(4)}" for item in items for before in ("Question: ", "they asked ", "It rained. ")]
+    others = [f"Question: {items[0].replace('What', 'Where')}", f"Question: {items[1].replace('48', '49')}", "1 2 3 4 5 6 7 8 9 10 11 12"]
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.changed) for r in decontamination.leaks(docs(spark, texts + others), benchmark).collect()}
+    assert found == {(k, k // 3, (1, 2, 2)[k % 3], 10, False) for k in range(6)}
+
+
 @pytest.mark.parametrize("budget, history", [(2048, 256), (60, 15), (10, 0)])
 def test_chat_windows_read_back_whole(spark, budget, history):
     # Made-up turns; some texts look like marks of the template.

@@ -2,7 +2,9 @@
 
 Texts and benchmark items are brought to templates: numbers, units and names
 become typed placeholders. Windows of template words are joined by hash, and
-windows that follow each other at one distance form a passage. Where a passage
+windows that follow each other at one distance form a passage. Windows with few
+ordinary words would match any row of numbers or names, so their hash is that of
+the exact words. Where a passage
 has placeholders, the words behind them are compared: each word of the item must
 stand for one and the same word of the text throughout, else the passage only
 looks alike.
@@ -42,16 +44,19 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered(kept), BLANKS), "")
 
 
-def template_words(text: Column) -> Column:
-    """Words in lower case with placeholders for numbers, units after them, and names.
+def template(text: Column) -> Column:
+    """``text`` in lower case with placeholders for numbers, units after them, and names.
 
     A name is a capitalised word within a sentence.
     """
     named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{L}*", NAME)
     kept = F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}{NAME}\x20\x09-\x0D]+", "")
     numbered = F.regexp_replace(lowered(kept), r"\p{N}+", NUMBER)
-    units = F.regexp_replace(numbered, rf"(?<={NUMBER} ?)(?:{'|'.join(UNITS)})(?!\p{{L}})", UNIT)
-    return F.array_remove(F.split(units, BLANKS), "")
+    return F.regexp_replace(numbered, rf"(?<={NUMBER} ?)(?:{'|'.join(UNITS)})(?!\p{{L}})", UNIT)
+
+
+def template_words(text: Column) -> Column:
+    return F.array_remove(F.split(template(text), BLANKS), "")
 
 
 def is_slot(word: Column) -> Column:
@@ -63,22 +68,64 @@ def _starts(words: Column) -> Column:
     return F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - WINDOW + 1)).otherwise(F.array().cast("array<int>"))
 
 
+def _few_plain(window: Column) -> Column:
+    """Whether a window has too few ordinary words to be matched by its template."""
+    return F.array_join(window, " ").rlike(rf"^(?:[^{NUMBER}{UNIT}{NAME}]*+[{NUMBER}{UNIT}{NAME}][^ ]*+){{{WINDOW - LEAST_PLAIN + 1}}}")
+
+
 def item_windows(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
-    """(hash, item, item_at, needed): windows of all items with enough ordinary words."""
-    words = F.col("words")
+    """(hash, item, item_at, needed, exact, named): windows of all items.
+
+    ``exact`` windows are hashed by their exact words. An item's first word is
+    capitalised as any sentence's, but looks like a name where a text goes on
+    with it after a comma or colon; its window has both forms, the latter ``named``.
+    """
+    text = F.ltrim(F.coalesce(F.col(text_col), F.lit("")))
+    within = F.concat(F.lit("a "), F.upper(F.substring(text, 1, 1)), F.substring(text, F.lit(2), F.length(text)))
+    as_name = F.slice(template_words(within), F.lit(2), F.greatest(F.lit(0), F.size(template_words(within)) - 1))
+    forms = benchmark.select(
+        F.col(item_col).alias("item"), plain_words(text).alias("exact_words"),
+        F.explode(F.array(
+            F.struct(F.lit(False).alias("named"), template_words(text).alias("words")),
+            F.struct(F.lit(True).alias("named"), as_name.alias("words")),
+        )).alias("form"),
+    ).select("item", "exact_words", "form.*")
+    windows = (
+        forms.select("*", F.explode(_starts(F.col("words"))).alias("item_at"))
+        .filter(~F.col("named") | (F.col("item_at") == 1))
+        .withColumn("exact", _few_plain(F.slice("words", F.col("item_at"), WINDOW)))
+    )
+    hashed = F.when(F.col("exact"), F.xxhash64(F.slice("exact_words", F.col("item_at"), WINDOW))).otherwise(
+        F.xxhash64(F.slice("words", F.col("item_at"), WINDOW))
+    )
     return (
-        benchmark.select(F.col(item_col).alias("item"), template_words(F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
-        .select("item", "words", F.explode(_starts(words)).alias("item_at"))
-        .withColumn("window", F.slice(words, F.col("item_at"), WINDOW))
-        .filter(F.size(F.filter("window", lambda w: ~is_slot(w))) >= LEAST_PLAIN)
-        .select(
-            F.xxhash64("window").alias("hash"), "item", "item_at",
-            F.least(F.size(words), F.lit(PASSAGE)).alias("needed"),
-        )
-        .distinct()
+        windows.select(hashed.alias("hash"), "item", "item_at", F.least(F.size("words"), F.lit(PASSAGE)).alias("needed"), "exact", "named")
+        .groupBy("hash", "item", "item_at", "needed", "exact").agg(F.min("named").alias("named"))
     )
 
 
+def text_hashes(texts: DataFrame, exact: bool) -> DataFrame:
+    """(id, at, hash) of every window; with ``exact``, windows with few ordinary words are hashed by their exact words."""
+    words = F.col("words")
+    by_template = F.transform(_starts(words), lambda at: F.xxhash64(F.slice(words, at, WINDOW)))
+    split = texts.select("id", "text", template_words(F.col("text")).alias("words"))
+    if not exact:
+        return split.select("id", F.posexplode(by_template).alias("at", "hash"))
+
+    def of_either(both: Column) -> Column:
+        def of_window(at: Column) -> Column:
+            window = F.slice(both["words"], at, WINDOW)
+            return F.when(_few_plain(window), F.xxhash64(F.slice(both["exact"], at, WINDOW))).otherwise(F.xxhash64(window))
+
+        return F.transform(_starts(both["words"]), of_window)
+
+    # Most texts have no such window, which a look at the whole text tells. The array binds the words once per text.
+    plain, slot = rf"(?: [^ {NUMBER}{UNIT}{NAME}]++(?= ))", rf" [^ {NUMBER}{UNIT}{NAME}]*+[{NUMBER}{UNIT}{NAME}][^ ]*+"
+    some = F.concat(F.lit(" "), F.array_join(words, " ")).rlike(f"{slot}(?:{plain}{{0,{LEAST_PLAIN - 1}}}+{slot}){{{WINDOW - LEAST_PLAIN}}}")
+    both = F.array(F.struct(words.alias("words"), plain_words(F.col("text")).alias("exact")))
+    return split.select("id", F.posexplode(F.when(some, F.transform(both, of_either)[0]).otherwise(by_template)).alias("at", "hash"))
+
+
 def _consistent(pairs: Column) -> Column:
     """Whether no item word stands for two different words of the text."""
     return F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))) == F.size(F.array_distinct(pairs))
@@ -101,37 +148,39 @@ def leaks(
     windows = written(item_windows(benchmark, item_col, item_text_col), "benchmark-windows")
     sent = F.broadcast(windows) if windows.count() <= MOST_SENT else windows
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = F.col("words")
-    hashes = F.transform(_starts(words), lambda at: F.xxhash64(F.slice(words, at, WINDOW)))
     passages = written(
-        texts.select("id", template_words(F.col("text")).alias("words"))
-        .select("id", F.posexplode(hashes).alias("at", "hash"))
-        .join(sent, "hash")
+        text_hashes(texts, exact=not windows.filter("exact").isEmpty())
+        .join(sent.drop("exact"), "hash")
         .groupBy("id", "item", (F.col("at") + 1 - F.col("item_at")).alias("shift"))
-        .agg(F.min("item_at").alias("first"), (F.max("item_at") + WINDOW - F.min("item_at")).alias("n_words"), F.max("needed").alias("needed"))
-        .filter(F.col("n_words") >= F.col("needed"))
-        .drop("needed"),
+        .agg(
+            F.min("item_at").alias("first"), (F.max("item_at") + WINDOW - F.min("item_at")).alias("n_words"),
+            F.max("needed").alias("needed"), F.max("named").alias("named"),
+        )
+        .filter(F.col("n_words") >= F.col("needed")),
         "benchmark-passages",
     )
     items = benchmark.select(F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("item_text")).select(
         "item", plain_words(F.col("item_text")).alias("item_words"), template_words(F.col("item_text")).alias("item_template")
     )
     # Only passages with placeholders need the words of their texts again.
-    span = [F.col("first"), F.col("n_words")]
-    slotted = passages.join(items, "item").withColumn("slots", F.transform(F.slice("item_template", *span), is_slot))
-    filled = F.exists("slots", lambda s: s)
+    slotted = passages.join(items, "item").withColumn("slots", F.transform(F.slice("item_template", F.col("first"), F.col("n_words")), is_slot))
+    filled = F.col("named") | F.exists("slots", lambda s: s)
     plain = slotted.filter(~filled).withColumn("changed", F.lit(False))
-    pairs = F.filter(
-        F.arrays_zip(
-            F.col("slots").alias("slot"),
-            F.slice("item_words", *span).alias("item"),
-            F.slice(plain_words(F.col("text")), F.col("first") + F.col("shift"), F.col("n_words")).alias("text"),
-        ),
-        lambda p: p["slot"],
+    pairs = F.arrays_zip(
+        F.col("slots").alias("slot"),
+        F.slice("item_words", F.col("first"), F.col("n_words")).alias("item"),
+        F.slice(plain_words(F.col("text")), F.col("first") + F.col("shift"), F.col("n_words")).alias("text"),
     )
+    # A first word that only looks like a name must be the item's own, else the passage starts after it.
+    other = (F.col("named") & (F.col("pairs")[0]["item"] != F.col("pairs")[0]["text"])).cast("int")
     checked = (
         texts.join(slotted.filter(filled), "id")
         .withColumn("pairs", pairs)
+        .withColumn("other", other)
+        .withColumn("first", F.col("first") + F.col("other"))
+        .withColumn("n_words", F.col("n_words") - F.col("other"))
+        .filter(F.col("n_words") >= F.col("needed"))
+        .withColumn("pairs", F.filter("pairs", lambda p: p["slot"]))
         .filter(_consistent(F.col("pairs")))
         .withColumn("changed", F.exists("pairs", lambda p: p["item"] != p["text"]))
     )
