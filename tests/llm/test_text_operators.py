@@ -181,6 +181,14 @@ def test_quality_rejects_short_repetitive_and_odd_texts(spark, odd):
     assert {k: r.n_words for k, r in plain.items()} == {k: len((t or "").encode().split()) for k, t in enumerate(texts[:-1])}
 
 
+def test_quality_rejects_texts_with_some_bars_between_words(spark):
+    made = [prose(k, 80) for k in range(120)]
+    barred = [" ".join(w + " |" * (i % 80 < bars) for i, w in enumerate(prose(500 + bars, 80).split())) for bars in range(0, 80, 2)]
+    found = by_id(quality.quality_verdicts(docs(spark, made + barred).selectExpr("*", "'en' AS lang", "IF(doc_id < 120, 'web', 'new') AS source")))
+    far = [r for k, r in found.items() if k >= 120 and 31 < r.distance < 50]
+    assert far and not any(r.kept for r in far) and all(found[k].kept for k in range(120))
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "etaoinsh", "bb": "zqxjkvwy", "cc": "éèàùçêôî"}
 

@@ -27,8 +27,8 @@ VECTOR = {"length": 0.08, "symbols": 0.06, "lines": 0.1, "repeats": 0.1, "others
 #: Share of a group that forms its bulk, concentration steps, and rows from which a group is judged.
 BULK, STEPS, LEAST_GROUP = 0.75, 3, 50
 #: Median of the chi-square distribution with five degrees of freedom, and the squared distance that
-#: rejects a text (a normal vector exceeds it about once in 10^9).
-CHI2_MEDIAN, MOST_DISTANCE = 4.351, 50.0
+#: rejects a text: the quantile that a normal vector exceeds once in 100,000.
+CHI2_MEDIAN, MOST_DISTANCE = 4.351, 30.856
 #: Words at which a text's distance counts half; short texts have noisy statistics.
 HALF_WEIGHT = 50
 #: Groups whose values (some 200 bytes each) are sent to every task; more are joined by a shuffle.
