@@ -189,6 +189,12 @@ def test_quality_rejects_texts_with_some_bars_between_words(spark):
     assert far and not any(r.kept for r in far) and all(found[k].kept for k in range(120))
 
 
+def test_quality_rejects_outliers_of_rare_languages(spark):
+    made = [prose(k, 80) for k in range(80)] + ["$$$ ".join(prose(500, 80).split())]
+    found = by_id(quality.quality_verdicts(docs(spark, made).selectExpr("*", "IF(doc_id < 70, 'en', 'rare') AS lang", "'web' AS source")))
+    assert [k for k, r in found.items() if not r.kept] == [80]
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "etaoinsh", "bb": "zqxjkvwy", "cc": "éèàùçêôî"}
 

@@ -99,9 +99,9 @@ def base_failed(stats: Column) -> Column:
 
 
 def group_keys(lang_col: str, source_col: str) -> Column:
-    """Numbers of a text's language and source, and of its language; NULL is a value of its own."""
+    """Numbers of a text's language and source, of its language, and of all texts; NULL is a value of its own."""
     lang, source = ([F.col(c).isNull(), F.col(c)] for c in (lang_col, source_col))
-    return F.array(F.xxhash64(*lang, *source), F.xxhash64(*lang))
+    return F.array(F.xxhash64(*lang, *source), F.xxhash64(*lang), F.lit(0).cast("long"))
 
 
 def vector(stats: Column) -> list[Column]:
@@ -177,15 +177,15 @@ def fit(stats: DataFrame) -> DataFrame:
 def judged(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """``rows`` (with ``families`` and ``stats``) and their ``base_failed``, ``distance`` and ``kept``.
 
-    A text is held against its language and source, or against its language if
-    the two together have too few texts for an estimate.
+    A text is held against its language and source, against its language if the
+    two together have too few texts for an estimate, or else against all texts.
     """
     sent = _sent(estimates)
-    own, wider = (sent.select(*(F.col(c).alias(f"{c}_{k}") for c in estimates.columns)) for k in ("own", "wider"))
-    both = rows.join(own, F.col("families")[0] == F.col("family_own"), "left").join(
-        wider, F.col("families")[1] == F.col("family_wider"), "left"
-    )
-    found = both.select(*rows.columns, *(F.coalesce(f"{c}_own", f"{c}_wider").alias(c) for c in estimates.columns))
+    levels, joined = range(3), rows
+    for k in levels:
+        level = sent.select(*(F.col(c).alias(f"{c}_of_{k}") for c in estimates.columns))
+        joined = joined.join(level, F.col("families")[k] == F.col(f"family_of_{k}"), "left")
+    found = joined.select(*rows.columns, *(F.coalesce(*(f"{c}_of_{k}" for k in levels)).alias(c) for c in estimates.columns))
     failed, words = base_failed(F.col("stats")), F.col("stats.n_words")
     weighed = _distance(vector(F.col("stats"))) / F.col("scale") * words / (words + HALF_WEIGHT)
     return (
@@ -205,7 +205,8 @@ def quality_verdicts(
     do) or more than 20 % of them in repeated five-word windows. Others are kept
     unless they are outliers of their language and source; NULL is a language or
     source like any other. Sources with under 50 texts in a language are held
-    against the whole language, and languages with under 50 have no outliers.
+    against the whole language, and languages with under 50 against all texts;
+    only tables with under 50 texts have no outliers.
     Repeated rows and NULL ids are kept, other columns ignored, and an empty
     table gives an empty result.
     """
