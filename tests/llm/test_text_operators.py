@@ -292,6 +292,19 @@ def test_licenses(spark):
     assert sorted(found) == [(0, "GPL-3.0"), (1, "GPL-3.0"), (2, "CC-BY-NC-4.0")]
 
 
+def found_licenses(text):
+    notices = [(name, licenses.WORD.findall(notice.lower())) for name, notice in licenses.NOTICES]
+    return [(name, first, last) for name, _, first, last in licenses.found_notices(text, notices, 0.8)]
+
+
+def test_repeated_license_notices_are_all_found():
+    notice = "Released under the MIT License. "
+    assert found_licenses(f"foo bar baz {notice * 2}foo bar") == [("MIT", 3, 7), ("MIT", 8, 12)]
+    assert len(found_licenses(f"foo {notice * 5} bar {notice}")) == 6
+    header = dict(licenses.NOTICES)["BSD"]
+    assert [name for name, *_ in found_licenses(f"foo {header}. {header} bar")] == ["BSD", "BSD"]
+
+
 def test_empty_tables_give_empty_results(spark, odd):
     none = odd[0].limit(0)
     model = tokenizer("piece_bpe_32k.model")

@@ -1,6 +1,8 @@
 """License notices found in texts by patience alignment with known wordings.
 
-Only regions around a notice's longer words are aligned. An alignment anchors
+Only places around a notice's longer words are aligned: first windows of about
+the notice's length, then what is left of wider regions, for notices with many
+words put in. An alignment anchors
 on words that occur once in the region and once in the notice, keeps the
 longest run of anchors in the same order in both, and aligns the gaps between
 them in the same way. The share of the notice's words that are aligned is its
@@ -81,25 +83,49 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def notice_places(words: list[str], notice: list[str], least: float) -> Iterator[list[int]]:
+    """Places of the aligned words of each copy of ``notice``."""
+    size, needed, own = len(notice), least * len(notice), set(notice)
+    marks: dict[str, list[int]] = {}
+    for k, word in enumerate(notice):
+        if len(word) >= LONG_WORD:
+            marks.setdefault(word, []).append(k)
+    free = [True] * len(words)
+
+    def aligned(start: int, end: int) -> list[int]:
+        window = [k for k in range(max(0, start), min(end, len(words))) if free[k]]
+        if sum(words[k] in own for k in window) < needed:
+            return []
+        found = [window[k] for k, _ in align([words[k] for k in window], notice)]
+        if len(found) < needed or found[-1] - found[0] >= 2 * size:
+            return []
+        free[found[0] : found[-1] + 1] = [False] * (found[-1] + 1 - found[0])
+        return found
+
+    marked = [k for k, w in enumerate(words) if w in marks]
+    # Starts that most marks agree on come first.
+    starts = Counter(k - at for k in marked for at in marks[words[k]])
+    for start in sorted(starts, key=lambda s: (-starts[s], s)):
+        if found := aligned(start - size // 5, start + size + size // 5):
+            yield found
+    regions: list[list[int]] = []
+    for k in (k for k in marked if free[k]):
+        if regions and k - size < regions[-1][2]:
+            regions[-1][1:] = k + size, k + 1
+        else:
+            regions.append([k - size, k + size, k + 1])
+    for start, end, _ in regions:
+        while found := aligned(start, end):
+            yield found
+
+
 def found_notices(text: str, notices: list[tuple[str, list[str]]], least: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, first word, last word) of each notice in ``text``, in order of place."""
     words = WORD.findall(text.lower())
     present, found = set(words), []
     for name, notice in notices:
-        marks = {w for w in notice if len(w) >= LONG_WORD}
-        if marks.isdisjoint(present) or sum(w in present for w in notice) < least * len(notice):
-            continue
-        regions: list[list[int]] = []
-        for place in (k for k, w in enumerate(words) if w in marks):
-            start, end = max(0, place - len(notice)), place + len(notice)
-            if regions and start < regions[-1][2]:
-                regions[-1][1:] = end, place + 1
-            else:
-                regions.append([start, end, place + 1])
-        for start, end, _ in regions:
-            pairs = align(words[start:end], notice)
-            if len(pairs) >= least * len(notice) and pairs[-1][0] - pairs[0][0] < 2 * len(notice):
-                found.append((name, len(pairs) / len(notice), start + pairs[0][0], start + pairs[-1][0]))
+        if sum(w in present for w in notice) >= least * len(notice):
+            found += [(name, len(at) / len(notice), at[0], at[-1]) for at in notice_places(words, notice, least)]
     # Of notices that overlap, the one with more of its own words stays.
     kept: list[tuple[str, float, int, int]] = []
     for one in sorted(found, key=lambda f: (-f[1], f[2] - f[3], f[0])):
