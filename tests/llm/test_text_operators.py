@@ -305,6 +305,22 @@ def test_repeated_license_notices_are_all_found():
     assert [name for name, *_ in found_licenses(f"foo {header}. {header} bar")] == ["BSD", "BSD"]
 
 
+@pytest.mark.parametrize("name, notice", [
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                 "Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("ISC", "Released under the ISC License."),
+    (None, "Licensed under the Apache License, Version 1.1."),
+])
+def test_licenses_are_told_apart(name, notice):
+    assert [found for found, *_ in found_licenses(f"foo bar {notice} foo")] == [name] * (name is not None)
+
+
 def test_empty_tables_give_empty_results(spark, odd):
     none = odd[0].limit(0)
     model = tokenizer("piece_bpe_32k.model")

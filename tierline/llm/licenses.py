@@ -6,7 +6,8 @@ words put in. An alignment anchors
 on words that occur once in the region and once in the notice, keeps the
 longest run of anchors in the same order in both, and aligns the gaps between
 them in the same way. The share of the notice's words that are aligned is its
-coverage.
+coverage. Words that tell licenses apart, such as names, versions and
+NonCommercial, must all be there, with no other such word between them.
 """
 
 from __future__ import annotations
@@ -26,20 +27,54 @@ WORD = re.compile(r"[^\W_]+")
 #: Letters from which a notice's word marks a region to align.
 LONG_WORD = 6
 
+#: Words that tell licenses apart, by what they stand for; numbers of one or two digits do so too.
+TELLING = {w: w for w in "mit apache isc bsd mozilla eclipse boost zlib cc cc0 affero".split()} | {
+    "lesser": "lesser", "library": "library", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl",
+    "nc": "nc", "noncommercial": "nc", "commercial": "nc", "sa": "sa", "sharealike": "sa", "alike": "sa",
+    "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd",
+}
+VERSION = re.compile(r"v?([0-9]{1,2})")
+
+GNU = {
+    "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"), "LGPL-2.1": ("Lesser ", "2.1"),
+    "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3"),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+
 #: Usual wordings of notices by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation; either version 2"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "Released under the ISC License."),
+    ("BSD", "Released under the BSD License."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+             "be held liable for any damages arising from the use of this software."),
+    *((name, f"This work is licensed under the GNU {kind}General Public License, version {version}.") for name, (kind, version) in GNU.items()),
+    *((name, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             f"{kind}General Public License as published by the Free Software Foundation, either version {version}")
+      for name, (kind, version) in GNU.items()),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.") for kind in CREATIVE_COMMONS for version in CC_VERSIONS),
+    *((f"CC-{kind}-{version}", f"This work is licensed under a Creative Commons {name} {version} {where} License.")
+      for kind, name in CREATIVE_COMMONS.items() for version, where in CC_VERSIONS.items()),
 ]
 
 
@@ -83,9 +118,15 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def telling(words: list[str]) -> list[str]:
+    """What the words that tell licenses apart stand for, in order; "library" is one only in "GNU Library"."""
+    kinds = [TELLING.get(w) or ((version := VERSION.fullmatch(w)) and version[1]) for w in words]
+    return [kind for kind, before in zip(kinds, ["", *words]) if kind and (kind != "library" or before == "gnu")]
+
+
 def notice_places(words: list[str], notice: list[str], least: float) -> Iterator[list[int]]:
     """Places of the aligned words of each copy of ``notice``."""
-    size, needed, own = len(notice), least * len(notice), set(notice)
+    size, needed, own, told = len(notice), least * len(notice), set(notice), telling(notice)
     marks: dict[str, list[int]] = {}
     for k, word in enumerate(notice):
         if len(word) >= LONG_WORD:
@@ -97,7 +138,7 @@ def notice_places(words: list[str], notice: list[str], least: float) -> Iterator
         if sum(words[k] in own for k in window) < needed:
             return []
         found = [window[k] for k, _ in align([words[k] for k in window], notice)]
-        if len(found) < needed or found[-1] - found[0] >= 2 * size:
+        if len(found) < needed or found[-1] - found[0] >= 2 * size or telling(words[found[0] : found[-1] + 1]) != told:
             return []
         free[found[0] : found[-1] + 1] = [False] * (found[-1] + 1 - found[0])
         return found
