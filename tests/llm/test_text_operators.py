@@ -228,6 +228,26 @@ def test_toxicity_finds_misspelled_terms_but_not_quoted_ones(spark):
     assert (found[2].said, found[2].quoted) == (0, 1)
 
 
+def test_toxicity_finds_misspelled_forms_of_a_stem(spark):
+    # Mild insults, put into made-up prose for the test.
+    insults = ["blockhead", "blockheads", "blockheaded"]
+    toxic = [f"{prose(k, 15)} {insults[k % 3]} {prose(k + 99, 15)}" for k in range(90)]
+    rows = docs(spark, toxic + [prose(5000 + k, 40) for k in range(200)])
+    model = toxicity.fit(rows.selectExpr("text", "CAST(doc_id < 90 AS int) AS toxic"))
+    assert toxicity.STEM in model.terms.values()
+    new = [f"{prose(7, 9)} {word} {prose(8, 9)}" for word in ("bpockhead", "bockheads", "blockheadish", "river")]
+    found = by_id(toxicity.score(docs(spark, new), model))
+    assert [(found[k].said, found[k].misspelled) for k in range(4)] == [(0, 1), (0, 1), (1, 0), (0, 0)]
+
+
+def test_toxicity_learns_terms_that_few_toxic_texts_hold(spark):
+    # Mild insults, put into made-up prose for the test.
+    toxic = [f"{prose(k, 5)} scoundrel {prose(k + 99, 5)}" for k in range(1200)] + [f"{prose(k, 5)} w{k} nincompoop" for k in range(8)]
+    rows = docs(spark, toxic + [prose(5000 + k, 10) for k in range(6000)])
+    model = toxicity.fit(rows.selectExpr("text", "CAST(doc_id < 1208 AS int) AS toxic"))
+    assert {"scoundrel", "nincompoop"} <= set(model.terms)
+
+
 def test_language_model_probabilities(odd):
     rows, texts = odd
     found = by_id(language_model.score_texts(rows, rows.filter("doc_id <> 8")))

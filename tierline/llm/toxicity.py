@@ -31,20 +31,21 @@ MISSPELLED_FROM = 5
 WINDOW = 60
 OPENING, CLOSING = "\"“”„«»‹›", "\"”“«»‹›"
 MOST_WORDS = 200_000
-#: A term is at least so many times likelier in toxic texts, and follows so many different words there:
-#: a number, and a share of the toxic texts.
-LEAST_RATIO, LEAST_CONTEXTS, CONTEXT_SHARE = 20.0, 3, 0.01
+#: A term is at least so many times likelier in toxic texts, and follows so many different words there.
+LEAST_RATIO, LEAST_CONTEXTS = 20.0, 5
+#: What a term is; one can be both.
+WHOLE, STEM = 1, 2
 #: What the weights are drawn to: said, misspelled, quoted, quoted and misspelled.
 PRIOR = np.array([4.0, 2.0, 0.8, 0.2])
 
 
 class Lexicon:
-    """Terms as a trie; ``terms`` maps each to whether it is a stem.
+    """Terms as a trie; ``terms`` maps each to ``WHOLE``, ``STEM`` or their sum.
 
     ``ordinary`` words are no misspellings, however near to a term they are.
     """
 
-    def __init__(self, terms: dict[str, bool], ordinary: Iterable[str] = ()):
+    def __init__(self, terms: dict[str, int], ordinary: Iterable[str] = ()):
         self.terms = terms
         self.following: dict[str, set[str]] = {}
         for term in terms:
@@ -65,8 +66,8 @@ class Lexicon:
         if key not in self.states:
             made = self.states[key] = Matcher()
             made.lexicon, made.places = self, key[0]
-            made.stem = 0 if any(e == 0 and self.terms.get(n) for n, e in key[0]) else stem
-            ends = [e for n, e in key[0] if self.terms.get(n) is False and (e == 0 or len(n) >= MISSPELLED_FROM)]
+            made.stem = 0 if any(e == 0 and self.terms.get(n, 0) & STEM for n, e in key[0]) else stem
+            ends = [e for n, e in key[0] if self.terms.get(n, 0) & WHOLE and (e == 0 or len(n) >= MISSPELLED_FROM)]
             made.edits = min(ends + [made.stem] * (made.stem is not None), default=None)
         return self.states[key]
 
@@ -132,7 +133,7 @@ def match_counts(lexicon: Lexicon, text: str) -> list[int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    terms: dict[str, bool]
+    terms: dict[str, int]
     ordinary: frozenset[str]
     weights: np.ndarray
     bias: float
@@ -159,16 +160,19 @@ def _logistic(counts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]
     return w[:-1], float(w[-1])
 
 
-def _terms(candidates: dict[str, int]) -> dict[str, bool]:
-    """The stems and words to keep, from the contexts of each (``stem*`` or ``word``)."""
-    kept: dict[str, bool] = {}
+def _terms(candidates: dict[str, int]) -> dict[str, int]:
+    """The stems and words to keep, from the contexts of each (``stem*`` or ``word``).
+
+    Words stay beside their stem, for only whole words are found misspelled.
+    """
+    kept: dict[str, int] = {}
     words = {c: n for c, n in candidates.items() if not c.endswith("*")}
     for stem in sorted((c[:-1] for c in candidates if c.endswith("*")), key=lambda s: (len(s), s)):
         longest = max((n for w, n in words.items() if w.startswith(stem)), default=0)
         covered = any(stem.startswith(k) for k in kept)
         if candidates[stem + "*"] > 1.5 * longest and not covered:
-            kept[stem] = True
-    return kept | {w: False for w in words if not any(w.startswith(k) for k in kept)}
+            kept[stem] = STEM
+    return kept | {w: kept.get(w, 0) + WHOLE for w in words}
 
 
 def fit(labelled: DataFrame, toxic_col: str = "toxic", text_col: str = "text") -> ToxicityModel:
@@ -216,8 +220,7 @@ def fit(labelled: DataFrame, toxic_col: str = "toxic", text_col: str = "text") -
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(before, pa.string())], ["term", "before"])
 
     after = rows.filter("toxic = 1").mapInArrow(contexts, "term string, before string").distinct()
-    least = max(LEAST_CONTEXTS, CONTEXT_SHARE * toxic_rows)
-    found = after.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least).collect()
+    found = after.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_CONTEXTS).collect()
     terms = _terms({r["term"]: r["n"] for r in found})
 
     def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +236,7 @@ def fit(labelled: DataFrame, toxic_col: str = "toxic", text_col: str = "text") -
     return ToxicityModel(terms, ordinary, np.maximum(weights, 0), bias)
 
 
-def _counted(rows: DataFrame, terms: dict[str, bool], ordinary: frozenset[str]) -> DataFrame:
+def _counted(rows: DataFrame, terms: dict[str, int], ordinary: frozenset[str]) -> DataFrame:
     """(id, counts of matches by kind) of rows with ``id`` and ``text``."""
     shared = rows.sparkSession.sparkContext.broadcast((terms, ordinary))
 
