@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm import (
+    alignment,
     decontamination,
     language_id,
     language_model,
     licenses,
     packing,
     quality,
+    set_join,
     simhash,
     token_counts,
     toxicity,
@@ -67,6 +69,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and the one to keep."""
+    return set_join.similar_groups(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond, and how usual that is in the corpus."""
+    found = alignment.align(
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.with_pair_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")

@@ -19,28 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.llm.byte_bpe import Encoder, byte_ranks
 from tierline.llm.tables import id_and_text, slices, written
 
 #: Rows numbered together within one length.
 RANK_BLOCKS = 256
 #: Slots of one planned pattern made by one row.
 SLOT_RUN = 4096
-#: The tokenizer's split of texts into words, with possessive runs, which never turn back on long texts.
-WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
-
-
-def byte_ranks(definition: dict) -> tuple[dict[bytes, int], dict[str, int]]:
-    """Tokens as bytes with their ids, and special tokens with theirs, of a byte-level BPE tokenizer.
-
-    Its vocabulary writes printable Latin-1 characters as they are and the other
-    bytes, in order, as the characters from U+0100.
-    """
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(0x100) if b not in shown]
-    byte = {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
-    special = {t["content"]: t["id"] for t in definition["added_tokens"]}
-    vocabulary = definition["model"]["vocab"].items()
-    return {bytes(byte[c] for c in token): id_ for token, id_ in vocabulary if token not in special}, special
 
 
 def pieces(
@@ -49,8 +34,7 @@ def pieces(
     """Documents as pieces of at most ``capacity`` tokens: id, piece, start, length, ids_crc32.
 
     ``tokenizer_json`` is the definition of a byte-level BPE tokenizer whose ids
-    follow the order of its merges. For such a tokenizer tiktoken gives the ids
-    that the tokenizers library gives, but much faster. Each document ends with
+    follow the order of its merges. Each document ends with
     ``end_id``. A document that fits stays whole; a longer one is cut so that
     only its first piece may be shorter than ``capacity``.
     """
@@ -59,14 +43,11 @@ def pieces(
     names = ["id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tiktoken import Encoding
-
-        ranks, special = vocabulary.value
-        encoder = Encoding("packing", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        encoder = Encoder(*vocabulary.value)
         for batch in slices(batches, 200):
             rows: list[tuple[int, int, int, int, int]] = []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
+                ids = encoder.ids(text).astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 stop, start, piece = (total - 1) % capacity + 1, 0, 0
                 while start < total:
