@@ -10,16 +10,23 @@ ids are linked in the whole corpus tells which tokens correspond to each other.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.byte_bpe import Encoder, byte_ranks
+from tierline.llm.byte_bpe import WHITE, Encoder, byte_ranks
 from tierline.llm.tables import id_and_text, slices, written
 
+BLANK = "▁"  # how sentencepiece writes a blank
+#: A blank and all that follows up to a blank behind another character.
+STRETCH = f" [{WHITE}]*+(?:[^{WHITE}]++(?:[{WHITE[1:]}][{WHITE}]*+)?+)*+"
+#: Stretches of text whose alignment a worker remembers before it starts afresh.
+MOST_STRETCHES = 150_000
 #: Most frequent id pairs that every worker holds; links of the other pairs are counted by a join.
 FREQUENT_PAIRS = 1 << 20
 
@@ -44,56 +51,78 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(np.arange(len(a_ends)), count), np.arange(count.sum()) + np.repeat(first - before, count)
 
 
-class PieceEncoder:
-    """Ids and bytes of a sentencepiece model's tokens."""
-
-    def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        self.model = SentencePieceProcessor(model_proto=model)
-        size = self.model.get_piece_size()
-        self.bytes = [
-            bytes([int(piece[3:-1], 16)]) if self.model.is_byte(k) else piece.replace("▁", " ").encode()
-            for k, piece in enumerate(self.model.id_to_piece(list(range(size))))
-        ]
-
-    def ids(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+#: n_a, n_b, n_groups, groups, and the linked ids of A and of B as 32-bit numbers.
+Alignment = tuple[int, int, int, str, bytes, bytes]
+#: A text that a tokenizer changes; it has no tokens.
+CHANGED: Alignment = (0, 0, 0, "", b"", b"")
 
 
 class Aligner:
-    """Aligns texts; A is a byte-level BPE tokenizer and B a sentencepiece model."""
+    """Aligns texts; A is a byte-level BPE tokenizer and B a sentencepiece model.
+
+    No token of either holds a blank after another character, so texts are cut
+    there and equal stretches are aligned once. Vocabularies in which B has such
+    tokens take whole texts.
+    """
 
     def __init__(self, ranks: dict[bytes, int], model: bytes):
-        self.a, self.b = Encoder(ranks, {}), PieceEncoder(model)
-        self.a_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, number in ranks.items():
-            self.a_bytes[number] = token
-        self.a_sizes = np.array([len(t) for t in self.a_bytes])
-        self.b_sizes = np.array([len(t) for t in self.b.bytes])
+        from sentencepiece import SentencePieceProcessor
+
+        self.a, self.b = Encoder(ranks, {}), SentencePieceProcessor(model_proto=model)
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = [len(token) for token in ranks]
+        pieces = self.b.id_to_piece(list(range(self.b.get_piece_size())))
+        self.b_bytes = [
+            bytes([int(piece[3:-1], 16)]) if self.b.is_byte(k) else piece.replace(BLANK, " ").encode()
+            for k, piece in enumerate(pieces)
+        ]
+        self.blank = self.b.piece_to_id(BLANK)
+        self.b_sizes = np.array([len(token) for token in self.b_bytes])
+        self.stretches = re.compile("(?s).+" if any(BLANK in piece.lstrip(BLANK) for piece in pieces) else STRETCH)
         # Decimal ids after each separator: A's tokens first, then B's.
-        self.shown = [mark + str(k) for mark in ("", ";", ",") for k in range(len(self.a_bytes))]
+        self.shown = [mark + str(k) for mark in ("", ";", ",") for k in range(len(self.a_sizes))]
         self.shown_b = len(self.shown)
-        self.shown += [mark + str(k) for mark in ("|", ",") for k in range(len(self.b.bytes))]
-
-    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids of A for a blank and the text, and of B for the text; none where either changes the text's bytes."""
-        a, b = [], []
-        for text, pieces in zip(texts, self.b.ids(texts)):
-            ids = self.a.ids(" " + text) if text else np.empty(0, np.uint32)
-            whole = b" " + text.encode()
-            same = b"".join(map(self.b.bytes.__getitem__, pieces)) == whole
-            same = same and b"".join(map(self.a_bytes.__getitem__, ids.tolist())) == whole
-            a.append(ids.astype(np.int64) if same else np.empty(0, np.int64))
-            b.append(np.array(pieces if same else [], np.int64))
-        return a, b
-
-    def align(self, texts: list[str]) -> list[pa.Array]:
-        """n_a, n_b, n_groups, groups, link_a and link_b of every text."""
-        each_a, each_b = self.tokens(texts)
-        n_a, n_b = np.array([len(x) for x in each_a]), np.array([len(x) for x in each_b])
-        a, b = np.concatenate(each_a), np.concatenate(each_b)
+        self.shown += [mark + str(k) for mark in ("|", ",") for k in range(len(self.b_sizes))]
+        self.known = {"": CHANGED}
+
+    def align(self, texts: list[str]) -> list[Alignment]:
+        """Every text's tokens; a text that a tokenizer changes, or an empty one, has none."""
+        cut = [self.stretches.findall(" " + text) if text else [] for text in texts]
+        if len(self.known) > MOST_STRETCHES:
+            self.known = {"": CHANGED}
+        new = set().union(*cut) - self.known.keys()
+        # A blank after white space may belong to it, so such a stretch doesn't go before another one.
+        alone = [stretch for stretch in new if stretch[-1].isspace()]
+        for stretches in (list(new.difference(alone)), *([stretch] for stretch in alone)):
+            self.known.update(zip(stretches, self.stretches_aligned(stretches)))
+        found = []
+        for stretches in cut:
+            n_a, n_b, n_groups, groups, link_a, link_b = zip(*map(self.known.__getitem__, stretches or [""]))
+            found.append(
+                (sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(link_a), b"".join(link_b))
+                if all(n_a) else CHANGED
+            )
+        return found
+
+    def stretches_aligned(self, texts: list[str]) -> Iterable[Alignment]:
+        """The alignment of texts that begin with a blank; A reads them as one text, B is faster on short ones."""
+        if not texts:
+            return []
+        whole = "".join(texts)
+        a = self.a.ids(whole).astype(np.int64)
+        # B adds the first blank itself, but not to an empty text.
+        each_b = [ids or [self.blank] for ids in self.b.encode([text[1:] for text in texts], num_threads=1)]
+        b = list(chain.from_iterable(each_b))
+        # A's tokens are slices of the text's bytes. B may change the text.
+        if b"".join(map(self.b_bytes.__getitem__, b)) != whole.encode():
+            if len(texts) == 1:
+                return [CHANGED]
+            half = len(texts) // 2
+            return [*self.stretches_aligned(texts[:half]), *self.stretches_aligned(texts[half:])]
+        b = np.array(b, np.int64)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        to_b = np.cumsum([0, *map(len, each_b)])
+        to_a = np.r_[0, np.searchsorted(a_ends, b_ends[to_b[1:] - 1], side="right")]
         group = coalesced(np.r_[a_ends - self.a_sizes[a], b_ends - self.b_sizes[b]], np.r_[a_ends, b_ends])
 
         # Tokens in the order of their groups, A's before B's, each with its separator.
@@ -101,44 +130,52 @@ class Aligner:
         from_b = order >= len(a)
         opens = np.ones(len(order), bool)
         opens[1:] = (group[order][1:] != group[order][:-1]) | (from_b[1:] != from_b[:-1])
-        ends = np.cumsum(n_a + n_b)
         mark = np.where(from_b, np.where(opens, 0, 1), np.where(opens, 1, 2))
-        mark[(ends - n_a - n_b)[n_a > 0]] = 0
-        base = np.where(from_b, self.shown_b + mark * len(self.b.bytes), mark * len(self.a_bytes))
+        starts = (to_a + to_b).tolist()
+        mark[starts[:-1]] = 0
+        base = np.where(from_b, self.shown_b + mark * len(self.b_sizes), mark * len(self.a_sizes))
         shown = (base + np.r_[a, b][order]).tolist()
-        groups = ["".join(map(self.shown.__getitem__, shown[end - n : end])) for end, n in zip(ends.tolist(), (n_a + n_b).tolist())]
-        first_groups = np.r_[group[: len(a)], group[-1:].max(initial=-1) + 1]
-        starts = np.cumsum(n_a) - n_a
-        n_groups = np.where(n_a > 0, first_groups[starts + n_a - (n_a > 0)] - first_groups[starts] + 1, 0)
-
-        at_a, at_b = overlaps(a_ends, b_ends) if len(a) else (np.empty(0, np.int64),) * 2
-        offsets = pa.array(np.searchsorted(at_a, np.r_[0, np.cumsum(n_a)]).astype(np.int32))
-        links = [pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32))) for ids in (a[at_a], b[at_b])]
-        return [pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(groups), *links]
+        groups = ["".join(map(self.shown.__getitem__, shown[start:end])) for start, end in zip(starts, starts[1:])]
+        n_groups = np.diff(np.r_[-1, group[to_a[1:] - 1]])
+
+        at_a, at_b = overlaps(a_ends, b_ends)
+        cuts = (4 * np.searchsorted(at_a, to_a)).tolist()
+        links = [
+            [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+            for ids in (a[at_a].astype("<i4").tobytes(), b[at_b].astype("<i4").tobytes())
+        ]
+        return zip(np.diff(to_a).tolist(), np.diff(to_b).tolist(), n_groups.tolist(), groups, *links)
 
 
 def align(
-    docs: DataFrame, byte_tokenizer_json: str, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, byte_tokenizer_json: str, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text",
+    show: Callable[[str], str] = str,
 ) -> DataFrame:
     """Aligned tokens of every row of ``docs``.
 
     Returns the id column, n_a, n_b and n_groups; ``groups``, the ids of every
     group as ``a1,a2|b1;a3|b2,b3``; and ``link_a`` and ``link_b``, the ids of all
-    overlapping tokens. A is the byte-level tokenizer, reading the text after a
+    overlapping tokens. ``show`` may turn the groups of a text into a shorter
+    form before they leave the worker. A is the byte-level tokenizer, reading the text after a
     blank, B the sentencepiece model, which adds that blank itself. Strings of
     special tokens are ordinary text. A text that is NULL or empty, or whose
     bytes a tokenizer changes, has no tokens: its counts are 0 and its groups
     empty. Repeated rows give repeated results, an empty table an empty one, and
     other columns are ignored.
     """
-    ranks, special = byte_ranks(json.loads(byte_tokenizer_json))
+    ranks, _ = byte_ranks(json.loads(byte_tokenizer_json))
     given = docs.sparkSession.sparkContext.broadcast((ranks, piece_model))
     names = ["id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*given.value)
         for batch in slices(batches, 100):
-            yield pa.RecordBatch.from_arrays([batch.column(0), *aligner.align(batch.column(1).to_pylist())], names)
+            n_a, n_b, n_groups, groups, *links = zip(*aligner.align(batch.column(1).to_pylist()))
+            columns = [pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(map(show, groups))]
+            for ids in links:
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                columns.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
     rows = id_and_text(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()

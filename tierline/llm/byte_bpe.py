@@ -13,8 +13,10 @@ import numpy as np
 
 #: The tokenizer's split of texts into words, with possessive runs.
 WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: White space as the split knows it, the blank first.
+WHITE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space runs so long that matching them would exhaust the matcher's stack.
-LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+LONG_RUN = re.compile(f"[{WHITE}]{{10000,}}")
 
 
 def byte_ranks(definition: dict) -> tuple[dict[bytes, int], dict[str, int]]:

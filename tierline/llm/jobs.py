@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,17 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_join.similar_groups(read_table(spark, data_dir, "documents"), shingle=3, percent=85)
 
 
+def _digest(groups: str) -> str:
+    return sha256(groups.encode()).hexdigest() if groups else ""
+
+
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens of every document correspond, and how usual that is in the corpus."""
     found = alignment.align(
-        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(),
+        tokenizer_file("piece_bpe_32k.model"), show=_digest,
     )
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    counted = alignment.with_pair_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    counted = alignment.with_pair_counts(found.withColumnRenamed("groups", "groups_sha256"))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
