@@ -253,9 +253,10 @@ def test_overlaps_of_one_very_active_user(spark):
 
 def test_cascade_rename_job_applies_only_free_mappings(spark, scratch_dir):
     # Made-up platform tables for the test.
-    a, b, c = "a" * 55, "b" * 60, "c" * 51
+    a, b, c, d, e = "a" * 55, "b" * 60, "c" * 51, "d" * 51, "d" * 52
     tables = {
-        "users": ([(a, D(2020, 1, 1)), (b, D(2020, 1, 1)), (c, D(2020, 1, 1)), ("c" * 50, D(2020, 1, 1))],
+        "users": ([(a, D(2020, 1, 1)), (b, D(2020, 1, 1)), (c, D(2020, 1, 1)), ("c" * 50, D(2020, 1, 1)),
+                   (d, D(2020, 1, 1)), (e, D(2020, 1, 1))],
                   "nickname string, registration_date date"),
         "profiles": ([(a, "1"), (b, "2")], "user_nickname string, dni string"),
         "contracts": ([(b, "PLAN-A"), (b, "PLAN-B"), ("other", "PLAN-A")], "user_nickname string, contract_type string"),

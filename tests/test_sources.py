@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 import os
@@ -11,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators import shop
+from tierline.plans.sales_pipeline import SalesLake
 from tierline.sources.csv_files import SALES_HEADER, read_sales_csv
 from tierline.sources.documents import read_documents, write_documents
 from tierline.sources.jdbc import quoted_name, read_jdbc, write_jdbc
 from tierline.sources.tables import read_table
 from tierline.sources.versioned import VersionedTable
+from tierline.streaming.jobs import stream_sales_files_to_bronze
 
 HEADER = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address\n"
 
@@ -37,6 +40,22 @@ def test_csv_folder_keeps_repeated_headers_as_data(spark, scratch_dir):
                            ("Sales_2019_01_1.csv", "Order ID"), ("Sales_2019_02_1.csv", "2")], key=repr)
 
 
+def test_csv_values_with_quotes_line_breaks_and_backslashes(spark, scratch_dir):
+    # Made-up products whose values need quoting.
+    products = ['34" Monitor, wide', "two\nlines", "ends in a backslash\\", '"', '\\"', " padded ", "plain", 'a","b']
+    folder = os.path.join(scratch_dir, "in")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "Sales_2019_01_1.csv"), "w", newline="") as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(SALES_HEADER)
+        writer.writerows([k, product, 1, "2.50", "01/05/19 09:00", "1 Oak St, Reno, NV 89501"] for k, product in enumerate(products))
+    read = read_sales_csv(spark, f"{folder}/*.csv").orderBy(F.col("order_id").cast("int"))
+    assert [r.product for r in read.collect()] == products
+    lake = SalesLake(spark, f"{scratch_dir}/lake")
+    stream_sales_files_to_bronze(spark, folder, lake, f"{scratch_dir}/checkpoint")
+    assert sorted(r.product for r in lake.bronze.read().collect()) == sorted(products)
+
+
 def test_csv_with_another_header_fails(spark, scratch_dir):
     # A made-up file whose header has two columns swapped.
     (open(os.path.join(scratch_dir, "Sales_2019_03_1.csv"), "w")).write(

@@ -333,7 +333,11 @@ def _rows(table: VersionedTable, version: int) -> int:
 
 
 def cascade_rename_users_job(spark: SparkSession, data_dir: str, max_length: int = 50) -> DataFrame:
-    """Shorten over-long nicknames and rewrite them in profiles and contracts."""
+    """Shorten over-long nicknames and rewrite them in profiles and contracts.
+
+    A nickname stays if views or ratings reference it, if its short form is
+    taken, or if another nickname would get the same short form.
+    """
     root = new_run_dir(spark, "cascade_rename")
     names = ["users", "profiles", "contracts"]
     stored = {n: VersionedTable(spark, f"{root}/{n}") for n in names}
@@ -347,6 +351,8 @@ def cascade_rename_users_job(spark: SparkSession, data_dir: str, max_length: int
     free = proposed.join(
         blockers.select(F.col("user_nickname").alias("old")), "old", "left_anti"
     ).join(users.select(F.col("nickname").alias("new")), "new", "left_anti")
+    wanted = free.distinct().groupBy("new").agg(F.count(F.lit(1)).alias("olds"))
+    free = free.distinct().join(wanted.filter("olds = 1").select("new"), "new", "left_semi")
     free.write.mode("errorifexists").parquet(f"{root}/applied_mappings")
     mapping = spark.read.parquet(f"{root}/applied_mappings")
     proposed.join(mapping, "old", "left_anti").write.mode("errorifexists").parquet(f"{root}/refused_mappings")

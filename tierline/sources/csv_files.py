@@ -2,7 +2,9 @@
 
 Every value is read as text (no type inference). The header of every file is
 checked against the expected names and order, and a file that differs makes
-the read fail instead of shifting columns silently.
+the read fail instead of shifting columns silently. Values may be quoted and then
+hold separators, line breaks and doubled quotes, so each file is read by one task;
+that suits monthly files, which are many and of moderate size.
 """
 
 from __future__ import annotations
@@ -23,17 +25,22 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
+#: Options for files with a checked header and standard quoting, for batch and streaming readers.
+CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "columnPruning": False,  # the header is checked only where all columns are read
+    "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "multiLine": True,
+}
+
+
 def csv_reader(spark: SparkSession, header: Sequence[str] = SALES_HEADER):
     """A CSV reader that takes the header line and checks it against ``header``."""
-    return (
-        spark.read.schema(text_schema(header))
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("columnPruning", False)  # the header is checked only where all columns are read
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    return spark.read.schema(text_schema(header)).options(**CSV_OPTIONS)
 
 
 def with_file_name(df: DataFrame, lower: bool = True) -> DataFrame:

@@ -20,7 +20,7 @@ from tierline.operators import platform
 from tierline.operators.changes import cast_to_target, rows_missing_from
 from tierline.operators.sales import BRONZE_COLUMNS, MONEY, clean_sales
 from tierline.plans.sales_pipeline import SalesLake, bronze_rows, ingest_bronze, late_bronze_rows
-from tierline.sources.csv_files import SALES_HEADER, text_schema, with_file_name
+from tierline.sources.csv_files import CSV_OPTIONS, SALES_HEADER, text_schema, with_file_name
 from tierline.sources.tables import read_stream_table, read_table
 from tierline.sources.versioned import VersionedTable
 from tierline.workspace import new_run_dir
@@ -72,15 +72,7 @@ def stream_sales_files_to_bronze(
 
     ``ingestion_time`` is the processing time of the line's batch.
     """
-    lines = (
-        spark.readStream.schema(text_schema(SALES_HEADER))
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("columnPruning", False)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    lines = spark.readStream.schema(text_schema(SALES_HEADER)).options(**CSV_OPTIONS)
     if files_per_batch:
         lines = lines.option("maxFilesPerTrigger", files_per_batch)
     lines = lines.csv(source_dir)
