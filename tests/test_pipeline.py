@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators import sales as ops
-from tierline.operators.changes import cast_to_target, compare_reports, rows_missing_from
+from tierline.operators.changes import cast_to_target, compare_reports, row_changes, rows_missing_from
 from tierline.plans.sales_pipeline import (
     SalesLake,
     bronze_rows,
@@ -18,9 +18,11 @@ from tierline.plans.sales_pipeline import (
     late_bronze_rows,
     merge_late,
     propagate_late,
+    refresh_gold_incrementally,
     refresh_silver_incrementally,
     run_correction,
     run_first_load,
+    undo_correction,
 )
 from tierline.sources.tables import from_records, read_table
 
@@ -249,3 +251,95 @@ def test_values_with_a_line_break_at_the_end_are_not_numbers_or_dates(spark, raw
     lines = from_records(spark, [sale("1", price="2.00\n"), sale("2", date="01/17/19 09:01\n"), sale("3")], raw.schema)
     found = {r.order_id: r for r in ops.clean_sales(bronze_rows(lines, T0)).collect()}
     assert found["1"].price is None and found["2"].year is None and found["3"].year == 2019
+
+
+def gold(lake):
+    return rows(lake.gold_monthly.read()), rows(lake.gold_cities.read())
+
+
+def gold_of_silver(lake):
+    silver = lake.silver.read()
+    return rows(ops.monthly_revenue(silver)), rows(ops.top_cities(silver))
+
+
+@pytest.mark.parametrize("steps", ["c", "cra", "ma", "mra", "caw", "caua"])
+def test_undo_takes_out_the_batch_alone_and_can_be_corrected_again(spark, scratch_dir, raw, late, steps):
+    """a: append raw lines, c: correction, m: merge into bronze only, r: refresh silver, u: undo, w: rewrite both layers."""
+    lake = SalesLake(spark, scratch_dir)
+    run_first_load(lake, from_records(spark, [sale("1"), sale("2")], raw.schema), T0)
+    lines = [("900", "Pen", 1, 2.0, "2019-03-01 10:00:00", "1 Oak Ave, Eastmere, LR 30230"), ("900", "Desk", None, 9.0, "x", "y")]
+    batch = from_records(spark, lines, late.schema)
+    for n, step in enumerate(steps):
+        if step == "a":
+            lake.bronze.append(bronze_rows(from_records(spark, [sale(f"a{n}")], raw.schema), T1))
+        elif step == "c":
+            run_correction(lake, batch, T1)
+        elif step == "m":
+            merge_late(lake, batch, T1)
+        elif step == "r":
+            refresh_silver_incrementally(lake)
+        elif step == "u":
+            undo_correction(lake)
+        else:
+            lake.bronze.compact()
+            refresh_silver_incrementally(lake)
+    before = rows(lake.bronze.read())
+    versions = undo_correction(lake)
+    after = rows(lake.bronze.read())
+    assert after == [r for r in before if "libro oculto 2019" not in r]
+    assert rows(lake.bronze.read(versions["bronze"] - 1)) == before
+    assert rows(lake.silver.read()) == rows(ops.clean_sales(lake.bronze.read()).select(*lake.silver.read().columns))
+    assert gold(lake) == gold_of_silver(lake) and rows(spark.table(lake.monthly_table_name)) == gold(lake)[0]
+
+    undo_correction(lake)
+    refresh_silver_incrementally(lake)
+    assert rows(lake.bronze.read()) == after and len(rows(lake.silver.read())) == len(after)
+    run_correction(lake, batch, T1)
+    want = ops.clean_sales(lake.bronze.read()).select(*lake.silver.read().columns)
+    assert len(rows(want)) == len(after) + 1 and rows(lake.silver.read()) == rows(want)
+
+
+def test_undo_goes_on_after_a_stop(spark, scratch_dir, raw, late, monkeypatch):
+    lake = SalesLake(spark, scratch_dir)
+    run_first_load(lake, raw, T0)
+    once = rows(lake.silver.read())
+    run_correction(lake, late, T1)
+    with monkeypatch.context() as broken:
+        broken.setattr(lake.silver, "drop_writes", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            undo_correction(lake, run_id="u")
+    stopped = lake.bronze.latest_version()
+    assert undo_correction(lake, run_id="u")["bronze"] == stopped
+    assert rows(lake.silver.read()) == once and gold(lake) == gold_of_silver(lake)
+
+
+@pytest.mark.parametrize("steps", ["ga", "gcg", "cguga", "gcwgu", "gg"])
+def test_incremental_gold_equals_reports_over_silver(spark, scratch_dir, raw, late, steps):
+    """a: append raw lines and refresh silver, c: merge and propagate, g: gold, u: undo, w: rewrite silver."""
+    lake = SalesLake(spark, scratch_dir)
+    build_silver(lake, ingest_bronze(lake, raw, T0))
+    for n, step in enumerate(steps):
+        if step == "a":
+            lake.bronze.append(bronze_rows(from_records(spark, [sale(f"a{n}"), sale("b", price="?")], raw.schema), T1))
+            refresh_silver_incrementally(lake)
+        elif step == "c":
+            propagate_late(lake, merge_late(lake, late, T1))
+        elif step == "g":
+            refresh_gold_incrementally(lake)
+        elif step == "u":
+            undo_correction(lake)
+        else:
+            lake.silver.compact()
+    versions = refresh_gold_incrementally(lake)
+    assert gold(lake) == gold_of_silver(lake)
+    assert refresh_gold_incrementally(lake) == versions
+
+
+def test_row_changes_turn_one_table_into_the_other(spark):
+    """Made-up rows with repeats and NULLs."""
+    before = [("a", 1), ("a", 1), ("a", None), (None, None), ("b", 2)]
+    after = [("a", 1), ("a", None), ("a", None), ("c", 3), (None, None)]
+    one, two = (spark.createDataFrame(r, "k string, n int") for r in (before, after))
+    found = {(r.k, r.n): (r.copies_before, r.copies_after) for r in row_changes(one, two).collect()}
+    assert found == {("a", 1): (2, 1), ("a", None): (1, 2), ("b", 2): (1, 0), ("c", 3): (0, 1)}
+    assert row_changes(one, one).isEmpty()

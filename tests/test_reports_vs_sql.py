@@ -29,6 +29,9 @@ CASES = [
     (sj.revenue_correction_diff_job, sales.REVENUE_CORRECTION_DIFF_SQL),
     (sj.top_cities_correction_diff_job, sales.TOP_CITIES_CORRECTION_DIFF_SQL),
     (sj.correction_rerun_job, sales.SILVER_BY_SOURCE_AFTER_CORRECTION_SQL),
+    (sj.correction_undo_job, sales.CORRECTION_UNDO_SQL),
+    (sj.gold_incremental_job, sales.GOLD_AFTER_CORRECTION_SQL),
+    (pj.contract_version_changes_job, integrity.CONTRACT_VERSION_CHANGES_SQL),
     (pj.movie_view_counts_job, platform.MOVIE_VIEW_COUNTS_SQL),
     (pj.top_movies_by_viewers_job, platform.TOP_MOVIES_BY_VIEWERS_SQL),
     (pj.monthly_active_viewers_job, platform.MONTHLY_ACTIVE_VIEWERS_SQL),

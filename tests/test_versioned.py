@@ -177,3 +177,21 @@ def test_many_partitioned_appends_are_one_scan_that_prunes(spark, scratch_dir, p
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "PartitionFilters: [isnotnull(year" in plan
     assert found.count() == 6 * people.filter(F.col("year") == year).count()
+
+
+def test_dropped_writes_leave_the_table_but_not_its_past(spark, scratch_dir, people):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "people"))
+    t.overwrite(people)
+    t.append(people.limit(1))
+    t.append(people.limit(2))
+    assert t.drop_writes([1]) == 3
+    fresh = VersionedTable(spark, t.path)
+    assert (fresh.read().count(), fresh.row_count(), fresh.read(2).count()) == (5, 5, 6)
+    assert fresh.read_appended(1) is None and fresh.read_appended(2) is None
+    assert fresh.read_appended(0).count() == 2
+    fresh.append(people.limit(1))
+    assert fresh.read().count() == 6 and fresh.read_appended(3).count() == 1
+    with pytest.raises(ValueError):
+        fresh.drop_writes([1])
+    fresh.compact()
+    assert fresh.read().count() == 6

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,22 @@ def rows_missing_from(
     return source.join(present, list(keys), "left_anti").select(*source.columns)
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows that the two tables hold in different numbers, with ``copies_before`` and ``copies_after``.
+
+    Rows are the same if all columns are, NULL equal to NULL; no key is needed.
+    Both tables are counted in one aggregation. A changed row appears as one
+    row lost and one gained. Columns must be of types that can be grouped.
+    """
+    columns = before.columns
+    sides = [(before, 1, 0), (after.select(*columns), 0, 1)]
+    held = reduce(
+        DataFrame.unionByName, [df.withColumns({"copies_before": F.lit(b), "copies_after": F.lit(a)}) for df, b, a in sides]
+    )
+    counted = held.groupBy(*columns).agg(*[F.sum(c).alias(c) for c in ("copies_before", "copies_after")])
+    return counted.filter(F.col("copies_before") != F.col("copies_after"))
+
+
 def compare_reports(
     before: DataFrame,
     after: DataFrame,

@@ -474,3 +474,9 @@ SELECT user_nickname, dni,
   address, city, postal_code, country, start_date, end_date
 FROM contracts
 WHERE contract_type <> 'PLAN-S' OR NOT EXISTS (SELECT 1 FROM contract_types WHERE code = 'PLAN-S')"""
+
+CONTRACT_VERSION_CHANGES_SQL = f"""
+WITH after AS ({CASCADE_CHANGE_PLANS_SQL}),
+held AS (SELECT *, 1 AS b, 0 AS a FROM contracts UNION ALL SELECT *, 0, 1 FROM after)
+SELECT * EXCLUDE (b, a), CAST(sum(b) AS BIGINT) AS copies_before, CAST(sum(a) AS BIGINT) AS copies_after
+FROM held GROUP BY ALL HAVING sum(b) <> sum(a)"""

@@ -8,6 +8,8 @@ hot product or city (a large share of all lines) from landing in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,6 +144,49 @@ def top_cities(silver: DataFrame, k: int = 10, keys: tuple[str, ...] = ("city",)
     return ranked.select("rank", *keys, "units")
 
 
+def report_sums(silver: DataFrame) -> DataFrame:
+    """Sums behind both reports: (report, year, month, city, lines, valued, total).
+
+    ``valued`` counts the lines that have a value, for a group without any has no
+    total. Sums of several parts of silver can be added and subtracted.
+    """
+    none = F.lit(None)
+    values = F.array(
+        F.struct(
+            F.lit("month").alias("report"), F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+            none.cast("string").alias("city"), line_amount(F.col("quantity"), F.col("price")).cast(MONEY).alias("value"),
+        ),
+        F.struct(
+            F.lit("city").alias("report"), none.cast("int").alias("year"), none.cast("int").alias("month"),
+            F.col("city"), F.col("quantity").cast(MONEY).alias("value"),
+        ),
+    )
+    return silver.select(F.explode(values).alias("v")).select("v.*").groupBy("report", "year", "month", "city").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("value").alias("valued"), F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("total")
+    )
+
+
+def added_sums(gained: list[DataFrame], lost: list[DataFrame]) -> DataFrame:
+    """The sums of all of ``gained`` without those of ``lost``; groups that have no line left go."""
+    signed = [part.withColumn("sign", F.lit(sign)) for parts, sign in ((gained, 1), (lost, -1)) for part in parts]
+    sums = reduce(DataFrame.unionByName, signed).groupBy("report", "year", "month", "city").agg(
+        *[F.sum(F.col(c) * F.col("sign")).cast(kind).alias(c) for c, kind in (("lines", "long"), ("valued", "long"), ("total", MONEY))]
+    )
+    return sums.filter("lines > 0")
+
+
+def monthly_revenue_from_sums(sums: DataFrame, year: int = 2019) -> DataFrame:
+    """``monthly_revenue`` from stored sums."""
+    revenue = F.when(F.col("valued") > 0, F.col("total")).alias("revenue")
+    return sums.filter((F.col("report") == "month") & (F.col("year") == year)).select("month", revenue).orderBy("month")
+
+
+def top_cities_from_sums(sums: DataFrame, k: int = 10) -> DataFrame:
+    """``top_cities`` from stored sums."""
+    units = F.when(F.col("valued") > 0, F.col("total")).alias("quantity")
+    return top_cities(sums.filter(F.col("report") == "city").select("city", units), k)
+
+
 def units_by_city_state(silver: DataFrame) -> DataFrame:
     return silver.groupBy("city", "state").agg(
         F.sum("quantity").cast("bigint").alias("units"),
@@ -370,6 +415,22 @@ SELECT source_system, count(*) AS rows,
        CAST(sum(CASE WHEN year = 2019 THEN amount END) AS DECIMAL(38,2)) AS revenue
 FROM silver_t GROUP BY source_system"""
 
+CORRECTION_UNDO_SQL = _CORRECTED + """
+SELECT 'bronze' AS table_name, count(*) AS rows_before,
+       count(*) FILTER (source_system = 'libro oculto 2019') AS rows_removed,
+       count(*) FILTER (source_system <> 'libro oculto 2019') AS rows_after FROM corrected
+UNION ALL
+SELECT 'silver', count(*), count(*) FILTER (source_system = 'libro oculto 2019'),
+       count(*) FILTER (source_system <> 'libro oculto 2019') FROM silver_t"""
+
+GOLD_AFTER_CORRECTION_SQL = _CORRECTED + """,
+cities AS (SELECT city, sum(quantity) AS units FROM silver_t GROUP BY city ORDER BY units DESC NULLS LAST, city ASC NULLS LAST LIMIT 10)
+SELECT 'month' AS report, month AS position, CAST(NULL AS VARCHAR) AS city, CAST(sum(amount) AS DECIMAL(38,2)) AS value
+FROM silver_t WHERE year = 2019 GROUP BY month
+UNION ALL
+SELECT 'city', CAST(row_number() OVER (ORDER BY units DESC NULLS LAST, city ASC NULLS LAST) AS INTEGER), city, CAST(units AS DECIMAL(38,2))
+FROM cities"""
+
 STREAMED_MONTHLY_REVENUE_SQL = "WITH" + SILVER_FROM_RAW_SQL + """
 SELECT year, month, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, count(*) AS lines
 FROM silver_t WHERE year IS NOT NULL GROUP BY year, month"""

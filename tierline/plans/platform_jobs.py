@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import integrity, platform, profiling, shop
+from tierline.operators.changes import row_changes
 from tierline.operators.graph import connected_components, star_edges
 from tierline.operators.rating_model import holdout_flag, rmse, train_bias_model
 from tierline.sources.documents import read_documents, write_documents
@@ -255,10 +256,10 @@ def restrict_delete_movies_job(spark: SparkSession, data_dir: str, before_year:
     return report
 
 
-def cascade_change_plans_job(
+def change_plans(
     spark: SparkSession, data_dir: str, deleted: tuple[str, ...] = ("PLAN-S",), renames: tuple[tuple[str, str], ...] = (("PLAN-B", "PLAN-BASIC"),)
-) -> DataFrame:
-    """Withdraw and rename plans, in their contracts too; returns the contracts afterwards."""
+) -> VersionedTable:
+    """Withdraw and rename plans, in their contracts too; returns the stored contracts, as given and changed."""
     root = new_run_dir(spark, "cascade_change_plans")
     gone, applied, refused = integrity.code_changes(_t(spark, data_dir, "contract_types"), "code", deleted, dict(renames))
     spark.createDataFrame(list(refused.items()), "old string, new string").write.parquet(f"{root}/refused_renames")
@@ -266,7 +267,18 @@ def cascade_change_plans_job(
         stored = VersionedTable(spark, f"{root}/{name}")
         stored.overwrite(_t(spark, data_dir, name), operation="WRITE")
         stored.overwrite(integrity.change_codes(stored.read(), column, gone, applied), operation="UPDATE")
-    return stored.read()
+    return stored
+
+
+def cascade_change_plans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw and rename plans, in their contracts too; returns the contracts afterwards."""
+    return change_plans(spark, data_dir).read()
+
+
+def contract_version_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the contracts gained and lost when plans were withdrawn and renamed."""
+    contracts = change_plans(spark, data_dir)
+    return row_changes(contracts.read(0), contracts.read(1))
 
 
 def contract_plan_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:

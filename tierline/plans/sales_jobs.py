@@ -20,9 +20,11 @@ from tierline.plans.sales_pipeline import (
     inserted_rows,
     merge_late,
     propagate_late,
+    refresh_gold_incrementally,
     refresh_silver_incrementally,
     run_correction,
     run_first_load,
+    undo_correction,
     utc_now,
 )
 from tierline.sources.tables import read_table
@@ -194,6 +196,33 @@ def correction_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_summary_by_source(lake.silver.read())
 
 
+def correction_undo_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load, correction, and the correction taken back; rows of bronze and silver before and after."""
+    lake, _, before = _corrected_lake(spark, data_dir, "correction_undo")
+    after = undo_correction(lake)
+    rows = [
+        (name, table.row_count(before[name]), table.row_count(before[name]) - table.row_count(after[name]), table.row_count(after[name]))
+        for name, table in (("bronze", lake.bronze), ("silver", lake.silver))
+    ]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+def gold_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both gold reports kept up to date by what silver gained in the first load and in the correction."""
+    lake = _lake(spark, "gold_incremental")
+    build_silver(lake, ingest_bronze(lake, _raw(spark, data_dir)))
+    refresh_gold_incrementally(lake)
+    propagate_late(lake, merge_late(lake, _late(spark, data_dir)))
+    refresh_gold_incrementally(lake)
+    months = lake.gold_monthly.read().select(
+        F.lit("month").alias("report"), F.col("month").alias("position"), F.lit(None).cast("string").alias("city"), F.col("revenue").alias("value")
+    )
+    cities = lake.gold_cities.read().select(
+        F.lit("city").alias("report"), F.col("rank").alias("position"), "city", F.col("units").cast(ops.MONEY).alias("value")
+    )
+    return months.unionByName(cities)
+
+
 def silver_incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver brought up to date after the first load and again after the merge."""
     lake = _lake(spark, "silver_incremental_refresh")

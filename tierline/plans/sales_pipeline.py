@@ -27,9 +27,13 @@ from tierline.operators.changes import cast_to_target, rows_missing_from
 from tierline.operators.sales import (
     BRONZE_COLUMNS,
     RAW_COLUMNS,
+    added_sums,
     clean_sales,
     monthly_revenue,
+    monthly_revenue_from_sums,
+    report_sums,
     top_cities,
+    top_cities_from_sums,
 )
 from tierline.sources.versioned import VersionedTable, replace_named_table
 
@@ -52,6 +56,7 @@ class SalesLake:
     silver: VersionedTable = field(init=False)
     gold_monthly: VersionedTable = field(init=False)
     gold_cities: VersionedTable = field(init=False)
+    gold_sums: VersionedTable = field(init=False)
 
     def __post_init__(self):
         r = self.root.rstrip("/")
@@ -59,6 +64,7 @@ class SalesLake:
         self.silver = VersionedTable(self.spark, f"{r}/silver/sales")
         self.gold_monthly = VersionedTable(self.spark, f"{r}/gold/monthly_revenue")
         self.gold_cities = VersionedTable(self.spark, f"{r}/gold/top_cities")
+        self.gold_sums = VersionedTable(self.spark, f"{r}/gold/sums")
         self.named_location = f"{r}/named"
 
 
@@ -180,7 +186,7 @@ def merge_late(
     return lake.bronze.append(
         inserted,
         operation="MERGE",
-        parameters=_params(run_id, "merge", read_version=target_version),
+        parameters=_params(run_id, "merge", read_version=target_version, only_label=LATE_BATCH_LABEL),
     )
 
 
@@ -226,7 +232,10 @@ def propagate_late(
     late_clean = clean_sales(lake.bronze.read(bv).filter(is_late)).select(*silver.columns)
     present = silver.filter(is_late)
     if present.isEmpty():
-        return lake.silver.append(others.unionByName(late_clean), operation="APPEND", parameters=params)
+        if not others.isEmpty():
+            # Stored by itself, so that the batch can be taken out again without a rewrite.
+            lake.silver.append(others, parameters={"step": "catch up", "bronze_version": params["bronze_version"]})
+        return lake.silver.append(late_clean, operation="APPEND", parameters={**params, "only_label": label})
     if present.exceptAll(late_clean).isEmpty() and late_clean.exceptAll(present).isEmpty():
         return lake.silver.append(others, operation="APPEND", parameters=params)
     kept = silver.filter(~is_late).unionByName(others)
@@ -249,9 +258,98 @@ def run_correction(
     return {"bronze": bv, "silver": sv, "gold_monthly": mv, "gold_cities": cv}
 
 
+# ------------------------------------------------------------------------ undo
+
+
+def _without_label(table: VersionedTable, label: str, parameters: dict[str, str]) -> int:
+    """A new version of ``table`` without the rows of source ``label``.
+
+    Versions that hold nothing else are dropped whole. Only if other versions
+    hold such rows too (their column statistics tell most files apart unread)
+    is the table rewritten.
+    """
+    own = [v for v in table.writes() if table.parameters(v).get("only_label") == label]
+    rest = table.read_writes([v for v in table.writes() if v not in own])
+    if rest.filter(F.col("source_system") == label).isEmpty():
+        return table.drop_writes(own, parameters=parameters)
+    kept = rest.filter(~F.col("source_system").eqNullSafe(label))
+    return table.overwrite(kept, operation="DELETE", parameters=parameters)
+
+
+def undo_correction(lake: SalesLake, run_id: str | None = None, label: str = LATE_BATCH_LABEL) -> dict[str, int]:
+    """Take the rows of source ``label`` out of bronze and silver and recompute both gold reports.
+
+    Everything is written as new versions. All other rows stay, also those
+    appended to bronze since: silver takes them in first where it has not yet.
+    The new bronze version is recorded as processed, so a later refresh of
+    silver doesn't bring the rows back. Started again with the same run id, an
+    undo that stopped half way goes on where it stopped.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    bronze = _step(lake.bronze, run_id, "undo")
+    if bronze is None:
+        before = lake.bronze.latest_version()
+        bronze = _without_label(lake.bronze, label, _params(run_id, "undo", read_version=before, label=label))
+    silver = _step(lake.silver, run_id, "undo")
+    if silver is None:
+        before = int(lake.bronze.parameters(bronze)["read_version"])
+        processed = int(lake.silver.parameters().get("bronze_version", "-1"))
+        params = _params(run_id, "undo", bronze_version=bronze, label=label)
+        missing = lake.bronze.read_appended(min(processed, before), before)
+        if missing is None:
+            cleaned = clean_sales(lake.bronze.read(bronze)).select(*lake.silver.schema().fieldNames())
+            silver = lake.silver.overwrite(cleaned, parameters=params)
+        else:
+            missing = missing.filter(~F.col("source_system").eqNullSafe(label))
+            if not missing.isEmpty():
+                cleaned = clean_sales(missing).select(*lake.silver.schema().fieldNames())
+                lake.silver.append(cleaned, parameters={"step": "catch up", "bronze_version": str(before)})
+            silver = _without_label(lake.silver, label, params)
+    monthly, cities = publish_gold(lake, silver, run_id, step="undo")
+    return {"bronze": bronze, "silver": silver, "gold_monthly": monthly, "gold_cities": cities}
+
+
 # --------------------------------------------------------- incremental refresh
 
 
+def _taken_in(table: VersionedTable, silver: VersionedTable) -> list[int] | None:
+    """The silver writes that the newest version of ``table`` was made from."""
+    version = table.parameters().get("silver_version") if table.exists() else None
+    return None if version is None else silver.writes(int(version))
+
+
+def refresh_gold_incrementally(lake: SalesLake) -> tuple[int, int]:
+    """Bring both gold reports up to date from what silver gained or lost since the last run.
+
+    Sums per month and per city are kept as a table. Whole writes of silver that
+    were added or taken away since are summed and added or subtracted, so an
+    appended batch costs a scan of that batch alone. Each write records the
+    silver version it takes in. A run that was stopped is completed by the next
+    one, and a run that finds silver unchanged writes no report.
+    """
+    version = lake.silver.latest_version()
+    now, before = lake.silver.writes(version), _taken_in(lake.gold_sums, lake.silver)
+    params = {"step": "incremental", "silver_version": str(version)}
+    if before != now:
+        shared = set(now) & set(before or [])
+        # After a rewrite nothing is shared, and the new rows alone give the sums.
+        sums = report_sums(lake.silver.read_writes([v for v in now if v not in shared]))
+        if shared:
+            lost = report_sums(lake.silver.read_writes([v for v in before if v not in shared]))
+            sums = added_sums([lake.gold_sums.read(), sums], [lost])
+        lake.gold_sums.overwrite(sums.coalesce(1), parameters=params)
+    sums = lake.gold_sums.read()
+    for table, report in (
+        (lake.gold_monthly, monthly_revenue_from_sums(sums, lake.report_year)),
+        (lake.gold_cities, top_cities_from_sums(sums, lake.top_k)),
+    ):
+        if _taken_in(table, lake.silver) != now:
+            table.overwrite(report.coalesce(1), parameters=params)
+    replace_named_table(lake.gold_monthly.read(), lake.monthly_table_name, lake.named_location)
+    replace_named_table(lake.gold_cities.read(), lake.cities_table_name, lake.named_location)
+    return lake.gold_monthly.latest_version(), lake.gold_cities.latest_version()
+
+
 def refresh_silver_incrementally(lake: SalesLake) -> int:
     """Clean only the bronze rows appended since the last processed bronze version.
 

@@ -14,7 +14,9 @@ same version cannot both commit it.
 
 An overwrite or update stores all rows and is its own base; an append (a
 merge that inserts rows) stores only the new rows and inherits the base of the
-version before it. Version N is the union of the folders from its base to N.
+version before it. Version N is the union of the folders from its base to N,
+without those that a later version dropped. Dropping takes back what whole
+writes added, and neither reads nor writes any row.
 
 Limits: one writer per table at a time, no transaction across tables, and an
 update rewrites the whole snapshot.
@@ -59,6 +61,7 @@ _HISTORY_JSON_SCHEMA = T.StructType(
         T.StructField("schema_json", T.StringType()),
         T.StructField("partition_by", T.ArrayType(T.StringType())),
         T.StructField("data_path", T.StringType()),
+        T.StructField("dropped", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -68,6 +71,7 @@ def _entry_from_row(row) -> dict:
     e["committed_at"] = _dt.datetime.fromisoformat(e["committed_at"])
     e["parameters"] = dict(e["parameters"] or {})
     e["partition_by"] = list(e["partition_by"] or [])
+    e["dropped"] = list(e["dropped"] or [])
     return e
 
 
@@ -147,17 +151,30 @@ class VersionedTable:
     # --------------------------------------------------------------------- read
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it was at ``version`` (default: the newest)."""
-        entries = self._entries()
+        return self.read_writes(self.writes(version), version)
+
+    def writes(self, version: int | None = None) -> list[int]:
+        """The versions whose writes make up the table at ``version``, oldest first."""
         target = self._entry(version)
-        schema = T.StructType.fromJson(json.loads(target["schema_json"]))
-        v, base = target["version"], target["base_version"]
-        paths = [
-            e["data_path"]
-            for e in entries
-            if base <= e["version"] <= v and e["rows_written"] > 0
+        return [
+            e["version"]
+            for e in self._entries()
+            if target["base_version"] <= e["version"] <= target["version"]
+            and e["rows_written"] > 0
+            and e["version"] not in target["dropped"]
         ]
+
+    def read_writes(self, writes: Sequence[int], version: int | None = None) -> DataFrame:
+        """Only the rows that the versions ``writes`` stored, with the columns of ``version``."""
+        target = self._entry(version)
+        schema = T.StructType.fromJson(json.loads(target["schema_json"]))
+        paths = [e["data_path"] for e in self._entries() if e["version"] in writes]
         return self._read_paths(paths, schema, bool(target["partition_by"]))
 
+    def row_count(self, version: int | None = None) -> int:
+        """Rows of the table at ``version``, from the history alone."""
+        return sum(self.rows_written(v) for v in self.writes(version))
+
     def _read_paths(self, paths: list[str], schema: T.StructType, partitioned: bool) -> DataFrame:
         """Rows of the given version folders.
 
@@ -176,19 +193,13 @@ class VersionedTable:
         """Rows added by the versions after ``after`` up to ``upto``.
 
         Returns None when one of those versions rewrote the table (its base
-        lies after ``after``); the caller must then start again from that base.
+        lies after ``after``) or dropped rows that ``after`` held; the caller
+        must then start again from the whole table.
         """
-        entries = self._entries()
         target = self._entry(upto)
-        if target["base_version"] > after:
+        if target["base_version"] > after or set(self.writes(after)) - set(self.writes(upto)):
             return None
-        schema = T.StructType.fromJson(json.loads(target["schema_json"]))
-        paths = [
-            e["data_path"]
-            for e in entries
-            if after < e["version"] <= target["version"] and e["rows_written"] > 0
-        ]
-        return self._read_paths(paths, schema, bool(target["partition_by"]))
+        return self.read_writes([v for v in self.writes(upto) if v > after], upto)
 
     def rows_written(self, version: int | None = None) -> int:
         """Rows stored by one version (all rows for an overwrite, new rows for an append)."""
@@ -244,9 +255,15 @@ class VersionedTable:
             "schema_json": df.schema.json(),
             "partition_by": partition_by,
             "data_path": data_path,
+            "dropped": prev["dropped"] if append and prev else [],
         }
+        return self._record(entry)
+
+    def _record(self, entry: dict) -> int:
+        """Make a version visible by writing its history entry."""
+        version = entry["version"]
         create_text(self.spark, f"{self.history_path}/{version:020d}.json", _entry_to_json(entry))
-        self._cache = entries + [entry]
+        self._cache = [*self._entries(), entry]
         for name in self._names:
             self.read(version).createOrReplaceTempView(name)
         return version
@@ -272,6 +289,29 @@ class VersionedTable:
             return self._commit(df, operation, False, None, parameters)
         return self._commit(df, operation, True, None, parameters)
 
+    def drop_writes(
+        self, writes: Sequence[int], operation: str = "DELETE", parameters: Mapping[str, object] | None = None
+    ) -> int:
+        """Take the rows that the versions ``writes`` stored out of the table, as a new version.
+
+        Versions from before stay as they were.
+        """
+        prev = self._entry(None)
+        unknown = set(writes) - set(self.writes())
+        if unknown:
+            raise ValueError(f"{self.path} holds no rows written by versions {sorted(unknown)}")
+        return self._record(
+            {
+                **prev,
+                "version": prev["version"] + 1,
+                "committed_at": max(_dt.datetime.now(_dt.timezone.utc), prev["committed_at"]),
+                "operation": operation,
+                "parameters": {str(k): str(v) for k, v in (parameters or {}).items()},
+                "rows_written": 0,
+                "dropped": sorted({*prev["dropped"], *writes}),
+            }
+        )
+
     def update(
         self,
         condition: str | Column,
