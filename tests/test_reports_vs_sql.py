@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.duck import assert_same_rows, connect
-from tierline.operators import integrity, platform, profiling, sales, shop
+from tierline.operators import baskets, integrity, platform, profiling, sales, shop
 from tierline.plans import platform_jobs as pj
 from tierline.plans import sales_jobs as sj
 from tierline.plans import users_versions as uv
@@ -29,6 +29,7 @@ CASES = [
     (sj.revenue_correction_diff_job, sales.REVENUE_CORRECTION_DIFF_SQL),
     (sj.top_cities_correction_diff_job, sales.TOP_CITIES_CORRECTION_DIFF_SQL),
     (sj.correction_rerun_job, sales.SILVER_BY_SOURCE_AFTER_CORRECTION_SQL),
+    (sj.products_sold_together_job, "WITH" + sales.SILVER_FROM_RAW_SQL + baskets.PRODUCTS_SOLD_TOGETHER_SQL),
     (sj.correction_undo_job, sales.CORRECTION_UNDO_SQL),
     (sj.gold_incremental_job, sales.GOLD_AFTER_CORRECTION_SQL),
     (pj.contract_version_changes_job, integrity.CONTRACT_VERSION_CHANGES_SQL),

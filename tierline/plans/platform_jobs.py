@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierline.operators import integrity, platform, profiling, shop
 from tierline.operators.changes import row_changes
 from tierline.operators.graph import connected_components, star_edges
+from tierline.operators.recommendations import recommend_movies
 from tierline.operators.rating_model import holdout_flag, rmse, train_bias_model
 from tierline.sources.documents import read_documents, write_documents
 from tierline.sources.tables import read_table
@@ -136,6 +137,12 @@ def rating_model_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def movie_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten unrated movies that every user who has rated any would probably like best."""
+    ratings = _t(spark, data_dir, "ratings")
+    return recommend_movies(platform.latest_ratings(ratings), ratings)
+
+
 # --------------------------------------------------------------- contracts
 
 

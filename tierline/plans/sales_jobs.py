@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import sales as ops
+from tierline.operators.baskets import order_products, products_sold_together
 from tierline.operators.changes import compare_reports
 from tierline.plans.sales_pipeline import (
     SalesLake,
@@ -282,6 +283,14 @@ def order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.order_summary(silver_plan(spark, data_dir))
 
 
+def products_sold_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift over chance."""
+    path = f"{new_run_dir(spark, 'products_sold_together')}/order_products"
+    order_products(silver_plan(spark, data_dir)).write.parquet(path)
+    items = spark.read.schema("order_id string, product string").parquet(path)
+    return products_sold_together(items, items.select("order_id").distinct().count())
+
+
 def late_file_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sales file, lines dated before the month the file covers."""
     return ops.late_file_lines(silver_plan(spark, data_dir))
