@@ -380,6 +380,45 @@ def case_insensitive_conflicts(users: DataFrame) -> DataFrame:
     )
 
 
+#: Texts are equal under it if they differ at most in case and accents; blanks and punctuation count.
+ALIKE = "UNICODE_CI_AI"
+
+
+def _alike(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The key columns for comparisons that ignore case and accents, as p0, p1, ..."""
+    return [
+        (F.collate(F.col(c), ALIKE) if df.schema[c].dataType == T.StringType() else F.col(c)).alias(f"p{k}")
+        for k, c in enumerate(columns)
+    ]
+
+
+def collation_conflicts(tables: Mapping[str, DataFrame], keys=PRIMARY_KEYS, unique=UNIQUE_RULES, references=REFERENCES) -> DataFrame:
+    """Exact keys that break a rule only once case and accents are ignored: (rule, key, rows).
+
+    For primary keys (rule: the table) and unique columns (table.column), values
+    that are alike but not equal to another value of the table; for references,
+    child keys without an equal parent but with one that is alike. Keys with a
+    NULL part are ignored. Equal values are counted first, so only distinct ones
+    are compared.
+    """
+    parts = []
+    for rule, table, columns in [*((t, t, c) for t, c in keys.items()), *((f"{t}.{c}", t, [c]) for t, c in unique)]:
+        exact = tables[table].dropna(subset=columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+        named = exact.select(_key_text(columns).alias("key"), "rows", *_alike(exact, columns))
+        places = [f"p{k}" for k in range(len(columns))]
+        several = named.groupBy(*places).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+        parts.append(named.join(several, places, "left_semi").select(F.lit(rule).alias("rule"), "key", "rows"))
+    for r in references:
+        columns = list(r.child_columns)
+        child = tables[r.child].dropna(subset=columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+        parent = tables[r.parent].select(*[F.col(p).alias(c) for p, c in zip(r.parent_columns, columns)]).dropna().distinct()
+        lone = child.join(parent, columns, "left_anti")
+        named = lone.select(_key_text(columns).alias("key"), "rows", *_alike(lone, columns))
+        found = named.join(parent.select(*_alike(parent, columns)), [f"p{k}" for k in range(len(columns))], "left_semi")
+        parts.append(found.select(F.lit(r.name).alias("rule"), "key", "rows"))
+    return _union(parts)
+
+
 # --------------------------------------------------------------------------
 # Expected results as DuckDB SQL over the given tables; the tests compare the checks with them.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +95,73 @@ def preview(df: DataFrame, key: Sequence[str] | str, n: int = 20) -> DataFrame:
     return df.orderBy(*[F.col(k).asc() for k in keys]).limit(n)
 
 
+#: Items that a summary of frequent values tracks; its counts are off by at most 3.5 / ITEMS of all values.
+ITEMS = 4096
+
+
+def column_summaries(df: DataFrame, name: str) -> DataFrame:
+    """A summary of the values of every column of ``df`` but arrays, from one scan.
+
+    Columns: table_name, column_name, n (values that are neither NULL nor NaN) and
+    mergeable sketches of their distinct values, of their order (numbers) and of
+    their frequent values (text).
+    """
+    sketches = []
+    for field in df.schema:
+        if isinstance(field.dataType, T.ArrayType):
+            continue
+        value, text, number = F.col(f"`{field.name}`"), isinstance(field.dataType, T.StringType), isinstance(field.dataType, T.NumericType)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = F.when(~F.isnan(value), value + F.lit(0.0))  # -0.0 becomes 0.0
+        sketches.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count(value).alias("n"),
+                F.hll_sketch_agg(value.cast("string"), F.lit(14)).alias("distinct"),
+                _sketch("kll_sketch_agg_double", value.cast("double") if number else F.lit(None).cast("double"), 1000).alias("order"),
+                _sketch("approx_top_k_accumulate", value if text else F.lit(None).cast("string"), ITEMS).alias("items"),
+                F.lit(text).alias("is_text"),
+            )
+        )
+    return df.agg(F.array(*sketches).alias("s")).select(F.explode("s").alias("s")).select(F.lit(name).alias("table_name"), "s.*")
+
+
+def _sketch(function: str, value: Column, size: int) -> Column:
+    return F.call_function(function, value, F.lit(size))
+
+
+def merged_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per column from several, for example of a table and of rows appended to it."""
+    return summaries.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("n"),
+        F.hll_union_agg("distinct").alias("distinct"),
+        F.call_function("kll_merge_agg_double", F.col("order")).alias("order"),
+        _sketch("approx_top_k_combine", F.col("items"), ITEMS).alias("items"),
+        F.first("is_text").alias("is_text"),
+    )
+
+
+def profile_estimates(summaries: DataFrame) -> DataFrame:
+    """Distinct values, median and frequent values of every summarised column.
+
+    ``distinct_values`` is within 3 % in nearly all cases. ``median`` (number
+    columns) is a value of the column whose place is within 1 % of the middle.
+    ``frequent`` (text columns) lists the values that more than 0.75 % of the
+    values are estimated to equal, so none above 1 % is missing.
+    """
+    size = F.call_function("kll_sketch_get_n_double", F.col("order"))
+    median = F.when(size > 0, F.call_function("kll_sketch_get_quantile_double", F.col("order"), F.lit(0.5)))
+    items = F.call_function("approx_top_k_estimate", F.col("items"), F.lit(200))
+    frequent = F.transform(
+        F.filter(items, lambda i: i["item"].isNotNull() & (i["count"] > 0.0075 * F.col("n"))),
+        lambda i: F.struct(i["item"].alias("value"), i["count"].alias("rows")),
+    )
+    return summaries.select(
+        "table_name", "column_name", F.hll_sketch_estimate("distinct").alias("distinct_values"), median.alias("median"),
+        F.when(F.col("is_text"), frequent).alias("frequent"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Expected results as DuckDB SQL over the given tables; the tests compare the jobs with them.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators import integrity, platform, profiling, shop
+from tierline.operators import cascades, integrity, platform, profiling, shop
 from tierline.operators.changes import row_changes
 from tierline.operators.graph import connected_components, star_edges
 from tierline.operators.recommendations import recommend_movies
@@ -219,6 +219,11 @@ def case_insensitive_conflicts_job(spark: SparkSession, data_dir: str) -> DataFr
     return integrity.case_insensitive_conflicts(_t(spark, data_dir, "users"))
 
 
+def platform_collation_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platform keys that collide, or find a parent, only if case and accents are ignored."""
+    return integrity.collation_conflicts(_tables(spark, data_dir, PLATFORM_TABLES))
+
+
 def _typed_load(spark: SparkSession, df: DataFrame, rules, name: str):
     root = new_run_dir(spark, f"{name}_typed_load")
     accepted, rejected = integrity.split_by_type(df, rules)
@@ -282,6 +287,25 @@ def cascade_change_plans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_plans(spark, data_dir).read()
 
 
+def change_with_children(
+    spark: SparkSession, root: str, tables: dict[str, DataFrame], references: list[integrity.Reference], changed: str,
+    keys: list[str], changes: DataFrame, restricted: list[tuple[DataFrame, list[str]]],
+) -> dict[str, DataFrame]:
+    """Delete and rename rows of ``changed`` and carry it through every table that references it.
+
+    Tables are stored below ``root`` as given and then as changed, and refused
+    changes with their reason in ``root``/refused_changes. See
+    ``operators.cascades`` for ``changes`` and ``restricted``.
+    """
+    stored = {name: VersionedTable(spark, f"{root}/{name}") for name in tables}
+    before = {name: table.read(table.overwrite(tables[name])) for name, table in stored.items()}
+    cascades.accepted_changes(before[changed], keys, changes, restricted).write.parquet(f"{root}/judged_changes")
+    judged = spark.read.parquet(f"{root}/judged_changes")
+    judged.filter("reason IS NOT NULL").write.parquet(f"{root}/refused_changes")
+    after = cascades.cascade(before, references, changed, keys, judged.filter("reason IS NULL").drop("reason"))
+    return {name: stored[name].read(stored[name].overwrite(rows, operation="CASCADE")) for name, rows in after.items()}
+
+
 def contract_version_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the contracts gained and lost when plans were withdrawn and renamed."""
     contracts = change_plans(spark, data_dir)
@@ -436,6 +460,14 @@ def table_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_profile(spark, _tables(spark, data_dir, ALL_TABLES))
 
 
+def table_profile_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct, middle and frequent values of every column, from summaries stored as a table."""
+    stored = VersionedTable(spark, f"{new_run_dir(spark, 'table_profile_estimates')}/summaries")
+    for name, df in _tables(spark, data_dir, ALL_TABLES).items():
+        stored.append(profiling.column_summaries(df, name))
+    return profiling.profile_estimates(stored.read())
+
+
 def column_null_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs per column of the platform and shop tables."""
     return profiling.column_null_counts(_tables(spark, data_dir, list(profiling.PROFILED_COLUMNS)))
