@@ -20,6 +20,7 @@ from tierline.plans.sales_pipeline import (
     propagate_late,
     refresh_gold_incrementally,
     refresh_silver_incrementally,
+    rows_labelled,
     run_correction,
     run_first_load,
     undo_correction,
@@ -343,3 +344,14 @@ def test_row_changes_turn_one_table_into_the_other(spark):
     found = {(r.k, r.n): (r.copies_before, r.copies_after) for r in row_changes(one, two).collect()}
     assert found == {("a", 1): (2, 1), ("a", None): (1, 2), ("b", 2): (1, 0), ("c", 3): (0, 1)}
     assert row_changes(one, one).isEmpty()
+
+
+def test_a_correction_reads_only_the_writes_of_its_batch(spark, scratch_dir, raw, late):
+    lake = SalesLake(spark, scratch_dir)
+    run_first_load(lake, raw, T0)
+    versions = run_correction(lake, late, T1)
+    for table in (lake.bronze, lake.silver):
+        batch = rows_labelled(table, "libro oculto 2019")
+        folders = {r[0].split("/write=v")[1].split("-")[0] for r in batch.select(F.input_file_name()).distinct().collect()}
+        assert folders == {str(versions["bronze"])}
+        assert rows(batch) == rows(table.read().filter("source_system = 'libro oculto 2019'"))

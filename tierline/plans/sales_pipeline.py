@@ -81,6 +81,20 @@ def _params(run_id: str | None, step: str, **extra) -> dict[str, str]:
     return p
 
 
+def rows_labelled(table: VersionedTable, label: str, version: int | None = None) -> DataFrame:
+    """The rows of source ``label`` in ``table``.
+
+    The history records of most writes that they hold one source only. Such a
+    write is read whole or not at all; only the others are filtered.
+    """
+    known = {v: table.parameters(v).get("only_label") for v in table.writes(version)}
+    own = table.read_writes([v for v, only in known.items() if only == label], version)
+    mixed = [v for v, only in known.items() if only is None]
+    if not mixed:
+        return own
+    return own.unionByName(table.read_writes(mixed, version).filter(F.col("source_system") == label))
+
+
 def bronze_rows(raw: DataFrame, load_time, label: str = FIRST_LOAD_LABEL) -> DataFrame:
     """Raw lines as bronze rows: names normalised, lineage stamped, nothing dropped."""
     df = normalize_names(raw)
@@ -98,7 +112,7 @@ def ingest_bronze(
     return lake.bronze.overwrite(
         bronze_rows(raw, load_time),
         operation="WRITE",
-        parameters=_params(run_id, "bronze"),
+        parameters=_params(run_id, "bronze", only_label=FIRST_LOAD_LABEL),
     )
 
 
@@ -111,11 +125,13 @@ def build_silver(
         return done
     bv = lake.bronze.latest_version() if bronze_version is None else bronze_version
     silver = clean_sales(lake.bronze.read(bv))
+    labels = {lake.bronze.parameters(v).get("only_label") for v in lake.bronze.writes(bv)}
+    one_source = {"only_label": labels.pop()} if len(labels) == 1 and None not in labels else {}
     return lake.silver.overwrite(
         silver,
         partition_by=["year"],
         operation="WRITE",
-        parameters=_params(run_id, "silver", bronze_version=bv),
+        parameters=_params(run_id, "silver", bronze_version=bv, **one_source),
     )
 
 
@@ -229,8 +245,8 @@ def propagate_late(
         return lake.silver.overwrite(clean_sales(lake.bronze.read(bv)).select(*silver.columns), parameters=params)
     is_late = F.col("source_system").eqNullSafe(label)
     others = clean_sales(added.filter(~is_late)).select(*silver.columns)
-    late_clean = clean_sales(lake.bronze.read(bv).filter(is_late)).select(*silver.columns)
-    present = silver.filter(is_late)
+    late_clean = clean_sales(rows_labelled(lake.bronze, label, bv)).select(*silver.columns)
+    present = rows_labelled(lake.silver, label, sv)
     if present.isEmpty():
         if not others.isEmpty():
             # Stored by itself, so that the batch can be taken out again without a rewrite.
@@ -264,15 +280,14 @@ def run_correction(
 def _without_label(table: VersionedTable, label: str, parameters: dict[str, str]) -> int:
     """A new version of ``table`` without the rows of source ``label``.
 
-    Versions that hold nothing else are dropped whole. Only if other versions
-    hold such rows too (their column statistics tell most files apart unread)
-    is the table rewritten.
+    Writes that hold nothing else are dropped whole. Only if a write of mixed
+    sources holds such rows too is the table rewritten.
     """
-    own = [v for v in table.writes() if table.parameters(v).get("only_label") == label]
-    rest = table.read_writes([v for v in table.writes() if v not in own])
-    if rest.filter(F.col("source_system") == label).isEmpty():
-        return table.drop_writes(own, parameters=parameters)
-    kept = rest.filter(~F.col("source_system").eqNullSafe(label))
+    known = {v: table.parameters(v).get("only_label") for v in table.writes()}
+    mixed = table.read_writes([v for v, only in known.items() if only is None])
+    if mixed.filter(F.col("source_system") == label).isEmpty():
+        return table.drop_writes([v for v, only in known.items() if only == label], parameters=parameters)
+    kept = table.read_writes([v for v, only in known.items() if only != label]).filter(~F.col("source_system").eqNullSafe(label))
     return table.overwrite(kept, operation="DELETE", parameters=parameters)
 
 
