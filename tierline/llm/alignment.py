@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +52,16 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(np.arange(len(a_ends)), count), np.arange(count.sum()) + np.repeat(first - before, count)
 
 
-#: n_a, n_b, n_groups, groups, and the linked ids of A and of B as 32-bit numbers.
-Alignment = tuple[int, int, int, str, bytes, bytes]
+#: n_a, n_b, n_groups, n_links, groups, and the linked ids of A and of B.
+Alignment = tuple[int, int, int, int, str, bytes, bytes]
 #: A text that a tokenizer changes; it has no tokens.
-CHANGED: Alignment = (0, 0, 0, "", b"", b"")
+CHANGED: Alignment = (0, 0, 0, 0, "", b"", b"")
+
+
+def linked_ids(n_links: pa.Array, links: pa.Array) -> np.ndarray:
+    """The numbers in a column ``link_a`` or ``link_b``, one after another."""
+    data, total = b"".join(links.to_pylist()), pc.sum(n_links).as_py()
+    return np.frombuffer(data, f"<u{len(data) // total}").astype(np.int64) if total else np.empty(0, np.int64)
 
 
 class Aligner:
@@ -78,6 +85,7 @@ class Aligner:
         ]
         self.blank = self.b.piece_to_id(BLANK)
         self.b_sizes = np.array([len(token) for token in self.b_bytes])
+        self.link_type = np.dtype("<u2" if max(len(self.a_sizes), len(self.b_sizes)) <= 1 << 16 else "<u4")
         self.stretches = re.compile("(?s).+" if any(BLANK in piece.lstrip(BLANK) for piece in pieces) else STRETCH)
         # Decimal ids after each separator: A's tokens first, then B's.
         self.shown = [mark + str(k) for mark in ("", ";", ",") for k in range(len(self.a_sizes))]
@@ -97,9 +105,9 @@ class Aligner:
             self.known.update(zip(stretches, self.stretches_aligned(stretches)))
         found = []
         for stretches in cut:
-            n_a, n_b, n_groups, groups, link_a, link_b = zip(*map(self.known.__getitem__, stretches or [""]))
+            n_a, n_b, n_groups, n_links, groups, link_a, link_b = zip(*map(self.known.__getitem__, stretches or [""]))
             found.append(
-                (sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(link_a), b"".join(link_b))
+                (sum(n_a), sum(n_b), sum(n_groups), sum(n_links), ";".join(groups), b"".join(link_a), b"".join(link_b))
                 if all(n_a) else CHANGED
             )
         return found
@@ -139,12 +147,13 @@ class Aligner:
         n_groups = np.diff(np.r_[-1, group[to_a[1:] - 1]])
 
         at_a, at_b = overlaps(a_ends, b_ends)
-        cuts = (4 * np.searchsorted(at_a, to_a)).tolist()
+        first_links = np.searchsorted(at_a, to_a)
+        cuts = (self.link_type.itemsize * first_links).tolist()
         links = [
             [ids[start:end] for start, end in zip(cuts, cuts[1:])]
-            for ids in (a[at_a].astype("<i4").tobytes(), b[at_b].astype("<i4").tobytes())
+            for ids in (a[at_a].astype(self.link_type).tobytes(), b[at_b].astype(self.link_type).tobytes())
         ]
-        return zip(np.diff(to_a).tolist(), np.diff(to_b).tolist(), n_groups.tolist(), groups, *links)
+        return zip(np.diff(to_a).tolist(), np.diff(to_b).tolist(), n_groups.tolist(), np.diff(first_links).tolist(), groups, *links)
 
 
 def align(
@@ -153,9 +162,9 @@ def align(
 ) -> DataFrame:
     """Aligned tokens of every row of ``docs``.
 
-    Returns the id column, n_a, n_b and n_groups; ``groups``, the ids of every
+    Returns the id column, n_a, n_b, n_groups and n_links; ``groups``, the ids of every
     group as ``a1,a2|b1;a3|b2,b3``; and ``link_a`` and ``link_b``, the ids of all
-    overlapping tokens. ``show`` may turn the groups of a text into a shorter
+    overlapping tokens as little-endian numbers, which ``linked_ids`` reads. ``show`` may turn the groups of a text into a shorter
     form before they leave the worker. A is the byte-level tokenizer, reading the text after a
     blank, B the sentencepiece model, which adds that blank itself. Strings of
     special tokens are ordinary text. A text that is NULL or empty, or whose
@@ -165,21 +174,19 @@ def align(
     """
     ranks, _ = byte_ranks(json.loads(byte_tokenizer_json))
     given = docs.sparkSession.sparkContext.broadcast((ranks, piece_model))
-    names = ["id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"]
+    names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "link_a", "link_b"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*given.value)
         for batch in slices(batches, 100):
-            n_a, n_b, n_groups, groups, *links = zip(*aligner.align(batch.column(1).to_pylist()))
-            columns = [pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(map(show, groups))]
-            for ids in links:
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                columns.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
+            *counts, groups, link_a, link_b = zip(*aligner.align(batch.column(1).to_pylist()))
+            columns = [*(pa.array(c, pa.int64()) for c in counts), pa.array(map(show, groups), pa.string())]
+            columns += [pa.array(ids, pa.binary()) for ids in (link_a, link_b)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
     rows = id_and_text(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>"
+    schema = f"id {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, link_a binary, link_b binary"
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
@@ -188,12 +195,12 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            a, b = (column.flatten().to_numpy().astype(np.int64) for column in batch.columns)
+            a, b = (linked_ids(batch.column(0), batch.column(k)) for k in (1, 2))
             pairs, count = np.unique(a << 32 | b, return_counts=True)
             columns = [(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), count]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "n"])
 
-    parts = aligned.select("link_a", "link_b").mapInArrow(run, "a int, b int, n long")
+    parts = aligned.select("n_links", "link_a", "link_b").mapInArrow(run, "a int, b int, n long")
     counts = written(parts.groupBy("a", "b").agg(F.sum("n").alias("count")), "token-pairs")
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
     return counts.join(highest, "b").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best"))
@@ -202,7 +209,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 def with_pair_counts(aligned: DataFrame) -> DataFrame:
     """``aligned`` without its links, but with what the whole corpus tells about them.
 
-    Adds n_links; n_best, the links whose pair has the highest count of its B
+    Adds n_best, the links whose pair has the highest count of its B
     id; and count_sum, the counts of all links added up. The most frequent pairs
     are looked up where the links are; links of all other pairs are joined.
     """
@@ -219,8 +226,8 @@ def with_pair_counts(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, count, best = frequent.value
         for batch in slices(batches):
-            a, b = (batch.column(k).flatten().to_numpy().astype(np.int64) for k in (1, 2))
-            sizes = batch.column(1).value_lengths().to_numpy()
+            a, b = (linked_ids(batch.column(1), batch.column(k)) for k in (2, 3))
+            sizes = batch.column(1).to_numpy()
             links = a << 32 | b
             at = np.searchsorted(keys, links, side="right") - 1
             known = keys[at] == links
@@ -233,12 +240,11 @@ def with_pair_counts(aligned: DataFrame) -> DataFrame:
             sums = [added(np.where(known, values[at], 0)) for values in (best, count)]
             rest = np.r_[0, np.cumsum(~known)][np.r_[0, ends]].astype(np.int32)
             others = pa.ListArray.from_arrays(pa.array(rest), pa.array(links[~known]))
-            columns = [batch.column(0), pa.array(sizes.astype(np.int64)), *map(pa.array, sums), others]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "n_links", "n_best", "count_sum", "others"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums), others], ["row", "n_best", "count_sum", "others"])
 
     found = written(
-        stored.select("row", "link_a", "link_b").mapInArrow(
-            run, "row long, n_links long, n_best long, count_sum long, others array<long>"
+        stored.select("row", "n_links", "link_a", "link_b").mapInArrow(
+            run, "row long, n_best long, count_sum long, others array<long>"
         ),
         "link-counts",
     )
@@ -246,6 +252,6 @@ def with_pair_counts(aligned: DataFrame) -> DataFrame:
         pairs.withColumn("pair", F.shiftleft(F.col("a").cast("long"), 32).bitwiseOR(F.col("b").cast("long"))), "pair"
     )
     sums = found.drop("others").unionByName(
-        other.select("row", F.lit(0).cast("long").alias("n_links"), F.col("best").cast("long").alias("n_best"), F.col("count").alias("count_sum"))
-    ).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")])
+        other.select("row", F.col("best").cast("long").alias("n_best"), F.col("count").alias("count_sum"))
+    ).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_best", "count_sum")])
     return stored.select("row", *kept).join(sums, "row").drop("row")

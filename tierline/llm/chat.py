@@ -30,20 +30,28 @@ def unescaped(text: Column) -> Column:
 
 
 def token_estimate(text: Column) -> Column:
-    """Tokens of a text: its runs of letters or digits, in pieces of six, and other characters."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,6}|[^\p{L}\p{N}\s]")).cast("long")
+    """An upper estimate of a text's tokens in byte-level vocabularies.
+
+    Latin letters without accents count in pieces of four and digits in pieces of
+    three; every other visible character counts by its bytes, as a vocabulary
+    that lacks it would need.
+    """
+    pieces = F.regexp_count(text, F.lit(r"[A-Za-z]{1,4}|[0-9]{1,3}|[!-/:-@\[-`{-~]"))
+    other = F.regexp_replace(text, r"[\x00-\x7F]+", "")
+    return (pieces + F.octet_length(other)).cast("long")
 
 
 def chat_windows(
     conversations: DataFrame, budget: int = 2048, history: int = 256, conv_col: str = "conv_id",
-    turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
+    turn_col: str = "turn", role_col: str = "role", text_col: str = "text", tokens_col: str | None = None,
 ) -> DataFrame:
     """One row per training window of every conversation.
 
     Columns: the conversation column, window (from 0), formatted, new_from (the
     characters before the window's own turns), targets (start and length, in
     characters of ``formatted``, of each text under the loss mask), n_turns (its
-    own turns) and n_tokens (estimated, of the whole window).
+    own turns) and n_tokens (of the whole window). Tokens are those that
+    ``tokens_col`` names for every text, or else estimated.
 
     Turns are ordered by number, then role and text; NULL comes first, and
     repeated rows are turns of their own. NULL roles and texts count as empty. A
@@ -59,9 +67,12 @@ def chat_windows(
     every = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_system = F.col("role") == SYSTEM
     turns = (
-        conversations.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))
+        conversations.select(
+            F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"),
+            (token_estimate(text) if tokens_col is None else F.coalesce(F.col(tokens_col).cast("long"), zero)).alias("tokens"),
+        )
         .withColumn("part", F.concat(F.lit(TURN), "role", F.lit(TEXT), "text", F.lit(END)))
-        .withColumn("tokens", token_estimate(F.col("text")) + MARKS)
+        .withColumn("tokens", F.col("tokens") + MARKS)
         .withColumn("number", F.row_number().over(ordered))
         .withColumn("tokens_before", F.coalesce(F.sum("tokens").over(before), zero))
         .withColumn("chars_before", F.coalesce(F.sum(F.length("part")).over(before), zero))

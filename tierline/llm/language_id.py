@@ -28,8 +28,8 @@ MOST_GRAMS = 40_000
 #: How quickly the score rises with the lead in cosine over the next language.
 SHARPNESS = 20.0
 
-#: Characters under which a text is too short to be told from an unknown language.
-SHORT = 200
+#: Characters at which half the similarity of a long text is asked for; short texts are far from any profile.
+HALF_SIMILAR = 200
 
 _LETTER = np.zeros(0x110000, dtype=np.uint16)
 
@@ -163,8 +163,8 @@ def keep_known(docs: DataFrame, prototypes: Prototypes, least_similarity: float
     """The rows of ``docs``, with their columns, whose text resembles a learned language.
 
     Texts without a letter go, and those whose cosine with every prototype is
-    under ``least_similarity``, unless they have fewer than ``SHORT`` letters:
-    a short text may be far from the profile of its own language.
+    under ``least_similarity``. Of a text with n characters, n / (n + 200) of
+    that is asked, for a short text is far from the profile of its own language.
     """
     shared, at = docs.sparkSession.sparkContext.broadcast(prototypes), docs.columns.index(text_col)
 
@@ -174,8 +174,8 @@ def keep_known(docs: DataFrame, prototypes: Prototypes, least_similarity: float
         for batch in slices(batches, 200):
             texts = [t or "" for t in batch.column(at).to_pylist()]
             found, lettered = encoder.encode(texts)
-            near = (found @ vectors.T).max(axis=1, initial=-1.0) >= least_similarity
-            short = np.array([len(t) < SHORT for t in texts])
-            yield batch.filter(pa.array(lettered & (near | short)))
+            size = np.array([len(t) for t in texts])
+            near = (found @ vectors.T).max(axis=1, initial=-1.0) >= least_similarity * size / (size + HALF_SIMILAR)
+            yield batch.filter(pa.array(lettered & near))
 
     return docs.mapInArrow(run, docs.schema)

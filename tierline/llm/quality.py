@@ -26,6 +26,8 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 VECTOR = {"length": 0.08, "symbols": 0.06, "lines": 0.1, "repeats": 0.1, "others": 0.08}
 #: Share of a group that forms its bulk, concentration steps, and rows from which a group is judged.
 BULK, STEPS, LEAST_GROUP = 0.75, 3, 50
+#: Number of the group of all texts, which is estimated from however few there are.
+ALL_TEXTS = 0
 #: Median of the chi-square distribution with five degrees of freedom, and the squared distance that
 #: rejects a text: the quantile that a normal vector exceeds once in 100,000.
 CHI2_MEDIAN, MOST_DISTANCE = 4.351, 30.856
@@ -101,7 +103,7 @@ def base_failed(stats: Column) -> Column:
 def group_keys(lang_col: str, source_col: str) -> Column:
     """Numbers of a text's language and source, of its language, and of all texts; NULL is a value of its own."""
     lang, source = ([F.col(c).isNull(), F.col(c)] for c in (lang_col, source_col))
-    return F.array(F.xxhash64(*lang, *source), F.xxhash64(*lang), F.lit(0).cast("long"))
+    return F.array(F.xxhash64(*lang, *source), F.xxhash64(*lang), F.lit(ALL_TEXTS).cast("long"))
 
 
 def vector(stats: Column) -> list[Column]:
@@ -151,7 +153,7 @@ def fit(stats: DataFrame) -> DataFrame:
     # The first bulk is nearest to the medians, with the spread granted to any group.
     start = rows.groupBy("family").agg(
         *(F.percentile_approx(c, 0.5).alias(f"mean_{i}") for i, c in enumerate(x)), F.count(F.lit(1)).alias("n")
-    ).filter(F.col("n") >= LEAST_GROUP).drop("n")
+    ).filter((F.col("n") >= LEAST_GROUP) | (F.col("family") == ALL_TEXTS)).drop("n")
     estimate = written(
         start.select(
             "*", *(F.lit(spread if i == j else 0.0).alias(f"l_{i}_{j}") for i, spread in enumerate(VECTOR.values()) for j in range(i + 1))
@@ -205,8 +207,7 @@ def quality_verdicts(
     do) or more than 20 % of them in repeated five-word windows. Others are kept
     unless they are outliers of their language and source; NULL is a language or
     source like any other. Sources with under 50 texts in a language are held
-    against the whole language, and languages with under 50 against all texts;
-    only tables with under 50 texts have no outliers.
+    against the whole language, and languages with under 50 against all texts.
     Repeated rows and NULL ids are kept, other columns ignored, and an empty
     table gives an empty result.
     """
