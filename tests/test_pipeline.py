@@ -355,3 +355,10 @@ def test_a_correction_reads_only_the_writes_of_its_batch(spark, scratch_dir, raw
         folders = {r[0].split("/write=v")[1].split("-")[0] for r in batch.select(F.input_file_name()).distinct().collect()}
         assert folders == {str(versions["bronze"])}
         assert rows(batch) == rows(table.read().filter("source_system = 'libro oculto 2019'"))
+
+
+def test_cleanup_keeps_the_newest_bronze_version_whole(spark, sf_small):
+    found = [tuple(r) for r in sj.versions_cleanup_job(spark, sf_small).collect()]
+    expected = sj.ops.correction_audit(read_table(spark, sf_small, "late_sales"), read_table(spark, sf_small, "sales_raw"))
+    rows = read_table(spark, sf_small, "sales_raw").count() + expected.filter("status <> 'skipped'").count()
+    assert found == [(0, False, None), (1, False, None), (2, False, None), (3, True, rows)]

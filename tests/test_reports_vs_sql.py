@@ -64,6 +64,8 @@ CASES = [
     (pj.restrict_delete_movies_job, integrity.RESTRICT_DELETE_MOVIES_SQL),
     (pj.cascade_change_plans_job, integrity.CASCADE_CHANGE_PLANS_SQL),
     (pj.contract_plan_changes_job, platform.CONTRACT_PLAN_CHANGES_SQL),
+    (pj.plan_viewing_by_month_job, platform.PLAN_VIEWING_BY_MONTH_SQL),
+    (sj.revenue_restatements_job, sales.REVENUE_RESTATEMENTS_SQL),
     (pj.viewer_retention_job, platform.VIEWER_RETENTION_SQL),
     (pj.ratings_without_views_job, platform.RATINGS_WITHOUT_VIEWS_SQL),
 ]

@@ -195,3 +195,47 @@ def test_dropped_writes_leave_the_table_but_not_its_past(spark, scratch_dir, peo
         fresh.drop_writes([1])
     fresh.compact()
     assert fresh.read().count() == 6
+
+
+def test_removed_versions_free_their_space_and_kept_ones_stay_whole(spark, scratch_dir, people):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "people"))
+    for _ in range(2):
+        t.overwrite(people)
+        t.append(people.limit(1))
+    assert t.remove_old_versions(keep=1) == []
+    # Version 3 still holds what version 2 wrote.
+    assert sorted(name.split("-")[0] for name in os.listdir(t.data_root)) == ["write=v2", "write=v3"]
+    assert t.read().count() == 4 and t.readable_versions() == [3]
+    for reader in (t, VersionedTable(spark, t.path)):
+        with pytest.raises(VersionNotFound, match="removed"):
+            reader.read(2)
+        assert reader.history().count() == 4
+        assert reader.read_appended(1) is None
+    before = sorted(os.listdir(t.data_root))
+    assert t.remove_old_versions(keep=1) == [] and sorted(os.listdir(t.data_root)) == before
+    assert t.overwrite(people) == 4
+
+
+def test_cleanup_can_be_repeated_after_a_stop(spark, scratch_dir, people, monkeypatch):
+    t = VersionedTable(spark, os.path.join(scratch_dir, "people"))
+    for _ in range(3):
+        t.overwrite(people)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr("tierline.sources.versioned.delete_folder", stop)
+        t.remove_old_versions(keep=1)
+    assert t.read().count() == 3
+    t.remove_old_versions(keep=1)
+    assert len(os.listdir(t.data_root)) == 1 and t.read().count() == 3
+
+
+def test_cleanup_deletes_only_folders_of_its_own_run(spark, scratch_dir, people):
+    path = os.path.join(scratch_dir, "people")
+    VersionedTable(spark, path).overwrite(people)
+    later = VersionedTable(spark, path)
+    later.overwrite(people)
+    left = later.remove_old_versions(keep=1)
+    assert [os.path.basename(f).split("-")[0] for f in left] == ["write=v0"] and os.path.isdir(left[0])

@@ -100,6 +100,56 @@ def monthly_active_viewers(views: DataFrame) -> DataFrame:
     )
 
 
+def contract_periods(contracts: DataFrame) -> DataFrame:
+    """(user_nickname, contract_type, start_date, end_date): days covered by a plan, each day once.
+
+    Contracts of one user and plan that overlap become one period. They are
+    first reduced to one row per start day, so the window over a user and plan
+    holds at most one row per calendar day. Open periods end in 9999.
+    """
+    ends = F.coalesce("end_date", F.lit(_dt.date(9999, 12, 31)))
+    starts = (
+        contracts.select("user_nickname", "contract_type", "start_date", ends.alias("end_date"))
+        .filter(F.col("contract_type").isNotNull() & (F.col("start_date") <= F.col("end_date")))
+        .groupBy("user_nickname", "contract_type", "start_date")
+        .agg(F.max("end_date").alias("end_date"))
+    )
+    plan = Window.partitionBy("user_nickname", "contract_type").orderBy("start_date")
+    reached = F.max("end_date").over(plan.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start_date") > reached, F.lit(True)).cast("int")
+    return (
+        starts.withColumn("begins", begins)
+        .withColumn("period", F.sum("begins").over(plan))
+        .groupBy("user_nickname", "contract_type", "period")
+        .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+        .drop("period")
+    )
+
+
+def plan_viewing_by_month(views: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Views and viewers per month and subscription plan; plan NULL: watched without a running contract.
+
+    Repeated rows count once, and a view under two plans counts for both. Views
+    are counted per user and day before they meet the contracts, so a very
+    active user costs one row per day there.
+    """
+    days = (
+        views.filter(F.col("view_date").isNotNull())
+        .select("user_nickname", "movie_title", "movie_director", "view_date")
+        .distinct()
+        .groupBy("user_nickname", "view_date")
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+    periods = contract_periods(contracts)
+    covered = (days["user_nickname"] == periods["user_nickname"]) & days["view_date"].between(periods["start_date"], periods["end_date"])
+    per_user = (
+        days.join(periods, covered, "left")
+        .groupBy(F.trunc("view_date", "month").alias("month_start"), "contract_type", days["user_nickname"])
+        .agg(F.sum("views").alias("views"))
+    )
+    return per_user.groupBy("month_start", "contract_type").agg(F.sum("views").alias("views"), F.count("user_nickname").alias("viewers"))
+
+
 def user_last_view(users: DataFrame, views: DataFrame) -> DataFrame:
     """Each user's latest viewing day, movies watched that day and total views.
 
@@ -481,3 +531,11 @@ SELECT *, viewers / cohort_users AS retention FROM (
   FROM cohorts c JOIN movie_views ON user_nickname = nickname
   WHERE view_date >= cohort_month
   GROUP BY cohort_month, months_after)"""
+
+PLAN_VIEWING_BY_MONTH_SQL = """
+WITH watched AS (SELECT DISTINCT * FROM movie_views WHERE view_date IS NOT NULL),
+planned AS (
+  SELECT DISTINCT w.*, c.contract_type FROM watched w LEFT JOIN contracts c
+    ON c.user_nickname = w.user_nickname AND c.start_date <= w.view_date AND (c.end_date IS NULL OR c.end_date >= w.view_date))
+SELECT date_trunc('month', view_date)::DATE AS month_start, contract_type, count(*) AS views, count(DISTINCT user_nickname) AS viewers
+FROM planned GROUP BY ALL"""

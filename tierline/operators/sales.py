@@ -246,6 +246,26 @@ def late_file_lines(silver: DataFrame) -> DataFrame:
     )
 
 
+def revenue_restatements(silver: DataFrame) -> DataFrame:
+    """Revenue that each monthly file added to each month of sale, and the total so far.
+
+    Lines without a date, and lines of files not named ``Sales_YYYY_MM_k.csv``,
+    are left out. The running total orders one row per pair of months.
+    """
+    pattern = r"^Sales_([0-9]{4})_([0-9]{2})_[0-9]+\.csv$"
+    year, month = (F.regexp_extract("source_file", pattern, k).try_cast("int") for k in (1, 2))
+    file_month = F.to_date(F.try_make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+    added = (
+        silver.filter(F.col("year").isNotNull())
+        .select(F.to_date(F.trunc("order_ts", "month")).alias("sale_month"), file_month.alias("file_month"), "quantity", "price")
+        .filter(F.col("file_month").isNotNull())
+        .groupBy("sale_month", "file_month")
+        .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(_amount_sum(), F.lit(0)).cast(MONEY).alias("added"))
+    )
+    so_far = Window.partitionBy("sale_month").orderBy("file_month").rowsBetween(Window.unboundedPreceding, 0)
+    return added.withColumn("total", F.sum("added").over(so_far).cast(MONEY))
+
+
 def repeated_lines(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """Lines identical in every column (NULL equal to NULL) that occur twice or more."""
     return (
@@ -469,3 +489,12 @@ FROM (
       OR order_date IS NULL OR purchase_address IS NULL THEN 'incomplete'
     WHEN product = 'Product' THEN 'header' END AS reason
   FROM late_sales l)"""
+
+REVENUE_RESTATEMENTS_SQL = "WITH" + SILVER_FROM_RAW_SQL + r""",
+monthly AS (
+  SELECT date_trunc('month', order_ts)::DATE AS sale_month, count(*) AS lines, coalesce(sum(amount), 0) AS added,
+    try_strptime(regexp_extract(source_file, '^Sales_([0-9]{4}_[0-9]{2})_[0-9]+\.csv$', 1), '%Y_%m')::DATE AS file_month
+  FROM silver_t WHERE year IS NOT NULL GROUP BY sale_month, file_month)
+SELECT sale_month, file_month, lines, added::DECIMAL(38,2) AS added,
+  (SELECT sum(e.added) FROM monthly e WHERE e.sale_month = m.sale_month AND e.file_month <= m.file_month)::DECIMAL(38,2) AS total
+FROM monthly m WHERE file_month IS NOT NULL"""

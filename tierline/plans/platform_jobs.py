@@ -74,6 +74,11 @@ def monthly_active_viewers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return platform.monthly_active_viewers(_t(spark, data_dir, "movie_views"))
 
 
+def plan_viewing_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and viewers per month and subscription plan, and those without a running contract."""
+    return platform.plan_viewing_by_month(_t(spark, data_dir, "movie_views"), _t(spark, data_dir, "contracts"))
+
+
 def user_last_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest viewing day, movies watched that day and total views."""
     return platform.user_last_view(_t(spark, data_dir, "users"), _t(spark, data_dir, "movie_views"))

@@ -296,6 +296,23 @@ def late_file_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_file_lines(silver_plan(spark, data_dir))
 
 
+def revenue_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue grew with every later monthly file."""
+    return ops.revenue_restatements(silver_plan(spark, data_dir))
+
+
+def versions_cleanup_job(spark: SparkSession, data_dir: str, keep: int = 1) -> DataFrame:
+    """Bronze written four times, then only its ``keep`` newest versions; each version with the rows it still holds."""
+    lake = _lake(spark, "versions_cleanup")
+    for _ in range(2):
+        ingest_bronze(lake, _raw(spark, data_dir))
+        merge_late(lake, _late(spark, data_dir))
+    lake.bronze.remove_old_versions(keep)
+    kept = set(lake.bronze.readable_versions())
+    rows = [(v, v in kept, lake.bronze.read(v).count() if v in kept else None) for v in range(lake.bronze.latest_version() + 1)]
+    return spark.createDataFrame(rows, "version bigint, readable boolean, rows bigint")
+
+
 def line_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of line amounts per year."""
     return ops.line_amount_quantiles(silver_plan(spark, data_dir))

@@ -23,6 +23,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.isFile(hpath))
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` with all it holds; nothing happens if it is gone already."""
+    fs, hpath = file_system(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Paths of the files in ``folder`` ending in ``suffix`` (hidden files skipped)."""
     fs, hpath = file_system(spark, folder)

@@ -5,6 +5,7 @@ A table lives in one folder::
     <table>/data/write=v<N>-<token>/   rows written by version N (with any partition
                                  sub-folders below it); never changed again
     <table>/history/<N>.json     one small JSON entry per committed version
+    <table>/cleanups/<N>.json    versions before N were removed
 
 The history entry of a version is created only after its data folder was
 committed, so a write that stops half way is never visible: readers only read
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.sources.filesystem import create_text, list_files
+from tierline.sources.filesystem import create_text, delete_folder, folder_exists, list_files
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -93,6 +94,9 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.data_root = f"{self.path}/data"
         self.history_path = f"{self.path}/history"
+        self.cleanups_path = f"{self.path}/cleanups"
+        self._own_folders: set[str] = set()
+        self._kept_from: int | None = None
         self._names: list[str] = []
         self._cache: list[dict] | None = None
 
@@ -111,6 +115,7 @@ class VersionedTable:
     def refresh(self) -> None:
         """Forget cached history, e.g. after another process wrote the table."""
         self._cache = None
+        self._kept_from = None
 
     def history(self) -> DataFrame:
         """One row per version, newest first."""
@@ -156,6 +161,8 @@ class VersionedTable:
     def writes(self, version: int | None = None) -> list[int]:
         """The versions whose writes make up the table at ``version``, oldest first."""
         target = self._entry(version)
+        if target["version"] < self._first_kept():
+            raise VersionNotFound(f"version {version} of table {self.path} was removed")
         return [
             e["version"]
             for e in self._entries()
@@ -193,11 +200,12 @@ class VersionedTable:
         """Rows added by the versions after ``after`` up to ``upto``.
 
         Returns None when one of those versions rewrote the table (its base
-        lies after ``after``) or dropped rows that ``after`` held; the caller
-        must then start again from the whole table.
+        lies after ``after``) or dropped rows that ``after`` held, or when
+        ``after`` was removed; the caller must then start again from the whole
+        table.
         """
         target = self._entry(upto)
-        if target["base_version"] > after or set(self.writes(after)) - set(self.writes(upto)):
+        if after < self._first_kept() or target["base_version"] > after or set(self.writes(after)) - set(self.writes(upto)):
             return None
         return self.read_writes([v for v in self.writes(upto) if v > after], upto)
 
@@ -234,6 +242,7 @@ class VersionedTable:
         version = prev["version"] + 1 if prev else 0
         base = prev["base_version"] if (append and prev) else version
         data_path = f"{self.data_root}/write=v{version}-{uuid.uuid4().hex[:12]}"
+        self._own_folders.add(data_path)
 
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -339,6 +348,43 @@ class VersionedTable:
         """
         return self._commit(self.read(), "COMPACT", False, None, parameters)
 
+    # ------------------------------------------------------------------ cleanup
+    def _first_kept(self) -> int:
+        if self._kept_from is None:
+            cleanups = list_files(self.spark, self.cleanups_path, ".json")
+            self._kept_from = max((int(path.rsplit("/", 1)[-1].removesuffix(".json")) for path in cleanups), default=0)
+        return self._kept_from
+
+    def readable_versions(self) -> list[int]:
+        """All versions that can still be read, oldest first."""
+        return [e["version"] for e in self._entries() if e["version"] >= self._first_kept()]
+
+    def remove_old_versions(self, keep: int = 1) -> list[str]:
+        """Remove all but the ``keep`` newest versions and the stored rows that only they held.
+
+        Removed versions stay in the history, and reading one is an error. The
+        removal is recorded before anything is deleted, so a run that stops half
+        way leaves no version that reads incompletely, and can be repeated.
+
+        Only folders that this object wrote are deleted, those of stopped writes
+        included. Returns the other folders that no kept version needs, for
+        whoever owns them to delete.
+        """
+        if keep < 1:
+            raise ValueError("at least the newest version must be kept")
+        versions = self.readable_versions()
+        first = versions[-keep:][0] if versions else 0
+        if first > self._first_kept():
+            create_text(self.spark, f"{self.cleanups_path}/{first:020d}.json", json.dumps({"kept_from": first}))
+            self._kept_from = first
+        needed = {v for kept in self.readable_versions() for v in self.writes(kept)}
+        folders = {e["version"]: e["data_path"] for e in self._entries()}
+        in_use = {folders[v] for v in needed}
+        for folder in sorted(self._own_folders - in_use):
+            delete_folder(self.spark, folder)
+            self._own_folders.discard(folder)
+        return [f for f in sorted(set(folders.values()) - in_use) if folder_exists(self.spark, f)]
+
     # -------------------------------------------------------------------- names
     def register(self, name: str) -> bool:
         """Give the table a SQL name without copying it; a no-op if the name exists.
