@@ -25,6 +25,7 @@ from tierline.plans.sales_pipeline import (
     run_first_load,
     undo_correction,
 )
+from tierline.plans.sales_jobs import versions_cleanup_job
 from tierline.sources.tables import from_records, read_table
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -358,7 +359,7 @@ def test_a_correction_reads_only_the_writes_of_its_batch(spark, scratch_dir, raw
 
 
 def test_cleanup_keeps_the_newest_bronze_version_whole(spark, sf_small):
-    found = [tuple(r) for r in sj.versions_cleanup_job(spark, sf_small).collect()]
-    expected = sj.ops.correction_audit(read_table(spark, sf_small, "late_sales"), read_table(spark, sf_small, "sales_raw"))
+    found = [tuple(r) for r in versions_cleanup_job(spark, sf_small).collect()]
+    expected = ops.correction_audit(read_table(spark, sf_small, "late_sales"), read_table(spark, sf_small, "sales_raw"))
     rows = read_table(spark, sf_small, "sales_raw").count() + expected.filter("status <> 'skipped'").count()
     assert found == [(0, False, None), (1, False, None), (2, False, None), (3, True, rows)]
