@@ -83,12 +83,13 @@ def _xxh64(data):
     return xxhash.xxh64_intdigest(data, 42)
 
 
+@pytest.mark.parametrize("crowded", [0, 3, 64])
 @pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
-def test_near_links_connect_exactly_the_near_fingerprints(spark, max_bits):
+def test_near_links_connect_exactly_the_near_fingerprints(spark, max_bits, crowded):
     chosen = random.Random(max_bits)
-    centres = [chosen.getrandbits(63) for _ in range(6)]
+    centres = [chosen.getrandbits(64) - (1 << 63) for _ in range(6)]
     values = sorted({c ^ sum(1 << b for b in chosen.sample(range(63), chosen.randint(0, 4))) for c in centres for _ in range(8)})
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), max_bits).collect()
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), max_bits, crowded).collect()
     assert all((r.src ^ r.dst).bit_count() <= max_bits for r in links)
 
     def groups(pairs):

@@ -2,12 +2,16 @@
 
 Texts and benchmark items are brought to templates: numbers, units and names
 become typed placeholders. Windows of template words are joined by hash, and
-windows that follow each other at one distance form a passage. Windows with few
-ordinary words would match any row of numbers or names, so their hash is that of
-the exact words. Where a passage
+windows that follow each other at one distance form a passage. Where a passage
 has placeholders, the words behind them are compared: each word of the item must
 stand for one and the same word of the text throughout, else the passage only
 looks alike.
+
+Windows with few ordinary words would match any row of numbers or names, so a
+text's hash of them is that of the exact words in lower case. In a text in Title
+Case nearly every word looks like a name, so that its windows are of this kind.
+Items have both hashes, and a template in which names are ordinary words for
+texts in lower case or capitals; copies are found in any letter case.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from tierline.llm.tables import BLANKS, written
 
 #: Template words in a window, how many of them must be ordinary words, and words that make a passage.
 WINDOW, LEAST_PLAIN, PASSAGE = 8, 4, 13
+#: Words that an item has at least; shorter ones can't be told from ordinary phrases.
+SHORTEST_ITEM = 4
 NUMBER, UNIT, NAME = "#", "~", "@"
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec min h hr hours minutes seconds days weeks "
@@ -47,9 +53,9 @@ def plain_words(text: Column) -> Column:
 def template(text: Column) -> Column:
     """``text`` in lower case with placeholders for numbers, units after them, and names.
 
-    A name is a capitalised word within a sentence.
+    A name is a capitalised word within a sentence; words all in capitals are none.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{L}*", NAME)
+    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{Ll}\p{L}*", NAME)
     kept = F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}{NAME}\x20\x09-\x0D]+", "")
     numbered = F.regexp_replace(lowered(kept), r"\p{N}+", NUMBER)
     return F.regexp_replace(numbered, rf"(?<={NUMBER} ?)(?:{'|'.join(UNITS)})(?!\p{{L}})", UNIT)
@@ -74,43 +80,41 @@ def _few_plain(window: Column) -> Column:
 
 
 def item_windows(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
-    """(hash, item, item_at, needed, exact, named): windows of all items.
+    """(hash, item, item_at, needed, named): windows of all items, in each form that a text may give them.
 
-    ``exact`` windows are hashed by their exact words. An item's first word is
-    capitalised as any sentence's, but looks like a name where a text goes on
-    with it after a comma or colon; its window has both forms, the latter ``named``.
+    An item's first word is capitalised as any sentence's, but looks like a name
+    where a text goes on with it after a comma or colon; its window has that
+    form too, which is ``named``.
     """
     text = F.ltrim(F.coalesce(F.col(text_col), F.lit("")))
     within = F.concat(F.lit("a "), F.upper(F.substring(text, 1, 1)), F.substring(text, F.lit(2), F.length(text)))
     as_name = F.slice(template_words(within), F.lit(2), F.greatest(F.lit(0), F.size(template_words(within)) - 1))
-    forms = benchmark.select(
-        F.col(item_col).alias("item"), plain_words(text).alias("exact_words"),
-        F.explode(F.array(
-            F.struct(F.lit(False).alias("named"), template_words(text).alias("words")),
-            F.struct(F.lit(True).alias("named"), as_name.alias("words")),
-        )).alias("form"),
-    ).select("item", "exact_words", "form.*")
+    forms = [(False, template_words(text)), (False, template_words(lowered(text))), (True, as_name)]
     windows = (
-        forms.select("*", F.explode(_starts(F.col("words"))).alias("item_at"))
+        benchmark.select(
+            F.col(item_col).alias("item"), plain_words(text).alias("exact"),
+            F.explode(F.array(*[F.struct(F.lit(named).alias("named"), words.alias("words")) for named, words in forms])).alias("form"),
+        )
+        .select("item", "exact", "form.*")
+        .select("*", F.explode(_starts(F.col("words"))).alias("item_at"))
         .filter(~F.col("named") | (F.col("item_at") == 1))
-        .withColumn("exact", _few_plain(F.slice("words", F.col("item_at"), WINDOW)))
     )
-    hashed = F.when(F.col("exact"), F.xxhash64(F.slice("exact_words", F.col("item_at"), WINDOW))).otherwise(
-        F.xxhash64(F.slice("words", F.col("item_at"), WINDOW))
+    of_template, of_words = F.slice("words", F.col("item_at"), WINDOW), F.slice("exact", F.col("item_at"), WINDOW)
+    exact = F.struct(F.xxhash64(of_words).alias("hash"), F.lit(False).alias("named"))
+    hashes = F.when(_few_plain(of_template), F.array(exact)).otherwise(
+        F.array(exact, F.struct(F.xxhash64(of_template).alias("hash"), F.col("named").alias("named")))
     )
     return (
-        windows.select(hashed.alias("hash"), "item", "item_at", F.least(F.size("words"), F.lit(PASSAGE)).alias("needed"), "exact", "named")
-        .groupBy("hash", "item", "item_at", "needed", "exact").agg(F.min("named").alias("named"))
+        windows.select("item", "item_at", F.least(F.size("exact"), F.lit(PASSAGE)).alias("needed"), F.explode(hashes).alias("h"))
+        .groupBy("h.hash", "item", "item_at", "needed")
+        .agg(F.min("h.named").alias("named"))
     )
 
 
-def text_hashes(texts: DataFrame, exact: bool) -> DataFrame:
-    """(id, at, hash) of every window; with ``exact``, windows with few ordinary words are hashed by their exact words."""
+def text_hashes(texts: DataFrame) -> DataFrame:
+    """(id, at, hash) of every window; windows with few ordinary words are hashed by their exact words."""
     words = F.col("words")
     by_template = F.transform(_starts(words), lambda at: F.xxhash64(F.slice(words, at, WINDOW)))
-    split = texts.select("id", "text", template_words(F.col("text")).alias("words"))
-    if not exact:
-        return split.select("id", F.posexplode(by_template).alias("at", "hash"))
 
     def of_either(both: Column) -> Column:
         def of_window(at: Column) -> Column:
@@ -123,7 +127,26 @@ def text_hashes(texts: DataFrame, exact: bool) -> DataFrame:
     plain, slot = rf"(?: [^ {NUMBER}{UNIT}{NAME}]++(?= ))", rf" [^ {NUMBER}{UNIT}{NAME}]*+[{NUMBER}{UNIT}{NAME}][^ ]*+"
     some = F.concat(F.lit(" "), F.array_join(words, " ")).rlike(f"{slot}(?:{plain}{{0,{LEAST_PLAIN - 1}}}+{slot}){{{WINDOW - LEAST_PLAIN}}}")
     both = F.array(F.struct(words.alias("words"), plain_words(F.col("text")).alias("exact")))
-    return split.select("id", F.posexplode(F.when(some, F.transform(both, of_either)[0]).otherwise(by_template)).alias("at", "hash"))
+    return texts.select("id", "text", template_words(F.col("text")).alias("words")).select(
+        "id", F.posexplode(F.when(some, F.transform(both, of_either)[0]).otherwise(by_template)).alias("at", "hash")
+    )
+
+
+def short_copies(texts: DataFrame, benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """(id, item, first_word, n_words, changed) of items too short for a window, found by all their exact words."""
+    items = benchmark.select(F.col(item_col).alias("item"), plain_words(F.coalesce(F.col(text_col), F.lit(""))).alias("words")).select(
+        "item", F.size("words").alias("n_words"), F.xxhash64("words").alias("hash")
+    ).filter(F.col("n_words").between(SHORTEST_ITEM, WINDOW - 1))
+    lengths = sorted(r.n_words for r in items.select("n_words").distinct().collect())
+    words = F.col("words")
+
+    def runs(n: int) -> Column:
+        starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.struct((at - 1).alias("first_word"), F.lit(n).alias("n_words"), F.xxhash64(F.slice(words, at, n)).alias("hash")))
+
+    every = F.concat(*map(runs, lengths)) if lengths else F.array().cast("array<struct<first_word: int, n_words: int, hash: bigint>>")
+    found = texts.select("id", plain_words(F.col("text")).alias("words")).select("id", F.explode(every).alias("run")).select("id", "run.*")
+    return found.join(items, ["hash", "n_words"]).select("id", "item", "first_word", "n_words", F.lit(False).alias("changed"))
 
 
 def _consistent(pairs: Column) -> Column:
@@ -139,8 +162,9 @@ def leaks(
 
     Columns: the id column, the item column, first_word (in the text, from 0),
     n_words, and changed (whether a number, name or unit differs). A passage has
-    13 words, or the whole item if that is shorter; items under 8 words are too
-    short to tell from ordinary phrases and never match. Texts that are NULL,
+    13 words, or the whole item if that is shorter; items under 8 words match by
+    all their exact words, in any letter case, and those under 4 words, which
+    can't be told from ordinary phrases, never. Texts that are NULL,
     empty or clean give no row. Repeated rows and rows that share an id are
     reported once; other columns are ignored, and an empty table on either side
     gives an empty result.
@@ -149,8 +173,8 @@ def leaks(
     sent = F.broadcast(windows) if windows.count() <= MOST_SENT else windows
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     passages = written(
-        text_hashes(texts, exact=not windows.filter("exact").isEmpty())
-        .join(sent.drop("exact"), "hash")
+        text_hashes(texts)
+        .join(sent, "hash")
         .groupBy("id", "item", (F.col("at") + 1 - F.col("item_at")).alias("shift"))
         .agg(
             F.min("item_at").alias("first"), (F.max("item_at") + WINDOW - F.min("item_at")).alias("n_words"),
@@ -185,6 +209,8 @@ def leaks(
         .withColumn("changed", F.exists("pairs", lambda p: p["item"] != p["text"]))
     )
     columns = ["id", "item", (F.col("first") + F.col("shift") - 1).alias("first_word"), "n_words", "changed"]
-    found = plain.select(*columns).unionByName(checked.select(*columns))
+    found = plain.select(*columns).unionByName(checked.select(*columns)).unionByName(
+        short_copies(texts, benchmark, item_col, item_text_col)
+    )
     longest = F.max_by(F.struct("first_word", "n_words", "changed"), F.struct("n_words", -F.col("first_word"))).alias("best")
     return found.groupBy("id", "item").agg(longest).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.*")

@@ -68,14 +68,21 @@ NOTICES = [
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
              "be held liable for any damages arising from the use of this software."),
-    *((name, f"This work is licensed under the GNU {kind}General Public License, version {version}.") for name, (kind, version) in GNU.items()),
+    *((name, f"Licensed under the GNU {kind}General Public License{mark}{version}") for name, (kind, version) in GNU.items()
+      for mark in (" version ", " v")),
+    *((name, f"Licensed under {name.split('-')[0]}{mark}{version}") for name, (_, version) in GNU.items() for mark in ("v", " v", " ", " version ")),
     *((name, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
              f"{kind}General Public License as published by the Free Software Foundation, either version {version}")
       for name, (kind, version) in GNU.items()),
     *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.") for kind in CREATIVE_COMMONS for version in CC_VERSIONS),
     *((f"CC-{kind}-{version}", f"This work is licensed under a Creative Commons {name} {version} {where} License.")
       for kind, name in CREATIVE_COMMONS.items() for version, where in CC_VERSIONS.items()),
+    *((f"CC-{kind}-{version}", f"under the Creative Commons {name} {end}")
+      for kind, name in CREATIVE_COMMONS.items() for version in CC_VERSIONS for end in (f"License {version}", f"{version} License")),
 ]
+#: Licenses that are told by clauses a short notice doesn't have; only a tag names them.
+TAG_ONLY = ["BSD-2-Clause", "BSD-3-Clause"]
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES} - {"BSD"}) + TAG_ONLY]
 
 
 def increasing(values: list[int]) -> list[int]:

@@ -4,13 +4,15 @@ A text's fingerprint has a bit set where more than half of its word shingles'
 64-bit hashes have it set. Texts whose fingerprints differ in few bits are
 linked, and linked texts form groups.
 
-The search splits a fingerprint into segments and enumerates the small Hamming
-balls within them: every fingerprint enters an index under each value that one
-flipped segment gives, next to the unchanged other segments. Fingerprints that
-meet under a value are matches; their complete distance is checked before they
-are linked. Keeping the other segments in the key bounds what can meet under
-one value by the size of the ball, so a large family of near copies that share
-a whole segment never becomes all its pairs.
+The search splits a fingerprint into two segments, with a table of fingerprints
+for each. Of two near fingerprints, one segment differs in at most half the bits:
+every fingerprint enumerates the small Hamming ball around each of its segments,
+fetches the table entries under those values, and complete distances are checked.
+
+A large family of near copies shares a whole segment and crowds one entry, where
+fetching would give all its pairs. Fingerprints of crowded entries are therefore
+told apart by the other segment too: they meet under whole values near to them,
+of which each has few fingerprints around it.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from tierline.llm.tables import id_and_text, slices, utf8, written
 from tierline.operators.graph import connected_components
 
 BITS = 64
+SEGMENT = BITS // 2
+#: Fingerprints that a table entry holds at most; entries with more are split by the other segment.
+CROWDED = 64
 HASH_SEED = 42
 #: Shingles whose bits are counted at a time; bounds memory on very long texts.
 BLOCK = 1 << 16
@@ -61,19 +66,48 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
 
 
-def ball(radius: int) -> list[int]:
-    """Every change of at most ``radius`` bits, as a signed 64-bit mask."""
-    masks = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(BITS), r)]
+def ball(radius: int, bits: int = BITS) -> list[int]:
+    """Every change of at most ``radius`` of ``bits`` bits, as a signed 64-bit mask."""
+    masks = [sum(1 << b for b in chosen) for r in range(radius + 1) for chosen in combinations(range(bits), r)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+def segment_tables(prints: DataFrame) -> DataFrame:
+    """(segment, value, fingerprint): each fingerprint once in the table of each segment."""
+    values = F.array(F.shiftrightunsigned("fingerprint", SEGMENT), F.col("fingerprint").bitwiseAND((1 << SEGMENT) - 1))
+    return prints.select(F.posexplode(values).alias("segment", "value"), "fingerprint")
+
+
+def near_links(prints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
     """Links (src, dst) that connect all distinct fingerprints at most ``max_bits`` apart.
 
+    A pair is found in the tables if either fingerprint's entry is not crowded,
+    for each looks up the other's.
+    """
+    tables = written(segment_tables(prints), "simhash-segments")
+    sizes = tables.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("size"))
+    full = sizes.filter(F.col("size") > crowded).select("segment", "value")
+    open_entries = tables.join(full, ["segment", "value"], "left_anti").withColumnRenamed("fingerprint", "dst")
+    masks = F.explode(F.array(*[F.lit(m).cast("long") for m in ball(max_bits // 2, SEGMENT)])).alias("mask")
+    asked = tables.select("segment", "value", F.col("fingerprint").alias("src"), masks).select(
+        "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"), "src"
+    )
+    fetched = (
+        asked.join(open_entries, ["segment", "value"])
+        .filter((F.col("src") != F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    )
+    families = tables.join(full, ["segment", "value"], "left_semi").select("fingerprint").distinct()
+    return fetched.unionByName(family_links(families, max_bits)).distinct()
+
+
+def family_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links (src, dst) that connect near fingerprints of large families without listing their pairs.
+
     Two fingerprints that close have a value between them, at most half the
     distance (rounded down) from one and the rest from the other. Under each
     value the smallest fingerprint of the inner ball is linked to all others,
-    which keeps every group connected without listing its pairs.
+    which keeps every group connected.
     """
     inner, outer = max_bits // 2, max_bits - max_bits // 2
     masks = F.explode(F.array(*[F.lit(m) for m in ball(outer)])).alias("mask")
@@ -88,7 +122,6 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         .filter(F.col("hub") != F.col("fingerprint"))
         .filter(F.bit_count(F.col("hub").bitwiseXOR(F.col("fingerprint"))) <= max_bits)
         .select(F.col("fingerprint").alias("src"), F.col("hub").alias("dst"))
-        .distinct()
     )
 
 
