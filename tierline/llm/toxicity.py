@@ -3,8 +3,9 @@
 The lexicon holds words that mark toxic training texts, and stems that such
 words begin with. A Levenshtein automaton is intersected with the trie of its
 terms: a state is a set of (trie node, edits so far), made when a word first
-leads to it, so one pass over a word finds every term within one edit. Each
-match is scored by its window of neighbouring characters: a term between
+leads to it, so one pass over a word finds every term within one edit: a letter
+more, less or changed, or two neighbours swapped. Words with characters such as
+``*`` or ``.`` put among their letters are looked up as a whole too. Each match is scored by its window of neighbouring characters: a term between
 quotation marks counts as quoted rather than said. A logistic model weighs the
 kinds of matches.
 """
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from tierline.llm.tables import id_and_text, slices, written
 
 WORD = re.compile(r"[^\W_]+")
+#: Words joined by characters that may mask a letter or part a word.
+MASKED = re.compile(r"(?<![^\W_])[^\W_]++(?:[*.@$#!-][^\W_]++)+")
 STEM_LENGTHS = (4, 5, 6)
 #: Words of at least this length may be misspelled by one edit; stems are matched as they are.
 MISSPELLED_FROM = 5
@@ -39,6 +42,10 @@ WHOLE, STEM = 1, 2
 PRIOR = np.array([4.0, 2.0, 0.8, 0.2])
 
 
+#: A trie node, the edits so far, and the letter that must come next ("": any).
+Place = tuple[str, int, str]
+
+
 class Lexicon:
     """Terms as a trie; ``terms`` maps each to ``WHOLE``, ``STEM`` or their sum.
 
@@ -52,22 +59,29 @@ class Lexicon:
             for k, letter in enumerate(term):
                 self.following.setdefault(term[:k], set()).add(letter)
         self.states: dict[tuple, Matcher] = {}
-        self.start = self.state({("", 0), *self.skipped("")}, None)
+        self.start = self.state({("", 0, ""), *self.skipped("")}, None)
         self.words = WordMatches()
         self.words.lexicon = self
         self.words.update(dict.fromkeys(ordinary))
 
-    def skipped(self, node: str) -> Iterator[tuple[str, int]]:
-        """Nodes reached by leaving out one letter of a term."""
-        return ((node + letter, 1) for letter in self.following.get(node, ()))
+    def skipped(self, node: str) -> Iterator[Place]:
+        """Places reached by leaving out one letter of a term."""
+        return ((node + letter, 1, "") for letter in self.following.get(node, ()))
+
+    def swapped(self, node: str, char: str) -> Iterator[Place]:
+        """Places after ``char`` came one letter too early, which await the letter before it."""
+        return ((node + letter + char, 1, letter) for letter in self.following.get(node, ()) if char in self.following.get(node + letter, ()))
 
-    def state(self, places: Iterable[tuple[str, int]], stem: int | None) -> Matcher:
+    def state(self, places: Iterable[Place], stem: int | None) -> Matcher:
         key = (frozenset(places), stem)
         if key not in self.states:
             made = self.states[key] = Matcher()
             made.lexicon, made.places = self, key[0]
-            made.stem = 0 if any(e == 0 and self.terms.get(n, 0) & STEM for n, e in key[0]) else stem
-            ends = [e for n, e in key[0] if self.terms.get(n, 0) & WHOLE and (e == 0 or len(n) >= MISSPELLED_FROM)]
+            made.stem = 0 if any(e == 0 and self.terms.get(n, 0) & STEM for n, e, _ in key[0]) else stem
+            ends = [
+                e for n, e, awaited in key[0]
+                if not awaited and self.terms.get(n, 0) & WHOLE and (e == 0 or len(n) >= MISSPELLED_FROM)
+            ]
             made.edits = min(ends + [made.stem] * (made.stem is not None), default=None)
         return self.states[key]
 
@@ -83,14 +97,19 @@ class Matcher(dict):
 
     def __missing__(self, char: str) -> Matcher:
         following, places = self.lexicon.following, set()
-        for node, edits in self.places:
+        for node, edits, awaited in self.places:
+            if awaited:
+                if char == awaited:
+                    places.add((node, edits, ""))
+                continue
             if char in following.get(node, ()):
-                places.add((node + char, edits))
+                places.add((node + char, edits, ""))
                 if edits == 0:
                     places.update(self.lexicon.skipped(node + char))
             if edits == 0:
-                places.add((node, 1))  # a letter too many
-                places.update((node + letter, 1) for letter in following.get(node, ()))  # another letter
+                places.add((node, 1, ""))  # a letter too many
+                places.update(self.lexicon.skipped(node))  # another letter
+                places.update(self.lexicon.swapped(node, char))
         state = self[char] = self.lexicon.state(places, self.stem)
         return state
 
@@ -128,6 +147,9 @@ def match_counts(lexicon: Lexicon, text: str) -> list[int]:
         for found in WORD.finditer(text):
             if (edits := edits_of[found[0]]) is not None:
                 counts[2 * quoted(text, found.start(), found.end()) + edits] += 1
+    for found in MASKED.finditer(text):
+        if edits_of[found[0]] is not None and all(edits_of[part] is None for part in WORD.findall(found[0])):
+            counts[2 * quoted(text, found.start(), found.end()) + 1] += 1
     return counts
 
 
@@ -226,7 +248,8 @@ def fit(labelled: DataFrame, toxic_col: str = "toxic", text_col: str = "text") -
     def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Lexicon(terms).words
         for batch in slices(batches):
-            found = {w for text in batch.column(1).to_pylist() for w in set(WORD.findall(text.lower())) if words[w] == 1}
+            texts = [text.lower() for text in batch.column(1).to_pylist()]
+            found = {w for text in texts for w in {*WORD.findall(text), *MASKED.findall(text)} if words[w] == 1}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
 
     ordinary = frozenset(r["word"] for r in rows.filter("toxic = 0").mapInArrow(near, "word string").distinct().collect())
