@@ -263,7 +263,7 @@ def test_language_model_probabilities(odd):
 
 
 def test_model_rows_are_probabilities():
-    table = language_model.train(np.random.default_rng(1).poisson(3.0, (40, 40)).astype(float))
+    table, _ = language_model.train(np.random.default_rng(1).poisson(3.0, (40, 40)).astype(float))
     assert np.allclose((10.0**table).sum(axis=1), 1, atol=1e-3)
 
 

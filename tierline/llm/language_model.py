@@ -1,15 +1,16 @@
 """Word probabilities from a log-bilinear model trained with noise contrast.
 
-The model predicts a word from the word before it: the score of a pair is the
-product of the context word's vector and the target word's vector plus the
-target's bias. Frequent words are symbols of the model; all others share a
-symbol with the words of the same ending, and are then told apart by their
-counts. One matrix product gives the scores of all symbols after all symbols,
-which are normalised to probabilities once and looked up for every token.
-
-All counts cover the whole training corpus. Symbol pairs are counted in Spark;
-their table, which the number of symbols bounds, is all that training needs,
-for the noise-contrastive loss depends on the corpus through it alone.
+The model predicts a word from the word before it, in two steps: first the
+word's symbol, then the word among those that share the symbol. The most
+frequent words have a symbol each; the others share one with the words of the
+same ending. In both steps the score of a pair is the product of the context's
+vector and the target's vector. Matrix products give the scores of all targets
+after all contexts, which are normalised once and looked up for every token.
+
+The number of words with a vector grows with the corpus. The second step's loss
+is a sum over words once the contexts' vectors are known, so Spark's tasks learn
+the words' vectors independently of each other, from the counts of all pairs in
+the training corpus. Words too rare for a vector keep their share by count.
 """
 
 from __future__ import annotations
@@ -30,10 +31,17 @@ from tierline.llm.tables import slices, utf8, written
 END = "\n"
 #: Distinct words that a task counts before it passes them on.
 MOST_COUNTED = 400_000
-#: Words that have a symbol of their own, endings that have one, and words whose counts every task knows.
-OWN_WORDS, ENDINGS, KNOWN_WORDS = 640, 383, 65_536
+#: Distinct pairs that a task counts before it passes them on.
+MOST_PAIRS = 2_000_000
+#: Words that have a symbol of their own, and endings that have one.
+OWN_WORDS, ENDINGS = 640, 383
 ENDING = 2
+#: Words with a vector, for each unit of the cube root of the corpus's tokens: a corpus of a thousand
+#: times the size has ten times the words, so that their table can still be sent to every task.
+WORDS_PER_ROOT = 200
 VECTOR, NOISE, STEPS, BATCH, RATE = 48, 10, 40, 128, 0.03
+#: Steps and rate for the vectors of words within their symbol, and the weight that draws them to zero.
+WORD_STEPS, WORD_RATE, WORD_DECAY = 20, 0.1, 1.0
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -64,10 +72,13 @@ class Symbols:
     """Numbers of the frequent words and of the endings, and the counts behind them.
 
     A word's code is its place in ``words`` or, for any other word,
-    ``len(words)`` plus its ending's place. Arrays are indexed by code.
+    ``len(words)`` plus its ending's place. The first ``own`` words have a
+    symbol of their own. Arrays are indexed by code;
+    ``within`` is the log10 share by count of a word in its symbol.
     """
 
     words: dict[bytes, int]
+    own: int
     endings: dict[str, int]
     symbol: np.ndarray
     log_count: np.ndarray
@@ -91,15 +102,31 @@ class Coder(dict):
         return self.first + self.endings.get(text[-ENDING:], len(self.endings))
 
 
-def symbols_of(vocabulary: DataFrame) -> Symbols:
-    """Symbols from the word counts; only the frequent words and endings reach the driver."""
-    ending, others = F.col("word") == END, vocabulary.filter(F.col("word") != END)
-    top = vocabulary.filter(ending).collect() + others.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+def frequent_words(vocabulary: DataFrame, most: float) -> list[tuple[bytes, int]]:
+    """The end and the words above the lowest count that at most ``most`` words reach, by falling count."""
+    level = F.floor(F.log2("n") * 16)
+    left, lowest = most, None
+    for row in vocabulary.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        lowest = row["level"]
+    reached = F.lit(False) if lowest is None else level >= lowest
+    rows = vocabulary.filter(reached | (F.col("word") == END)).toArrow()
+    found = zip(utf8(rows["word"].combine_chunks()), rows["n"].to_pylist())
+    return sorted(found, key=lambda r: (r[0] != END.encode(), -r[1], r[0]))
+
+
+def symbols_of(vocabulary: DataFrame, tokens: int) -> Symbols:
+    """Symbols from the counts of all words; only the frequent words and endings reach the driver."""
+    top = frequent_words(vocabulary, WORDS_PER_ROOT * tokens ** (1 / 3))
     if not top:
         raise ValueError("the training corpus is empty")
-    own = top[min(OWN_WORDS, len(top)) - 1]
-    later = (F.col("n") < own["n"]) | ((F.col("n") == own["n"]) & (F.col("word") > own["word"]))
-    rest = others.filter(later if len(top) > 1 else F.lit(False))
+    n_own = min(OWN_WORDS, len(top))
+    last, least = top[n_own - 1][0].decode(), top[n_own - 1][1]
+    others = vocabulary.filter(F.col("word") != END)
+    later = (F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last))
+    rest = others.filter(later) if n_own > 1 else others
     ends = rest.groupBy(F.expr(f"right(word, {ENDING})").alias("ending")).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")
     )
@@ -108,12 +135,12 @@ def symbols_of(vocabulary: DataFrame) -> Symbols:
     mass = [r["n"] + r["words"] + 1 for r in named]
     mass.append(total[0] + total[1] + 1 - sum(m - 1 for m in mass))
     endings = {r["ending"]: k for k, r in enumerate(named)}
-    n_own = min(OWN_WORDS, len(top))
-    of_ending = [endings.get(r["word"][-ENDING:], len(endings)) for r in top[n_own:]]
-    log_count = np.log10([r["n"] + 1.0 for r in top])
+    of_ending = [endings.get(word.decode()[-ENDING:], len(endings)) for word, _ in top[n_own:]]
+    log_count = np.log10([n + 1.0 for _, n in top])
     log_mass = np.log10(np.array(mass, dtype=float))
     return Symbols(
-        {r["word"].encode(): k for k, r in enumerate(top)},
+        {word: k for k, (word, _) in enumerate(top)},
+        n_own,
         endings,
         np.concatenate([np.arange(n_own), n_own + np.array(of_ending, dtype=int), n_own + np.arange(len(mass))]).astype(np.int32),
         np.concatenate([log_count, np.zeros(len(mass))]),
@@ -121,35 +148,67 @@ def symbols_of(vocabulary: DataFrame) -> Symbols:
     )
 
 
-def count_pairs(docs: DataFrame, symbols: Symbols, text_col: str = "text") -> np.ndarray:
-    """How often each symbol follows each other one, over all texts."""
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key and the sum of its counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+
+
+def count_pairs(docs: DataFrame, symbols: Symbols, text_col: str = "text") -> DataFrame:
+    """(code, context, n): how often each word follows each symbol, over all texts.
+
+    Words without a vector are counted together with the others of their ending.
+    """
     shared, size = docs.sparkSession.sparkContext.broadcast(symbols), symbols.size
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, symbol = Coder(shared.value), shared.value.symbol
-        end, counts = coder[END.encode()], np.zeros(size * size, dtype=np.int64)
+        end, held, n_held = coder[END.encode()], [], 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            keys, counts = _summed(*map(np.concatenate, zip(*held)))
+            for k in range(0, len(keys), 100_000):
+                code, context = np.divmod(keys[k : k + 100_000], size)
+                columns = [code.astype(np.int32), context.astype(np.int32), counts[k : k + 100_000]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["code", "context", "n"])
+
         for batch in slices(batches):
             codes = [end]
             for text in utf8(batch.column(0)):
                 codes.extend(map(coder.__getitem__, text.lower().split()))
                 codes.append(end)
             coder.rare.clear()
-            found = symbol[np.array(codes)]
-            counts += np.bincount(found[:-1] * size + found[1:], minlength=size * size)
-        pairs = np.flatnonzero(counts)
-        for k in range(0, len(pairs), 100_000):
-            part = pairs[k : k + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["pair", "n"])
+            found = np.array(codes)
+            held.append(_summed(found[1:] * size + symbol[found[:-1]], np.ones(len(found) - 1, dtype=np.int64)))
+            n_held += len(held[-1][0])
+            if n_held > MOST_PAIRS:
+                yield from counted()
+                held, n_held = [], 0
+        if held:
+            yield from counted()
 
     rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    table = rows.mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size * size)
-    counts[table["pair"].to_numpy()] = table["n"].to_numpy()
-    return counts.reshape(size, size)
+    counted = rows.mapInArrow(run, "code int, context int, n long")
+    return written(counted.groupBy("code", "context").agg(F.sum("n").alias("n")), "word-pairs")
+
+
+def symbol_pairs(pairs: DataFrame, symbols: Symbols) -> np.ndarray:
+    """How often each symbol (column) follows each other one (row); the number of symbols bounds the table."""
+    spark, size = pairs.sparkSession, symbols.size
+    of_code = pa.table({"code": np.arange(len(symbols.symbol), dtype=np.int32), "symbol": symbols.symbol})
+    table = (
+        pairs.join(F.broadcast(spark.createDataFrame(of_code)), "code")
+        .groupBy("context", "symbol").agg(F.sum("n").alias("n")).toArrow()
+    )
+    counts = np.zeros((size, size))
+    counts[table["context"].to_numpy(), table["symbol"].to_numpy()] = table["n"].to_numpy()
+    return counts
 
 
-def train(pairs: np.ndarray) -> np.ndarray:
-    """Log10 probability of each symbol (column) after each symbol (row).
+def train(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of each symbol (column) after each symbol (row), and the contexts' vectors.
 
     Each pair of the corpus is told apart from ``NOISE`` pairs with a target
     drawn by frequency; the expectation over the noise is taken exactly. Steps
@@ -180,7 +239,98 @@ def train(pairs: np.ndarray) -> np.ndarray:
                 p -= RATE * (1 - epoch / STEPS) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
     scores = context @ target.T + bias
     scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    table = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+    return table.astype(np.float32), context
+
+
+def train_words(seen: np.ndarray, noise: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Vectors of words (rows), whose products with the contexts' vectors correct their shares by count.
+
+    ``seen`` counts each word after each context, ``noise`` the draws by share
+    from the words of its symbol. Telling the two apart is a logistic regression
+    for each word; a word with few occurrences stays near its share by count.
+    """
+    vectors = np.zeros((len(seen), context.shape[1]), dtype=np.float32)
+    mean, square, both = np.zeros_like(vectors), np.zeros_like(vectors), seen + noise
+    for step in range(1, WORD_STEPS + 1):
+        real = 1 / (1 + NOISE * np.exp(-np.clip(vectors @ context.T, -30, 30)))
+        gradient = (real * both - seen) @ context + WORD_DECAY * vectors
+        mean += 0.1 * (gradient - mean)
+        square += 0.05 * (gradient * gradient - square)
+        rate = WORD_RATE * (1 - (step - 1) / WORD_STEPS)
+        vectors -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
+    return vectors
+
+
+def word_vectors(pairs: DataFrame, symbols: Symbols, after: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """The vector of every frequent word that shares its symbol, learned in Spark's tasks; zeros for other codes."""
+    shared = pairs.sparkSession.sparkContext.broadcast((symbols.symbol, symbols.within, after, context))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbol, within, after, context = shared.value
+        for batch in slices(batches, 512):
+            code, lists = batch.column(0).to_numpy(), batch.column(1)
+            row, (at, n) = np.repeat(np.arange(len(code)), lists.value_lengths()), lists.flatten().flatten()
+            seen = np.zeros((len(code), len(context)), dtype=np.float32)
+            seen[row, at.to_numpy()] = n.to_numpy()
+            noise = after[:, symbol[code]].T * (NOISE * 10 ** within[code])[:, None]
+            vectors = train_words(seen, noise.astype(np.float32), context).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v.tobytes() for v in vectors], pa.binary())], ["code", "vector"])
+
+    words = pairs.filter(F.col("code").between(symbols.own, len(symbols.words) - 1))
+    lists = words.groupBy("code").agg(F.collect_list(F.struct("context", "n")).alias("seen"))
+    found = lists.mapInArrow(run, "code int, vector binary").toArrow()
+    vectors = np.zeros((len(symbols.symbol), context.shape[1]), dtype=np.float16)
+    if found.num_rows:
+        vectors[found["code"].to_numpy()] = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float16).reshape(found.num_rows, -1)
+    return vectors
+
+
+def totals_within(symbols: Symbols, vectors: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """What the corrected shares of each symbol's words (column) add up to after each context (row)."""
+    known = len(symbols.words)
+    share = 10 ** symbols.within[:known]
+    rest = 1 - np.bincount(symbols.symbol[:known], share, minlength=symbols.size)
+    totals = np.tile(np.maximum(rest, 0), (len(context), 1))
+    order = np.argsort(symbols.symbol[:known], kind="stable")
+    for k in range(0, known, 4096):
+        part = order[k : k + 4096]
+        of = symbols.symbol[part]
+        starts = np.flatnonzero(np.diff(of, prepend=-1))
+        totals[:, of[starts]] += np.add.reduceat(np.exp(context @ vectors[part].astype(np.float32).T) * share[part], starts, axis=1)
+    return totals
+
+
+@dataclass
+class Model:
+    """Log10 probabilities of symbols after symbols, already divided by the totals within, and vectors."""
+
+    symbols: Symbols
+    table: np.ndarray
+    vectors: np.ndarray
+    context: np.ndarray
+
+    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
+        """Of each code but the first, after the one before it; a rare word's log10 count is still to be added."""
+        before, code = self.symbols.symbol[codes[:-1]], codes[1:]
+        scores = self.table[before, self.symbols.symbol[code]] + self.symbols.within[code]
+        learned = np.flatnonzero((code >= self.symbols.own) & (code < len(self.symbols.words)))
+        vectors = self.vectors[code[learned]].astype(np.float32)
+        scores[learned] += np.einsum("ij,ij->i", vectors, self.context[before[learned]]) / np.log(10)
+        return scores
+
+
+def fit(training: DataFrame, vocabulary: DataFrame, tokens: int, text_col: str = "text") -> Model:
+    """The model of all texts of ``training``, whose words ``vocabulary`` counts."""
+    symbols = symbols_of(vocabulary, tokens)
+    pairs = count_pairs(training, symbols, text_col)
+    after = symbol_pairs(pairs, symbols)
+    table, context = train(after)
+    context = np.hstack([context, np.ones((len(context), 1), dtype=np.float32)])
+    vectors = word_vectors(pairs, symbols, after, context)
+    totals = totals_within(symbols, vectors, context)
+    # A symbol whose words are all unseen in training has a total of zero only by rounding.
+    return Model(symbols, (table - np.log10(np.maximum(totals, 1e-12))).astype(np.float32), vectors, context)
 
 
 def score_texts(
@@ -196,12 +346,12 @@ def score_texts(
     """
     vocabulary = written(count_words(training, text_col), "word-counts")
     tokens, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    symbols = symbols_of(vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((symbols, train(count_pairs(training, symbols, text_col))))
+    shared = docs.sparkSession.sparkContext.broadcast(fit(training, vocabulary, tokens, text_col))
     names = ["row", "id", "n_tokens", "n_known", "base", "score", "rare"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (symbols, table), row = shared.value, TaskContext.get().partitionId() << 40
+        model, row = shared.value, TaskContext.get().partitionId() << 40
+        symbols = model.symbols
         coder, known = Coder(symbols), len(symbols.words)
         end = coder[END.encode()]
         for batch in slices(batches):
@@ -211,10 +361,9 @@ def score_texts(
                 codes.append(end)
                 ends.append(len(codes) - 1)
                 rare.append(len(coder.rare))
-            code, at = np.array(codes), np.array(ends)
-            symbol, code = symbols.symbol[code], code[1:]
-            model = table[symbol[:-1], symbol[1:]] + symbols.within[code]
-            sums = [np.add.reduceat(x, at[:-1]) for x in ((code < known).astype(np.int64), symbols.log_count[code], model)]
+            codes, at = np.array(codes), np.array(ends)
+            code, scores = codes[1:], model.log_probabilities(codes)
+            sums = [np.add.reduceat(x, at[:-1]) for x in ((code < known).astype(np.int64), symbols.log_count[code], scores)]
             words = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(coder.rare, pa.string()))
             coder.rare.clear()
             numbers = pa.array(np.arange(row, row + batch.num_rows))
