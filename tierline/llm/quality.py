@@ -3,8 +3,10 @@
 Each text becomes a vector of transformed statistics. For every language and
 source a minimum-covariance-determinant estimate describes the bulk of the
 texts: the mean and covariance of the share of texts nearest to them, found by
-repeated concentration steps. Texts far from their group's bulk by Mahalanobis
-distance are rejected. Everything is a DataFrame expression; the estimates are
+repeated concentration steps. These begin at the group's medians and at some of
+its texts drawn at random, and go on from where the covariance has the smallest
+determinant. Texts far from their group's bulk by Mahalanobis distance are
+rejected. Everything is a DataFrame expression; the estimates are
 small tables of one row per group.
 """
 
@@ -24,15 +26,17 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 
 #: Statistics, each with the spread that any group is granted.
 VECTOR = {"length": 0.08, "symbols": 0.06, "lines": 0.1, "repeats": 0.1, "others": 0.08}
-#: Share of a group that forms its bulk, concentration steps, and rows from which a group is judged.
-BULK, STEPS, LEAST_GROUP = 0.75, 3, 50
+#: Share of a group that forms its bulk, and rows from which a group is judged.
+BULK, LEAST_GROUP = 0.75, 50
+#: Texts drawn as starts beside the medians, steps from every start, and further steps from the best.
+DRAWN, FIRST_STEPS, STEPS = 4, 2, 2
 #: Number of the group of all texts, which is estimated from however few there are.
 ALL_TEXTS = 0
 #: Median of the chi-square distribution with five degrees of freedom, and the squared distance that
 #: rejects a text: the quantile that a normal vector exceeds once in 100,000.
 CHI2_MEDIAN, MOST_DISTANCE = 4.351, 30.856
-#: Words at which a text's distance counts half; short texts have noisy statistics.
-HALF_WEIGHT = 50
+#: Sampling variance of one observation: of the root of a share, and of a word's length beside its mean.
+SHARE_NOISE, LENGTH_NOISE = 0.25, 0.3
 #: Groups whose values (some 200 bytes each) are sent to every task; more are joined by a shuffle.
 MOST_SENT = 100_000
 
@@ -118,6 +122,17 @@ def vector(stats: Column) -> list[Column]:
     ]
 
 
+def reliability(stats: Column) -> list[Column]:
+    """How far each of a text's transformed statistics can be trusted, from 0 to 1.
+
+    It is the spread granted to any group as a share of itself and the sampling
+    noise, which falls with the characters, lines, words or windows counted.
+    """
+    words, chars = stats["n_words"], stats["word_chars"]
+    noise = [LENGTH_NOISE / words, SHARE_NOISE / chars, SHARE_NOISE / stats["n_lines"], SHARE_NOISE * WINDOW / words, SHARE_NOISE / chars]
+    return [spread**2 / (spread**2 + n) for spread, n in zip(VECTOR.values(), noise)]
+
+
 def _distance(x: list[Column]) -> Column:
     """Squared Mahalanobis distance from the estimate's ``mean_i`` and covariance factor ``l_i_j``."""
     solved: list[Column] = []
@@ -142,38 +157,62 @@ def _sent(groups: DataFrame) -> DataFrame:
     return F.broadcast(groups) if groups.count() <= MOST_SENT else groups
 
 
+def _starts(rows: DataFrame) -> DataFrame:
+    """Centres per ``family`` and ``start``, with the spread granted to any group: medians and drawn texts."""
+    size = range(len(VECTOR))
+    x = F.array(*(f"x_{i}" for i in size))
+    centres = rows.groupBy("family").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*(F.percentile_approx(f"x_{i}", 0.5) for i in size)).alias("centre_0"),
+        *(F.min_by(x, F.xxhash64(x, F.lit(k))).alias(f"centre_{k}") for k in range(1, DRAWN + 1)),
+    )
+    judged_alone = (F.col("n") >= LEAST_GROUP) | (F.col("family") == ALL_TEXTS)
+    return centres.filter(judged_alone).select(
+        "family", F.posexplode(F.array(*(f"centre_{k}" for k in range(DRAWN + 1)))).alias("start", "centre")
+    ).select(
+        "family", "start", *(F.col("centre")[i].alias(f"mean_{i}") for i in size),
+        *(F.lit(spread if i == j else 0.0).alias(f"l_{i}_{j}") for i, spread in enumerate(VECTOR.values()) for j in range(i + 1)),
+    )
+
+
+def _concentrated(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+    """Estimates from the share of each family's rows that is nearest to the ones given."""
+    size, key = range(len(VECTOR)), ["family", "start"]
+    x = [F.col(f"x_{i}") for i in size]
+    near = rows.join(_sent(estimate), "family").select(*key, *x, _distance(x).alias("distance"))
+    cut = written(near.groupBy(key).agg(F.percentile_approx("distance", BULK).alias("cut")), "quality-cut")
+    moments = near.join(_sent(cut), key).filter(F.col("distance") <= F.col("cut")).groupBy(key).agg(
+        *(F.avg(x[i]).alias(f"mean_{i}") for i in size),
+        *(F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)),
+    )
+    return written(_factored(moments, [*key, *(f"mean_{i}" for i in size)]), "quality-estimate")
+
+
+def smallest_determinant(estimates: DataFrame) -> DataFrame:
+    """The one of each family's ``estimates`` whose covariance has the smallest determinant."""
+    root = reduce(add, (F.log(f"l_{i}_{i}") for i in range(len(VECTOR))))
+    best = estimates.groupBy("family").agg(F.min_by(F.struct(*estimates.columns), F.struct(root, "start")).alias("best"))
+    return best.select("best.*")
+
+
 def fit(stats: DataFrame) -> DataFrame:
     """Estimates per ``family`` from rows of ``families`` and ``stats``: mean, covariance factor, scale."""
-    size = len(VECTOR)
-    x = [F.col(f"x_{i}") for i in range(size)]
+    values = (v.alias(f"x_{i}") for i, v in enumerate(vector(F.col("stats"))))
     rows = written(
-        stats.filter(~base_failed(F.col("stats"))).select(F.explode("families").alias("family"), *(v.alias(f"x_{i}") for i, v in enumerate(vector(F.col("stats"))))),
-        "quality-vectors",
-    )
-    # The first bulk is nearest to the medians, with the spread granted to any group.
-    start = rows.groupBy("family").agg(
-        *(F.percentile_approx(c, 0.5).alias(f"mean_{i}") for i, c in enumerate(x)), F.count(F.lit(1)).alias("n")
-    ).filter((F.col("n") >= LEAST_GROUP) | (F.col("family") == ALL_TEXTS)).drop("n")
-    estimate = written(
-        start.select(
-            "*", *(F.lit(spread if i == j else 0.0).alias(f"l_{i}_{j}") for i, spread in enumerate(VECTOR.values()) for j in range(i + 1))
-        ),
-        "quality-estimate",
+        stats.filter(~base_failed(F.col("stats"))).select(F.explode("families").alias("family"), *values), "quality-vectors"
     )
+    estimate = written(_starts(rows), "quality-estimate")
+    for _ in range(FIRST_STEPS):
+        estimate = _concentrated(rows, estimate)
+    estimate = written(smallest_determinant(estimate), "quality-estimate")
     for _ in range(STEPS):
-        near = rows.join(_sent(estimate), "family").select("family", *x, _distance(x).alias("distance"))
-        cut = written(near.groupBy("family").agg(F.percentile_approx("distance", BULK).alias("cut")), "quality-cut")
-        bulk = near.join(_sent(cut), "family").filter(F.col("distance") <= F.col("cut"))
-        moments = bulk.groupBy("family").agg(
-            *(F.avg(c).alias(f"mean_{i}") for i, c in enumerate(x)),
-            *(F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i in range(size) for j in range(i + 1)),
-        )
-        estimate = written(_factored(moments, ["family", *(f"mean_{i}" for i in range(size))]), "quality-estimate")
+        estimate = _concentrated(rows, estimate)
     # The bulk's covariance is too small for the whole group; medians tell by how much.
+    distance = _distance([F.col(f"x_{i}") for i in range(len(VECTOR))])
     scale = rows.join(_sent(estimate), "family").groupBy("family").agg(
-        F.greatest(F.lit(1.0), F.percentile_approx(_distance(x), 0.5) / CHI2_MEDIAN).alias("scale")
+        F.greatest(F.lit(1.0), F.percentile_approx(distance, 0.5) / CHI2_MEDIAN).alias("scale")
     )
-    return written(estimate.join(scale, "family"), "quality-estimate")
+    return written(estimate.drop("start").join(scale, "family"), "quality-estimate")
 
 
 def judged(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -188,8 +227,10 @@ def judged(rows: DataFrame, estimates: DataFrame) -> DataFrame:
         level = sent.select(*(F.col(c).alias(f"{c}_of_{k}") for c in estimates.columns))
         joined = joined.join(level, F.col("families")[k] == F.col(f"family_of_{k}"), "left")
     found = joined.select(*rows.columns, *(F.coalesce(*(f"{c}_of_{k}" for k in levels)).alias(c) for c in estimates.columns))
-    failed, words = base_failed(F.col("stats")), F.col("stats.n_words")
-    weighed = _distance(vector(F.col("stats"))) / F.col("scale") * words / (words + HALF_WEIGHT)
+    failed, values = base_failed(F.col("stats")), zip(vector(F.col("stats")), reliability(F.col("stats")))
+    # Short texts have noisy statistics, so each deviation counts as far as it can be trusted.
+    trusted = [F.col(f"mean_{i}") + (x - F.col(f"mean_{i}")) * F.sqrt(share) for i, (x, share) in enumerate(values)]
+    weighed = _distance(trusted) / F.col("scale")
     return (
         found.withColumn("base_failed", failed)
         .withColumn("distance", F.when(~failed, weighed))
