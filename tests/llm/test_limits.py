@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from tests.plans import plan_text
 from tierline.llm import chat, language_id, packing, quality
+from tierline.llm.simhash import near_links
 from tierline.sources.tables import read_table
 
 WORDS = {
@@ -83,3 +86,10 @@ def test_pipeline_on_odd_and_empty_tables(spark, odd_dir, scratch_dir):
     for name in ("documents", "benchmark"):
         read_table(spark, odd_dir, name).limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_looked_up_fingerprints_are_never_sent_to_all_tasks(spark):
+    prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fingerprint long")
+    links = near_links(prints, max_bits=2)
+    assert re.search(r"SortMergeJoin \[segment#\d+, value#\d+L?\], \[segment#\d+, value#\d+L?\], Inner", plan_text(links, "simple"))
+    assert {(r.src, r.dst) for r in links.collect()} == {(3, 1), (1 << 40, 1)}

@@ -92,8 +92,9 @@ def near_links(prints: DataFrame, max_bits: int, crowded: int = CROWDED) -> Data
     asked = tables.select("segment", "value", F.col("fingerprint").alias("src"), masks).select(
         "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"), "src"
     )
+    # ``asked`` has many rows for each of the table's, which size estimates miss: it must never be sent to all tasks.
     fetched = (
-        asked.join(open_entries, ["segment", "value"])
+        asked.join(open_entries.hint("merge"), ["segment", "value"])
         .filter((F.col("src") != F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
     )
