@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import plan_text
 from tierline.functions.sales_columns import (
     address_city,
     address_state,
@@ -148,3 +149,11 @@ def test_no_python_in_the_silver_plan(spark, sf_small):
     plan = plan_text(ops.monthly_revenue(silver_plan(spark, sf_small)))
     assert "Python" not in plan
     assert "HashAggregate" in plan
+
+
+def test_repeated_lines_are_counted_in_small_parts(spark):
+    lines = spark.createDataFrame([("1", "a"), ("1", "a"), (None, None), (None, None), ("2", "a")], "order_id string, product string")
+    found = ops.repeated_lines(lines, ["order_id", "product"])
+    first_count = plan_text(found, "simple").split("partial_count", 1)[1]
+    assert "REPARTITION_BY_COL" in first_count
+    assert {tuple(r) for r in found.collect()} == {("1", "a", 2), (None, None, 2)}

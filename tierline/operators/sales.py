@@ -267,9 +267,15 @@ def revenue_restatements(silver: DataFrame) -> DataFrame:
 
 
 def repeated_lines(raw: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
-    """Lines identical in every column (NULL equal to NULL) that occur twice or more."""
+    """Lines identical in every column (NULL equal to NULL) that occur twice or more.
+
+    Hardly any line repeats, so a task that counts lines holds nearly all it
+    reads. Lines are therefore dealt out in small parts before they are
+    counted, copies from different parts of the input apart.
+    """
     return (
-        raw.groupBy(*columns)
+        raw.repartition(*columns, F.spark_partition_id())
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
