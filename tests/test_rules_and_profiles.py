@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import plan_text
 from tierline.operators.cascades import levels
 from tierline.operators.integrity import Reference, collation_conflicts, foreign_key_orphans
 from tierline.operators.profiling import column_summaries, merged_summaries, profile_estimates
@@ -105,3 +106,11 @@ def test_order_lookup_returns_every_line_of_the_late_orders(spark, sf_small):
     want = Counter((r.order_id, r.product, r.purchase_address) for r in raw if r.order_id in asked)
     want += Counter((r.order_id, r.product, r.purchase_address) for r in late if r.order_id in asked - known)
     assert Counter((r.order_id, r.product, r.purchase_address) for r in bronze_order_lookup_job(spark, sf_small).collect()) == want
+
+
+def test_alike_texts_are_dealt_out_before_they_are_sorted(spark):
+    users = spark.createDataFrame([("Ana",), ("aná",), ("ben",)], "nickname string")
+    found = collation_conflicts({"users": users}, keys={"users": ["nickname"]}, unique=[], references=[])
+    first_sort = plan_text(found, "simple").rsplit("SortAggregate", 1)[1].split("HashAggregate", 1)[0]
+    assert "REPARTITION_BY_COL" in first_sort
+    assert {tuple(r.key) for r in found.collect()} == {("Ana",), ("aná",)}

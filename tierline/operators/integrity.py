@@ -406,7 +406,8 @@ def collation_conflicts(tables: Mapping[str, DataFrame], keys=PRIMARY_KEYS, uniq
         exact = tables[table].dropna(subset=columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
         named = exact.select(_key_text(columns).alias("key"), "rows", *_alike(exact, columns))
         places = [f"p{k}" for k in range(len(columns))]
-        several = named.groupBy(*places).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+        # Such texts are grouped by sorting, which is slow: dealt out by value first, they are sorted once.
+        several = named.repartition(*places).groupBy(*places).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
         parts.append(named.join(several, places, "left_semi").select(F.lit(rule).alias("rule"), "key", "rows"))
     for r in references:
         columns = list(r.child_columns)
