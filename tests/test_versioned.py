@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,3 +242,23 @@ def test_cleanup_deletes_only_folders_of_its_own_run(spark, scratch_dir, people)
     later.overwrite(people)
     left = later.remove_old_versions(keep=1)
     assert [os.path.basename(f).split("-")[0] for f in left] == ["write=v0"] and os.path.isdir(left[0])
+
+
+def test_partitioned_rows_are_written_as_they_come(spark, scratch_dir):
+    """A task that sorted its rows first would hold all of them before it opened a file."""
+
+    def rows(batches):
+        for _ in batches:
+            many = pa.RecordBatch.from_pydict({"text": ["x" * 1000] * 5000, "opened": [False] * 5000, "year": [2018, 2019] * 2500})
+            yield from (many, many)
+            until = time.monotonic() + 15
+            while not (found := glob.glob(f"{scratch_dir}/t/data/**/*.parquet", recursive=True)) and time.monotonic() < until:
+                time.sleep(0.1)
+            yield pa.RecordBatch.from_pydict({"text": ["last"], "opened": [bool(found)], "year": [2018]})
+
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    table = VersionedTable(spark, f"{scratch_dir}/t")
+    table.overwrite(spark.range(1, numPartitions=1).mapInArrow(rows, "text string, opened boolean, year long"), partition_by=["year"])
+    assert table.read().filter("text = 'last'").first().opened
+    assert {(r.year, r["count"]) for r in table.read().groupBy("year").count().collect()} == {(2018, 5001), (2019, 5000)}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before

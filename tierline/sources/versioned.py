@@ -28,7 +28,8 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,26 @@ _HISTORY_JSON_SCHEMA = T.StructType(
 )
 
 
+#: Partitions that a writing task keeps open at a time; only rows of further ones are sorted.
+OPEN_PARTITIONS = 16
+
+
+@contextmanager
+def partitions_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Within it, partitioned rows are written as they come.
+
+    Otherwise each task first sorts its rows by partition and holds them all.
+    A limit that the session sets itself stays.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, before if int(before) > 0 else str(OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _entry_from_row(row) -> dict:
     e = row.asDict()
     e["committed_at"] = _dt.datetime.fromisoformat(e["committed_at"])
@@ -248,7 +269,8 @@ class VersionedTable:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(data_path)
+        with partitions_kept_open(self.spark):
+            writer.parquet(data_path)
         rows = int(obs.get.get("rows", 0) or 0)
 
         now = _dt.datetime.now(_dt.timezone.utc)
